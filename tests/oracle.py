@@ -1,0 +1,56 @@
+"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+import datetime as dt
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ("records", "passwords", "domain_names", "services", "usernames", "email_addresses",
+          "processed_files", "record_files", "country_codes", "ecosystem_domains")
+
+
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    cols = list(rel.columns)
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, float):
+        return round(v, 6) if math.isfinite(v) else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bytearray):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def assert_same_rows(spark_df, sql: str, folder: str) -> None:
+    """Same column names and the same multiset of rows (floats to 6 places)."""
+    cols, expected = duckdb_rows(sql, folder)
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    if got != want:
+        gs, ws = set(got), set(want)
+        raise AssertionError(
+            f"{len(got)} rows vs {len(want)} expected; only in Spark: {sorted(gs - ws, key=_key)[:5]}; "
+            f"only in SQL: {sorted(ws - gs, key=_key)[:5]}")

@@ -1,0 +1,66 @@
+"""Each query against its independently written DuckDB SQL, at sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from credscope import jobs
+from credscope.operators import clean, facts, frequency, reports
+from tests.conftest import data_dir
+from tests.oracle import assert_same_rows
+
+CASES = [
+    (jobs.domain_names_clean, clean.DOMAIN_NAMES_CLEAN_SQL),
+    (jobs.email_addresses_clean, clean.EMAIL_ADDRESSES_CLEAN_SQL),
+    (jobs.passwords_clean, clean.PASSWORDS_CLEAN_SQL),
+    (jobs.agg_passwords, facts.AGG_PASSWORDS_SQL),
+    (jobs.agg_domains, facts.AGG_DOMAINS_SQL),
+    (jobs.agg_services, facts.AGG_SERVICES_SQL),
+    (jobs.agg_usernames, facts.AGG_USERNAMES_SQL),
+    (jobs.agg_emails, facts.AGG_EMAILS_SQL),
+    (jobs.record_aggregates, facts.RECORD_AGGREGATES_SQL),
+    (jobs.weak_passwords, facts.WEAK_PASSWORDS_SQL),
+    (jobs.flag_weak_records, facts.FLAG_WEAK_RECORDS_SQL),
+    (jobs.devices_without_credentials, facts.DEVICES_WITHOUT_CREDENTIALS_SQL),
+    (jobs.within_device_password_reuse, facts.WITHIN_DEVICE_PASSWORD_REUSE_SQL),
+    (jobs.vw_top_domains, frequency.TOP_DOMAINS_SQL),
+    (jobs.vw_password_frequency, frequency.PASSWORD_FREQUENCY_SQL),
+    (jobs.vw_country_stats, frequency.COUNTRY_STATS_SQL),
+    (jobs.vw_service_usage, frequency.SERVICE_USAGE_SQL),
+    (jobs.vw_service_host_usage, frequency.SERVICE_HOST_USAGE_SQL),
+    (jobs.vw_service_domain_usage, frequency.SERVICE_DOMAIN_USAGE_SQL),
+    (jobs.vw_domain_base_usage, frequency.DOMAIN_BASE_USAGE_SQL),
+    (jobs.username_frequency, frequency.USERNAME_FREQUENCY_SQL),
+    (jobs.email_frequency, frequency.EMAIL_FREQUENCY_SQL),
+    (jobs.email_provider_frequency, frequency.EMAIL_PROVIDER_FREQUENCY_SQL),
+    (jobs.analysis_cohort, reports.ANALYSIS_COHORT_SQL),
+    (jobs.with_country_name, reports.WITH_COUNTRY_NAME_SQL),
+    (jobs.top_countries, reports.TOP_COUNTRIES_SQL),
+    (jobs.top_country_share, reports.TOP_COUNTRY_SHARE_SQL),
+    (jobs.top_service_domains, reports.TOP_SERVICE_DOMAINS_SQL),
+    (jobs.top_base_domains, reports.TOP_BASE_DOMAINS_SQL),
+    (jobs.top_weak_passwords, reports.TOP_WEAK_PASSWORDS_SQL),
+    (jobs.weak_flag_counts, reports.WEAK_FLAG_COUNTS_SQL),
+    (jobs.weak_share_by_country, reports.WEAK_SHARE_BY_COUNTRY_SQL),
+    (jobs.weak_share_by_year, reports.WEAK_SHARE_BY_YEAR_SQL),
+    (jobs.yearly_trend, reports.YEARLY_TREND_SQL),
+    (jobs.ecosystem_exposure, reports.ECOSYSTEM_EXPOSURE_SQL),
+    (jobs.country_ecosystem_exposure, reports.COUNTRY_ECOSYSTEM_EXPOSURE_SQL),
+    (jobs.focus_cohort, reports.FOCUS_COHORT_SQL),
+    (jobs.password_count_stats, reports.PASSWORD_COUNT_STATS_SQL),
+    (jobs.password_count_histogram, reports.PASSWORD_COUNT_HISTOGRAM_SQL),
+    (jobs.focus_weak_share, reports.FOCUS_WEAK_SHARE_SQL),
+    (jobs.focus_top_domains, reports.FOCUS_TOP_DOMAINS_SQL),
+    (jobs.top_domains_per_country, reports.TOP_DOMAINS_PER_COUNTRY_SQL),
+    (jobs.shared_ip_devices, reports.SHARED_IP_DEVICES_SQL),
+    (jobs.ip_block_exposure, reports.IP_BLOCK_EXPOSURE_SQL),
+    (jobs.weak_password_country_spread, reports.WEAK_PASSWORD_COUNTRY_SPREAD_SQL),
+    (jobs.country_value_audit, reports.COUNTRY_VALUE_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_matches_reference_sql(spark, job, sql, folder):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), sql, d)
