@@ -214,3 +214,166 @@ def weak_password_country_spread(spark: SparkSession, data_dir: str) -> DataFram
 
 def country_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_value_audit(read_table(spark, data_dir, "records"), load_country_codes(spark, data_dir))
+
+
+# Drop folder and files
+
+def _drop(spark: SparkSession, data_dir: str):
+    from credscope.sources.tables import load_ledger, load_record_files
+    return load_record_files(spark, data_dir), load_ledger(spark, data_dir)
+
+
+def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import files
+    record_files, ledger = _drop(spark, data_dir)
+    return files.pending_files(record_files, ledger)
+
+
+def validate_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import files
+    record_files, _ = _drop(spark, data_dir)
+    return files.validate_files(record_files)
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import files
+    record_files, _ = _drop(spark, data_dir)
+    return files.late_files(record_files)
+
+
+def file_arrival_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import files
+    record_files, _ = _drop(spark, data_dir)
+    return files.file_arrival_daily(record_files)
+
+
+def failed_files_in_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import files
+    record_files, ledger = _drop(spark, data_dir)
+    return files.failed_files_in_drop(record_files, ledger)
+
+
+def duplicate_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import files
+    record_files, _ = _drop(spark, data_dir)
+    return files.duplicate_device_ids(record_files, read_table(spark, data_dir, "records"))
+
+
+# Writing jobs: each writes into a fresh folder under the shared checkpoint folder
+# and returns what it reads back.
+
+def _fresh_store(spark: SparkSession, data_dir: str, label: str):
+    from credscope.plans.store import Store
+    from credscope.session import fresh_work_dir
+    return Store(spark, fresh_work_dir(spark, label), base_dir=data_dir)
+
+
+def _run_ingest(spark: SparkSession, data_dir: str, label: str):
+    from credscope.plans.ingest import ingest_drop
+    from credscope.sources.tables import load_record_files
+    store = _fresh_store(spark, data_dir, label)
+    summary = ingest_drop(store, load_record_files(spark, data_dir))
+    return store, summary
+
+
+def ingest_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop into a fresh store over the given tables; one summary row."""
+    _, summary = _run_ingest(spark, data_dir, "ingest")
+    return summary
+
+
+def insert_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records rows an ingest run appended, with their source file."""
+    from credscope.plans.ingest import RECORD_FIELDS
+    store, _ = _run_ingest(spark, data_dir, "insert-new-records")
+    return store.increments("records").select("id", *RECORD_FIELDS, "filename")
+
+
+def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The child rows an ingest run appended: (child_table, filename, position, id, record_id, value)."""
+    from pyspark.sql import functions as F
+    from credscope.schemas import CHILD_KINDS, CHILD_VALUE_COLUMN
+    store, _ = _run_ingest(spark, data_dir, "explode-children")
+    parts = []
+    for kind in CHILD_KINDS:
+        inc = store.increments(kind)
+        if inc is not None:
+            parts.append(inc.select(F.lit(kind).alias("child_table"), "filename", "position", "id", "record_id",
+                                    F.col(CHILD_VALUE_COLUMN[kind]).alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file ledger after an ingest run."""
+    store, _ = _run_ingest(spark, data_dir, "upsert-ledger")
+    return store.table("processed_files")
+
+
+def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest in three batches, stop the run inside the second, restart; final table sizes.
+
+    The first run commits one batch and is stopped after writing two tables
+    of the next one (no ledger rows, no commit); the second run completes.
+    """
+    from pyspark.sql import functions as F
+    from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing
+    from credscope.plans.ingest import IngestStopped, ingest_drop
+    from credscope.sources.tables import load_record_files
+    record_files = load_record_files(spark, data_dir)
+    run_size = contiguous_run(numbered_listing(record_files), DEFAULT_START).count()
+    per_batch = max(1, -(-run_size // 3))
+    store = _fresh_store(spark, data_dir, "ingest-restart")
+    ingest_drop(store, record_files, max_files_per_batch=per_batch, max_batches=1)
+    try:
+        ingest_drop(store, record_files, max_files_per_batch=per_batch, stop_after_tables=2)
+    except IngestStopped:
+        pass
+    ingest_drop(store, record_files, max_files_per_batch=per_batch)
+    return store.row_counts().select("table_name", F.col("row_count").cast("long"))
+
+
+def refresh_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop, rewrite record_aggregates and weak_passwords over the updated tables, read them back."""
+    from credscope.plans.maintenance import derived_tables
+    from credscope.sources.tables import table_path
+    store, _ = _run_ingest(spark, data_dir, "refresh")
+    derived = derived_tables(store.base_tables())
+    out = f"{store.work_dir}/derived"
+    for name in ("weak_passwords", "record_aggregates"):
+        derived[name].write.mode("errorifexists").parquet(table_path(out, name))
+    return spark.read.parquet(table_path(out, "record_aggregates"))
+
+
+def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.plans.maintenance import table_health as health
+    return health(spark, data_dir)
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.plans.maintenance import check_constraints as audit
+    from credscope.schemas import BASE_TABLES
+    return audit({n: read_table(spark, data_dir, n) for n in BASE_TABLES})
+
+
+def purge_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge records captured before 2019-01-01 into a fresh folder; per-table counts."""
+    from credscope.plans.maintenance import purge_records as purge
+    from credscope.schemas import BASE_TABLES
+    from credscope.session import fresh_work_dir
+    return purge({n: read_table(spark, data_dir, n) for n in BASE_TABLES}, "2019-01-01",
+                 fresh_work_dir(spark, "purge"))
+
+
+def build_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.plans.maintenance import build_derived_tables as build
+    from credscope.session import fresh_work_dir
+    return build(_tables(spark, data_dir), fresh_work_dir(spark, "derived"))
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.plans.maintenance import publish_tables as publish
+    from credscope.session import fresh_work_dir
+    return publish(_tables(spark, data_dir), fresh_work_dir(spark, "published"))
