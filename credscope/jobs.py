@@ -377,3 +377,48 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from credscope.plans.maintenance import publish_tables as publish
     from credscope.session import fresh_work_dir
     return publish(_tables(spark, data_dir), fresh_work_dir(spark, "published"))
+
+
+# Sketches, graph components and profiles
+
+def approx_distinct_devices_per_service_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import sketches
+    return sketches.approx_distinct_devices_per_service_domain(read_table(spark, data_dir, "services"))
+
+
+def approx_distinct_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import sketches
+    return sketches.approx_distinct_passwords(read_table(spark, data_dir, "passwords"))
+
+
+def approx_top_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import sketches
+    return sketches.approx_top_passwords(read_table(spark, data_dir, "passwords"))
+
+
+def approx_password_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import sketches
+    return sketches.approx_password_count_quantiles(_tables(spark, data_dir))
+
+
+def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import graph
+    from credscope.session import checkpoint_root
+    checkpoint_root(spark)
+    return graph.identity_components(read_table(spark, data_dir, "records"), read_table(spark, data_dir, "usernames"),
+                                     read_table(spark, data_dir, "email_addresses"))
+
+
+def password_reuse_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import graph
+    from credscope.session import checkpoint_root
+    checkpoint_root(spark)
+    return graph.password_reuse_components(read_table(spark, data_dir, "records"),
+                                           read_table(spark, data_dir, "passwords"))
+
+
+def device_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from credscope.operators import profiles
+    from credscope.session import checkpoint_root
+    checkpoint_root(spark)
+    return profiles.device_profile_clusters(_tables(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from credscope import jobs
-from credscope.operators import clean, facts, frequency, reports
+from credscope.operators import clean, facts, files, frequency, reports
+from credscope.plans import maintenance
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -64,3 +65,18 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, folder):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), sql, d)
+
+
+FILE_CASES = [
+    (jobs.pending_files, files.PENDING_FILES_SQL),
+    (jobs.late_files, files.LATE_FILES_SQL),
+    (jobs.table_health, maintenance.TABLE_HEALTH_SQL),
+    (jobs.check_constraints, maintenance.CHECK_CONSTRAINTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", FILE_CASES, ids=[job.__name__ for job, _ in FILE_CASES])
+def test_file_jobs_match_reference_sql(spark, job, sql, folder):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), sql, d)
