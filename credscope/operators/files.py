@@ -56,19 +56,21 @@ def pending_files(record_files: DataFrame, ledger: DataFrame, start: int = DEFAU
     return run.join(ledger.select("filename"), "filename", "left_anti").select("filename", "file_no")
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each numbered file into typed device fields, or an error; one row per file name.
 
     ``files`` has record_files columns.  Parsing is map-only; the dedupe of
-    repeated listings shuffles the parsed rows, not the raw bytes.
+    repeated listings shuffles the parsed rows, not the raw bytes.  Streams
+    pass ``dedupe=False`` (they remove repeats with bounded state) and may
+    ``keep`` listing columns such as ``modified_at``.
     """
-    numbered = files.select("filename", file_number().alias("file_no"), "content").where(
+    numbered = files.select("filename", file_number().alias("file_no"), "content", *keep).where(
         F.col("file_no").isNotNull())
-    parsed = numbered.select("filename", "file_no", parse_capture("content").alias("p"))
+    parsed = numbered.select("filename", "file_no", *keep, parse_capture("content").alias("p"))
     flat = parsed.select("filename", "file_no", F.col("p.error_msg").isNull().alias("is_valid"),
                          "p.id", *[f"p.{f}" for f in SCALAR_FIELDS], *[f"p.{k}" for k in CHILD_KINDS],
-                         "p.error_msg")
-    return flat.dropDuplicates(["filename"])
+                         "p.error_msg", *keep)
+    return flat.dropDuplicates(["filename"]) if dedupe else flat
 
 
 def pending_validated(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:

@@ -139,8 +139,13 @@ class Store:
 
     # Writing
 
-    def write_increment(self, batch: int, name: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.work_dir}/{name}/batch={batch}")
+    def write_increment(self, batch: int, name: str, df: DataFrame, replace: bool = False) -> None:
+        """Write one table's rows of a batch.  ``replace`` is for a replayed
+        stream epoch, whose batch was never committed and is rewritten whole."""
+        df.write.mode("overwrite" if replace else "errorifexists").parquet(f"{self.work_dir}/{name}/batch={batch}")
+
+    def is_committed(self, batch: int) -> bool:
+        return _path_exists(self.spark, f"{self.work_dir}/{COMMITS}/batch={batch}")
 
     def commit(self, batch: int, run_id: str, files_seen: int, records_inserted: int,
                files_with_errors: int) -> None:
