@@ -16,7 +16,7 @@ trailing text), and ``schema_of_variant`` checks each value's JSON type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscope.schemas import CHILD_KINDS
@@ -52,53 +52,68 @@ def parse_capture_date(s) -> Column:
     return F.when(shaped, F.try_to_date(s, "yyyy-M-d"))
 
 
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def parse_captures(df: DataFrame, content: str = "content") -> DataFrame:
+    """``df`` plus the parsed fields and ``error_msg`` (NULL when valid), dropping ``content``.
 
-
-def parse_capture(content) -> Column:
-    """A struct of the parsed fields plus ``error_msg`` (NULL when valid).
-
-    For an invalid file every parsed field is NULL.  Lists that are absent or
-    null become empty arrays; strings are kept exactly.
+    Staged projections keep each expensive expression (the JSON parse, the
+    one-value check, each type probe) computed once per file; the error is a
+    first-failing-check chain over plain columns.  For an invalid file every
+    parsed field is NULL.  Lists that are absent or null become empty arrays;
+    strings are kept exactly.
     """
-    content = F.col(content) if isinstance(content, str) else content
-    text = content.cast("string")
-    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    id_type = _type_of(j["id"])
-    id_text = F.when(id_type == F.lit("STRING"), F.variant_get(j["id"], "$", "string"))
-    id_value = (F.when(id_type == F.lit("BIGINT"), F.variant_get(j["id"], "$", "bigint"))
-                .when(id_text.rlike(_INT_TEXT), id_text.try_cast("bigint")))
+    others = [c for c in df.columns if c != content]
+    raw = F.col(content)
+    text = raw.cast("string")
+    stage1 = df.select(
+        *others,
+        (F.length(raw) == F.lit(0)).alias("_empty"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        (F.substring(raw, 1, 3) == F.lit(_BOM)).alias("_bom"),
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_values"),
+        text.rlike(r"\A[ \t\r\n]*\{").alias("_object"),
+        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"))
+    j = F.col("_j")
+    stage2 = stage1.select(
+        *others, "_empty", "_utf8", "_bom", "_values", "_object",
+        (j.isNull() | j["_corrupt"].isNotNull()).alias("_corrupt"),
+        j["id"].alias("_id"),
+        *[j[f].alias(f"_v_{f}") for f in SCALAR_FIELDS + CHILD_KINDS])
+    stage3 = stage2.select(
+        "*",
+        F.schema_of_variant("_id").alias("_t_id"),
+        *[F.schema_of_variant(f"_v_{f}").alias(f"_t_{f}") for f in SCALAR_FIELDS + CHILD_KINDS])
+    id_text = F.when(F.col("_t_id") == F.lit("STRING"), F.variant_get("_id", "$", "string"))
+    stage4 = stage3.withColumn(
+        "_id_value",
+        F.when(F.col("_t_id") == F.lit("BIGINT"), F.variant_get("_id", "$", "bigint"))
+        .when(id_text.rlike(_INT_TEXT), id_text.try_cast("bigint")))
 
     checks: list[tuple[Column, str]] = [
-        (F.length(content) == F.lit(0), "empty file"),
-        (~F.is_valid_utf8(text), "not valid UTF-8"),
-        (F.substring(content, 1, 3) == F.lit(_BOM), "starts with a byte-order mark"),
-        (F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) != F.lit(1),
-         "not exactly one JSON value"),
-        (~text.rlike(r"\A[ \t\r\n]*\{"), "top-level JSON value is not an object"),
-        (j.isNull() | j["_corrupt"].isNotNull(), "malformed JSON object"),
-        (j["id"].isNull() | (id_type == F.lit("VOID")), "missing id"),
-        (id_value.isNull(), "id is not a 64-bit integer"),
+        (F.col("_empty"), "empty file"),
+        (~F.col("_utf8"), "not valid UTF-8"),
+        (F.col("_bom"), "starts with a byte-order mark"),
+        (F.coalesce(F.col("_values"), F.lit(0)) != F.lit(1), "not exactly one JSON value"),
+        (~F.col("_object"), "top-level JSON value is not an object"),
+        (F.col("_corrupt"), "malformed JSON object"),
+        (F.col("_id").isNull() | (F.col("_t_id") == F.lit("VOID")), "missing id"),
+        (F.col("_id_value").isNull(), "id is not a 64-bit integer"),
     ]
     for f in SCALAR_FIELDS:
-        checks.append((j[f].isNotNull() & ~_type_of(j[f]).isin(*_STRING_TYPES), f"{f} is not a string"))
+        checks.append((F.col(f"_v_{f}").isNotNull() & ~F.col(f"_t_{f}").isin(*_STRING_TYPES), f"{f} is not a string"))
     for k in CHILD_KINDS:
-        checks.append((j[k].isNotNull() & ~_type_of(j[k]).isin(*_LIST_TYPES), f"{k} is not a list of strings"))
-
+        checks.append((F.col(f"_v_{k}").isNotNull() & ~F.col(f"_t_{k}").isin(*_LIST_TYPES),
+                       f"{k} is not a list of strings"))
     error = F.lit(None).cast("string")
     for cond, msg in reversed(checks):
         error = F.when(F.coalesce(cond, F.lit(True)), F.lit(msg)).otherwise(error)
-    error = F.substring(error, 1, MAX_ERROR_CHARS)
+    stage5 = stage4.withColumn("error_msg", F.substring(error, 1, MAX_ERROR_CHARS))
 
-    ok = error.isNull()
+    ok = F.col("error_msg").isNull()
     empty = F.array().cast("array<string>")
-    fields = [F.when(ok, id_value).alias("id")]
+    fields = [F.when(ok, F.col("_id_value")).alias("id")]
     for f in SCALAR_FIELDS:
-        raw = F.when(ok, F.variant_get(j[f], "$", "string"))
-        fields.append((parse_capture_date(raw) if f == "timestamp" else raw).alias(f))
+        value = F.when(ok, F.variant_get(f"_v_{f}", "$", "string"))
+        fields.append((parse_capture_date(value) if f == "timestamp" else value).alias(f))
     for k in CHILD_KINDS:
-        arr = F.coalesce(F.variant_get(j[k], "$", "array<string>"), empty)
-        fields.append(F.when(ok, arr).alias(k))
-    fields.append(error.alias("error_msg"))
-    return F.struct(*fields)
+        fields.append(F.when(ok, F.coalesce(F.variant_get(f"_v_{k}", "$", "array<string>"), empty)).alias(k))
+    return stage5.select(*others, *fields, "error_msg")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credscope.functions.columns import utc_date
-from credscope.functions.record_json import SCALAR_FIELDS, parse_capture
+from credscope.functions.record_json import SCALAR_FIELDS, parse_captures
 from credscope.schemas import CHILD_KINDS
 
 DEFAULT_START = 414700
@@ -59,18 +59,18 @@ def pending_files(record_files: DataFrame, ledger: DataFrame, start: int = DEFAU
 def validate_files(files: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each numbered file into typed device fields, or an error; one row per file name.
 
-    ``files`` has record_files columns.  Parsing is map-only; the dedupe of
-    repeated listings shuffles the parsed rows, not the raw bytes.  Streams
+    ``files`` has record_files columns.  Parsing is map-only.  Repeated
+    listings are identical rows, so they parse to identical rows and a hash
+    ``distinct`` over the parsed columns removes them.  Streams
     pass ``dedupe=False`` (they remove repeats with bounded state) and may
     ``keep`` listing columns such as ``modified_at``.
     """
     numbered = files.select("filename", file_number().alias("file_no"), "content", *keep).where(
         F.col("file_no").isNotNull())
-    parsed = numbered.select("filename", "file_no", *keep, parse_capture("content").alias("p"))
-    flat = parsed.select("filename", "file_no", F.col("p.error_msg").isNull().alias("is_valid"),
-                         "p.id", *[f"p.{f}" for f in SCALAR_FIELDS], *[f"p.{k}" for k in CHILD_KINDS],
-                         "p.error_msg", *keep)
-    return flat.dropDuplicates(["filename"]) if dedupe else flat
+    parsed = parse_captures(numbered)
+    flat = parsed.select("filename", "file_no", F.col("error_msg").isNull().alias("is_valid"),
+                         "id", *SCALAR_FIELDS, *CHILD_KINDS, "error_msg", *keep)
+    return flat.distinct() if dedupe else flat
 
 
 def pending_validated(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:
