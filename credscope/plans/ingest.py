@@ -14,10 +14,11 @@ One run:
    characters); invalid files add no data rows and do not stop the run.
 
 The pending files are cut into batches by file number.  Each batch writes
-its data tables, then its ledger rows, then a commit marker; only committed
-batches are visible (see ``Store``), so a run stopped at any point is simply
-started again: finished batches are skipped through the ledger and a
-half-written batch is ignored.
+its data tables and its ledger rows (as concurrent Spark jobs), then a
+commit marker; only committed batches are visible (see ``Store``), so the
+ledger never names a file whose rows are not visible, and a run stopped at
+any point is simply started again: finished batches are skipped through the
+ledger and a half-written batch is ignored.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from credscope.functions.record_json import MAX_ERROR_CHARS
 from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing, validate_files
+from credscope.plans.concurrency import run_all
 from credscope.plans.store import Store
 from credscope.schemas import CHILD_KINDS, CHILD_VALUE_COLUMN
 
@@ -123,23 +125,16 @@ def _ingest_batch(store: Store, batch: int, run_id: str, record_files: DataFrame
     contents = record_files.join(pending.select("filename"), "filename", "left_semi")
     validated = validate_files(contents).checkpoint(eager=True)
     valid = validated.where(F.col("is_valid"))
-    written = 0
-
-    def write(name: str, df: DataFrame) -> None:
-        nonlocal written
-        if stop_after_tables is not None and written >= stop_after_tables:
-            raise IngestStopped(f"stopped before writing {name} of batch {batch}")
-        store.write_increment(batch, name, df)
-        written += 1
-
-    write("records", new_records(valid, store.table("records")))
-    for kind in CHILD_KINDS:
-        write(kind, child_rows(valid, kind, store.table(kind)))
-    write("processed_files", ledger_outcomes(validated, now))
+    outputs = [("records", new_records(valid, store.table("records")))]
+    outputs += [(kind, child_rows(valid, kind, store.table(kind))) for kind in CHILD_KINDS]
+    outputs.append(("processed_files", ledger_outcomes(validated, now)))
     if stop_after_tables is not None:
-        raise IngestStopped(f"stopped before committing batch {batch}")
-    inserted = store.increments("records", [batch]).count()
-    errors = validated.where(~F.col("is_valid")).count()
+        for name, df in outputs[:stop_after_tables]:
+            store.write_increment(batch, name, df)
+        raise IngestStopped(f"stopped after writing {stop_after_tables} tables of batch {batch}")
+    run_all([lambda n=name, d=df: store.write_increment(batch, n, d) for name, df in outputs])
+    inserted, errors = run_all([lambda: store.increments("records", [batch]).count(),
+                                lambda: validated.where(~F.col("is_valid")).count()])
     store.commit(batch, run_id, files_seen, inserted, errors)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from credscope.operators import clean, facts, frequency
 from credscope.operators.reports import as_date
+from credscope.plans.concurrency import run_all
 from credscope.plans.store import _path_exists
 from credscope.schemas import BASE_TABLES, CHILD_KINDS
 from credscope.sources.tables import BaseTables, table_path
@@ -97,10 +98,11 @@ def purge_records(tables: dict[str, DataFrame], before, out_dir: str) -> DataFra
         kept[kind] = tables[kind].join(removed_ids, "record_id", "left_anti")
     kept["processed_files"] = tables["processed_files"]
     spark = records.sparkSession
+    run_all([lambda d=kept[name], p=table_path(out_dir, name): d.write.mode("errorifexists").parquet(p)
+             for name in BASE_TABLES])
     parts = []
     for name in BASE_TABLES:
         path = table_path(out_dir, name)
-        kept[name].write.mode("errorifexists").parquet(path)
         before_n = _count_as(tables[name], table_name=name).withColumnRenamed("row_count", "n_before")
         after_n = _count_as(spark.read.parquet(path), table_name=name).withColumnRenamed("row_count", "rows_kept")
         parts.append(before_n.join(after_n, "table_name").select(
@@ -138,12 +140,11 @@ def build_derived_tables(tables: BaseTables, out_dir: str,
                          threshold: int = facts.DEFAULT_WEAK_THRESHOLD) -> DataFrame:
     """Write the ten derived tables under ``out_dir``; (table_name, row_count) read back."""
     spark = tables.records.sparkSession
-    parts = []
-    for name, df in derived_tables(tables, threshold).items():
-        path = table_path(out_dir, name)
-        df.write.mode("errorifexists").parquet(path)
-        parts.append(_count_as(spark.read.parquet(path), table_name=name))
-    return _union_all(parts)
+    derived = derived_tables(tables, threshold)
+    run_all([lambda d=df, p=table_path(out_dir, name): d.write.mode("errorifexists").parquet(p)
+             for name, df in derived.items()])
+    return _union_all([_count_as(spark.read.parquet(table_path(out_dir, name)), table_name=name)
+                       for name in derived])
 
 
 def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
@@ -156,11 +157,13 @@ def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
     Returns (object_name, kind, row_count).
     """
     spark = tables.records.sparkSession
+    derived = derived_tables(tables, threshold)
+    mode = "overwrite" if refresh else "ignore"
+    run_all([lambda d=df, p=table_path(location, name): d.write.mode(mode).parquet(p)
+             for name, df in derived.items()])
     parts = []
-    for name, df in derived_tables(tables, threshold).items():
-        path = table_path(location, name)
-        df.write.mode("overwrite" if refresh else "ignore").parquet(path)
-        saved = spark.read.parquet(path)
+    for name in derived:
+        saved = spark.read.parquet(table_path(location, name))
         saved.createOrReplaceTempView(name)
         parts.append(_count_as(saved, object_name=name, kind="table"))
     for name, df in views(tables).items():
