@@ -39,6 +39,19 @@ _PARSE_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 _BOM = bytes([0xEF, 0xBB, 0xBF])
+_CHECK_MESSAGES = (
+    "empty file",
+    "not valid UTF-8",
+    "starts with a byte-order mark",
+    "not exactly one JSON value",
+    "top-level JSON value is not an object",
+    "malformed JSON object",
+    "missing id",
+    "id is not a 64-bit integer",
+    *[f"{f} is not a string" for f in SCALAR_FIELDS],
+    *[f"{k} is not a list of strings" for k in CHILD_KINDS],
+)
+"""Reason of each check, in the order the checks run; the first failing one is reported."""
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _STRING_TYPES = ("STRING", "VOID")
@@ -55,65 +68,47 @@ def parse_capture_date(s) -> Column:
 def parse_captures(df: DataFrame, content: str = "content") -> DataFrame:
     """``df`` plus the parsed fields and ``error_msg`` (NULL when valid), dropping ``content``.
 
-    Staged projections keep each expensive expression (the JSON parse, the
-    one-value check, each type probe) computed once per file; the error is a
-    first-failing-check chain over plain columns.  For an invalid file every
-    parsed field is NULL.  Lists that are absent or null become empty arrays;
-    strings are kept exactly.
+    Two projections.  The first parses the JSON once (``_j``) and computes
+    ``_fail``, the number of the first failing check (0 when valid); Spark's
+    subexpression elimination evaluates the shared parse once per row.  The
+    second turns ``_fail`` into the message and extracts the fields of valid
+    files.  Keeping the intermediate columns few keeps plans small when a
+    later filter on validity is pushed down into the parse.  For an invalid
+    file every parsed field is NULL.  Lists that are absent or null become
+    empty arrays; strings are kept exactly.
     """
     others = [c for c in df.columns if c != content]
     raw = F.col(content)
     text = raw.cast("string")
-    stage1 = df.select(
-        *others,
-        (F.length(raw) == F.lit(0)).alias("_empty"),
-        F.is_valid_utf8(text).alias("_utf8"),
-        (F.substring(raw, 1, 3) == F.lit(_BOM)).alias("_bom"),
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_values"),
-        text.rlike(r"\A[ \t\r\n]*\{").alias("_object"),
-        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"))
-    j = F.col("_j")
-    stage2 = stage1.select(
-        *others, "_empty", "_utf8", "_bom", "_values", "_object",
-        (j.isNull() | j["_corrupt"].isNotNull()).alias("_corrupt"),
-        j["id"].alias("_id"),
-        *[j[f].alias(f"_v_{f}") for f in SCALAR_FIELDS + CHILD_KINDS])
-    stage3 = stage2.select(
-        "*",
-        F.schema_of_variant("_id").alias("_t_id"),
-        *[F.schema_of_variant(f"_v_{f}").alias(f"_t_{f}") for f in SCALAR_FIELDS + CHILD_KINDS])
-    id_text = F.when(F.col("_t_id") == F.lit("STRING"), F.variant_get("_id", "$", "string"))
-    stage4 = stage3.withColumn(
-        "_id_value",
-        F.when(F.col("_t_id") == F.lit("BIGINT"), F.variant_get("_id", "$", "bigint"))
-        .when(id_text.rlike(_INT_TEXT), id_text.try_cast("bigint")))
-
-    checks: list[tuple[Column, str]] = [
-        (F.col("_empty"), "empty file"),
-        (~F.col("_utf8"), "not valid UTF-8"),
-        (F.col("_bom"), "starts with a byte-order mark"),
-        (F.coalesce(F.col("_values"), F.lit(0)) != F.lit(1), "not exactly one JSON value"),
-        (~F.col("_object"), "top-level JSON value is not an object"),
-        (F.col("_corrupt"), "malformed JSON object"),
-        (F.col("_id").isNull() | (F.col("_t_id") == F.lit("VOID")), "missing id"),
-        (F.col("_id_value").isNull(), "id is not a 64-bit integer"),
+    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    id_type = F.schema_of_variant(j["id"])
+    id_text = F.when(id_type == F.lit("STRING"), F.variant_get(j["id"], "$", "string"))
+    id_value = (F.when(id_type == F.lit("BIGINT"), F.variant_get(j["id"], "$", "bigint"))
+                .when(id_text.rlike(_INT_TEXT), id_text.try_cast("bigint")))
+    checks: list[Column] = [
+        F.length(raw) == F.lit(0),
+        ~F.is_valid_utf8(text),
+        F.substring(raw, 1, 3) == F.lit(_BOM),
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) != F.lit(1),
+        ~text.rlike(r"\A[ \t\r\n]*\{"),
+        j.isNull() | j["_corrupt"].isNotNull(),
+        j["id"].isNull() | (id_type == F.lit("VOID")),
+        id_value.isNull(),
     ]
-    for f in SCALAR_FIELDS:
-        checks.append((F.col(f"_v_{f}").isNotNull() & ~F.col(f"_t_{f}").isin(*_STRING_TYPES), f"{f} is not a string"))
-    for k in CHILD_KINDS:
-        checks.append((F.col(f"_v_{k}").isNotNull() & ~F.col(f"_t_{k}").isin(*_LIST_TYPES),
-                       f"{k} is not a list of strings"))
-    error = F.lit(None).cast("string")
-    for cond, msg in reversed(checks):
-        error = F.when(F.coalesce(cond, F.lit(True)), F.lit(msg)).otherwise(error)
-    stage5 = stage4.withColumn("error_msg", F.substring(error, 1, MAX_ERROR_CHARS))
+    checks += [j[f].isNotNull() & ~F.schema_of_variant(j[f]).isin(*_STRING_TYPES) for f in SCALAR_FIELDS]
+    checks += [j[k].isNotNull() & ~F.schema_of_variant(j[k]).isin(*_LIST_TYPES) for k in CHILD_KINDS]
+    fail = F.coalesce(*[F.when(F.coalesce(c, F.lit(True)), F.lit(i + 1)) for i, c in enumerate(checks)], F.lit(0))
+    stage1 = df.select(*others, fail.alias("_fail"), j.alias("_j"), id_value.alias("_id"))
 
-    ok = F.col("error_msg").isNull()
+    ok = F.col("_fail") == F.lit(0)
+    messages = F.array(*[F.lit(m) for m in _CHECK_MESSAGES])
     empty = F.array().cast("array<string>")
-    fields = [F.when(ok, F.col("_id_value")).alias("id")]
+    fields = [F.when(ok, F.col("_id")).alias("id")]
     for f in SCALAR_FIELDS:
-        value = F.when(ok, F.variant_get(f"_v_{f}", "$", "string"))
+        value = F.when(ok, F.variant_get(F.col("_j")[f], "$", "string"))
         fields.append((parse_capture_date(value) if f == "timestamp" else value).alias(f))
     for k in CHILD_KINDS:
-        fields.append(F.when(ok, F.coalesce(F.variant_get(f"_v_{k}", "$", "array<string>"), empty)).alias(k))
-    return stage5.select(*others, *fields, "error_msg")
+        arr = F.coalesce(F.variant_get(F.col("_j")[k], "$", "array<string>"), empty)
+        fields.append(F.when(ok, arr).alias(k))
+    error = F.when(~ok, F.substring(F.element_at(messages, F.col("_fail")), 1, MAX_ERROR_CHARS))
+    return stage1.select(*others, *fields, error.alias("error_msg"))

@@ -56,21 +56,38 @@ def pending_files(record_files: DataFrame, ledger: DataFrame, start: int = DEFAU
     return run.join(ledger.select("filename"), "filename", "left_anti").select("filename", "file_no")
 
 
+def distinct_listing(rows: DataFrame) -> DataFrame:
+    """Rows of a listing with each file name once; copies of a name are identical rows.
+
+    Only names are shuffled to find the repeated ones.  Rows of unrepeated
+    names pass through without moving; rows of repeated names are found by a
+    join with the repeated-name set (broadcast by adaptive execution when it
+    is small, a shuffled join otherwise) and deduplicated by a hash distinct.
+    """
+    repeated = (rows.groupBy("filename").agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > F.lit(1)).select("filename", F.lit(True).alias("_repeated")))
+    flagged = rows.join(repeated, "filename", "left")
+    once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
+    deduped = flagged.where(F.col("_repeated")).drop("_repeated").distinct()
+    return once.unionByName(deduped)
+
+
 def validate_files(files: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each numbered file into typed device fields, or an error; one row per file name.
 
     ``files`` has record_files columns.  Parsing is map-only.  Repeated
-    listings are identical rows, so they parse to identical rows and a hash
-    ``distinct`` over the parsed columns removes them.  Streams
+    listings are identical rows, removed first by ``distinct_listing``
+    without shuffling the rows of unrepeated names.  Streams
     pass ``dedupe=False`` (they remove repeats with bounded state) and may
     ``keep`` listing columns such as ``modified_at``.
     """
     numbered = files.select("filename", file_number().alias("file_no"), "content", *keep).where(
         F.col("file_no").isNotNull())
+    if dedupe:
+        numbered = distinct_listing(numbered)
     parsed = parse_captures(numbered)
-    flat = parsed.select("filename", "file_no", F.col("error_msg").isNull().alias("is_valid"),
+    return parsed.select("filename", "file_no", F.col("error_msg").isNull().alias("is_valid"),
                          "id", *SCALAR_FIELDS, *CHILD_KINDS, "error_msg", *keep)
-    return flat.distinct() if dedupe else flat
 
 
 def pending_validated(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:
@@ -137,7 +154,7 @@ def duplicate_device_ids(record_files: DataFrame, records: DataFrame) -> DataFra
     per_id = valid.groupBy("id").agg(
         F.count(F.lit(1)).alias("files"),
         F.min_by("filename", "file_no").alias("first_file"))
-    stored = records.select("id", F.lit(True).alias("already_stored")).dropDuplicates(["id"])
+    stored = records.select("id", F.lit(True).alias("already_stored"))
     joined = per_id.join(stored, "id", "left").select(
         "id", "files", F.coalesce(F.col("already_stored"), F.lit(False)).alias("already_stored"), "first_file")
     return joined.where((F.col("files") >= F.lit(2)) | F.col("already_stored"))

@@ -92,7 +92,8 @@ def ingest_drop(store: Store, record_files: DataFrame, start: int = DEFAULT_STAR
     """Load the drop into ``store``; returns (files_seen, records_inserted, files_with_errors).
 
     ``max_files_per_batch`` cuts the run into batches of consecutive file
-    numbers, each committed on its own; ``max_batches`` ends the run early
+    numbers, each committed on its own; a batch's pending names are then
+    bounded, so they are broadcast to pick the batch's files from the drop; ``max_batches`` ends the run early
     (a later run resumes).  ``stop_after_tables`` makes the first batch
     stop after writing that many tables, without its ledger or commit.
     """
@@ -111,6 +112,8 @@ def ingest_drop(store: Store, record_files: DataFrame, start: int = DEFAULT_STAR
         ledger = store.table("processed_files")
         pending = run.where(F.col("chunk") == F.lit(chunk)).join(ledger.select("filename"), "filename", "left_anti")
         batch = store.next_batch()
+        if max_files_per_batch is not None:
+            pending = F.broadcast(pending)
         _ingest_batch(store, batch, run_id, record_files, pending, chunk_sizes[chunk], now,
                       stop_after_tables if done == 0 else None)
         done += 1
