@@ -6,11 +6,15 @@ token are unioned and grouped once by ``record_id``.  Each child table is
 pre-aggregated map-side before the exchange, so a device with a huge number
 of child rows costs one row per map task, and no five-way join fan-out or
 sort-merge join is needed.  Child rows whose ``record_id`` has no record are
-dropped by requiring a record row in the group.
+dropped by requiring a record row in the group (a NULL ``record_id`` forms
+its own group, which has no record row).  The parts are built with the same
+column order and combined with a positional ``union``.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +94,10 @@ def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: Dat
         )
 
     for kind in kinds:
-        parts.append(child_part(tables.child(kind).where(F.col("record_id").isNotNull()), COUNT_COLUMN[kind]))
+        parts.append(child_part(tables.child(kind), COUNT_COLUMN[kind]))
     if weak is not None:
-        parts.append(child_part(weak_device_ids(tables.passwords, weak).where(F.col("record_id").isNotNull()), None))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+        parts.append(child_part(weak_device_ids(tables.passwords, weak), None))
+    union = functools.reduce(DataFrame.union, parts)
     aggs = [F.max("is_record").alias("is_record"),
             F.max("country").alias("country"),
             F.max("timestamp").alias("timestamp"),

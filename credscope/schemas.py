@@ -49,11 +49,32 @@ RECORD_FILES = T.StructType([
 ])
 
 
+COUNTRY_CODES = T.StructType([
+    T.StructField("alpha_2", T.StringType(), False),
+    T.StructField("country_name", T.StringType(), False),
+])
+
+ECOSYSTEM_DOMAINS = T.StructType([
+    T.StructField("base_domain", T.StringType(), False),
+    T.StructField("ecosystem", T.StringType(), False),
+])
+
+_FIXED = {
+    "records": RECORDS,
+    "processed_files": PROCESSED_FILES,
+    "record_files": RECORD_FILES,
+    "country_codes": COUNTRY_CODES,
+    "ecosystem_domains": ECOSYSTEM_DOMAINS,
+}
+
+
 def table_schema(name: str) -> T.StructType:
-    if name == "records":
-        return RECORDS
-    if name == "processed_files":
-        return PROCESSED_FILES
+    if name in _FIXED:
+        return _FIXED[name]
     if name in CHILD_KINDS:
         return child_schema(name)
     raise KeyError(name)
+
+
+def known_table(name: str) -> bool:
+    return name in _FIXED or name in CHILD_KINDS

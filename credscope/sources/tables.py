@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from credscope.schemas import CHILD_KINDS
+from credscope.schemas import CHILD_KINDS, known_table, table_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +19,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table of a store folder."""
+    """One stored table of a store folder.
+
+    Known tables are read with their declared schema, so no Parquet footer is
+    opened on the driver to infer one.
+    """
+    if known_table(name):
+        return spark.read.schema(table_schema(name)).parquet(table_path(root, name))
     return spark.read.parquet(table_path(root, name))
 
 

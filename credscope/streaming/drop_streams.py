@@ -46,7 +46,7 @@ def password_frequency(stream: DataFrame, out_dir: str, checkpoint: str) -> Data
     sink = EpochSink(stream.sparkSession, out_dir)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        tokens = validate_files(batch).where(F.col("is_valid")).select(
+        tokens = validate_files(batch, dedupe=False).where(F.col("is_valid")).select(
             "id", F.explode("passwords").alias("password")).where(present("password"))
         sink.write(epoch, "tokens", tokens.groupBy("password", "id").agg(F.count(F.lit(1)).alias("n")))
 
