@@ -199,6 +199,10 @@ def top_domains_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_domains_per_country(read_table(spark, data_dir, "services"), read_table(spark, data_dir, "records"))
 
 
+def weak_share_by_service_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weak_share_by_service_domain(_tables(spark, data_dir))
+
+
 def shared_ip_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shared_ip_devices(read_table(spark, data_dir, "records"))
 

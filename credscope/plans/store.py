@@ -70,6 +70,7 @@ class Store:
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.base_dir = base_dir
+        self._committed: list[int] | None = None
 
     # Reading
 
@@ -80,8 +81,17 @@ class Store:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
     def committed_batches(self) -> list[int]:
-        """Numbers of the committed batches (one small row per batch)."""
-        return sorted(r["batch"] for r in self.commits().select("batch").collect())
+        """Numbers of the committed batches (one small row per batch), read once per commit.
+
+        The store assumes a single writer: this object's own commits refresh
+        the list; another writer's commits are seen after ``refresh()``.
+        """
+        if self._committed is None:
+            self._committed = sorted(r["batch"] for r in self.commits().select("batch").collect())
+        return list(self._committed)
+
+    def refresh(self) -> None:
+        self._committed = None
 
     def next_batch(self) -> int:
         """A batch number above every batch started so far, committed or not."""
@@ -153,6 +163,7 @@ class Store:
                 dt.datetime.now(dt.timezone.utc))]
         marker = self.spark.createDataFrame(row, COMMIT_SCHEMA).drop("batch").coalesce(1)
         marker.write.mode("errorifexists").parquet(f"{self.work_dir}/{COMMITS}/batch={batch}")
+        self._committed = None
 
     def row_counts(self) -> DataFrame:
         """(table_name, row_count) of the seven base tables."""

@@ -53,6 +53,7 @@ CASES = [
     (jobs.focus_weak_share, reports.FOCUS_WEAK_SHARE_SQL),
     (jobs.focus_top_domains, reports.FOCUS_TOP_DOMAINS_SQL),
     (jobs.top_domains_per_country, reports.TOP_DOMAINS_PER_COUNTRY_SQL),
+    (jobs.weak_share_by_service_domain, reports.WEAK_SHARE_BY_SERVICE_DOMAIN_SQL),
     (jobs.shared_ip_devices, reports.SHARED_IP_DEVICES_SQL),
     (jobs.ip_block_exposure, reports.IP_BLOCK_EXPOSURE_SQL),
     (jobs.weak_password_country_spread, reports.WEAK_PASSWORD_COUNTRY_SPREAD_SQL),
