@@ -311,9 +311,15 @@ def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file ledger after an ingest run."""
+    """The file ledger after an ingest run: earlier rows, with this run's outcomes replacing theirs."""
+    from credscope.plans.ingest import upsert_ledger as upsert
+    from credscope.schemas import PROCESSED_FILES
     store, _ = _run_ingest(spark, data_dir, "upsert-ledger")
-    return store.table("processed_files")
+    outcomes = store.increments("processed_files")
+    ledger = read_table(spark, data_dir, "processed_files")
+    if outcomes is None:
+        return ledger
+    return upsert(ledger, outcomes.select(*PROCESSED_FILES.fieldNames()))
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

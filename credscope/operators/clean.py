@@ -27,11 +27,6 @@ def passwords_clean(passwords: DataFrame) -> DataFrame:
     return passwords.where(present("password")).select("id", "record_id", "password")
 
 
-def usernames_clean(usernames: DataFrame) -> DataFrame:
-    """(id, record_id, username_clean): present usernames, trimmed and lower-cased."""
-    return usernames.where(present("username")).select("id", "record_id", norm("username").alias("username_clean"))
-
-
 DOMAIN_NAMES_CLEAN_SQL = """
 SELECT id, record_id, lower(trim(domain, ' ')) AS domain_clean
 FROM domain_names WHERE domain IS NOT NULL AND domain <> ''
@@ -45,5 +40,3 @@ FROM email_addresses WHERE email IS NOT NULL AND email <> ''
 PASSWORDS_CLEAN_SQL = """
 SELECT id, record_id, password FROM passwords WHERE password IS NOT NULL AND password <> ''
 """
-
-

@@ -33,7 +33,6 @@ COUNT_COLUMN = {
 """Name of each child table's per-device count column."""
 
 COUNT_COLUMNS = tuple(COUNT_COLUMN[k] for k in CHILD_KINDS)
-FACT_COLUMNS = ("record_id", "country", "timestamp", "device_ip_addr") + COUNT_COLUMNS
 
 DEFAULT_WEAK_THRESHOLD = 500
 

@@ -90,12 +90,6 @@ def validate_files(files: DataFrame, dedupe: bool = True, keep: tuple[str, ...]
                          "id", *SCALAR_FIELDS, *CHILD_KINDS, "error_msg", *keep)
 
 
-def pending_validated(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:
-    """Validated rows of the pending files only (content is read for those alone)."""
-    pending = pending_files(record_files, ledger, start).select("filename")
-    return validate_files(record_files.join(pending, "filename", "left_semi"))
-
-
 def late_files(record_files: DataFrame, bucket_bits: int = 16) -> DataFrame:
     """(filename, file_no, next_file, hours_late): files landing over a day after the next number.
 

@@ -139,12 +139,3 @@ def _ingest_batch(store: Store, batch: int, run_id: str, record_files: DataFrame
     inserted, errors = run_all([lambda: store.increments("records", [batch]).count(),
                                 lambda: validated.where(~F.col("is_valid")).count()])
     store.commit(batch, run_id, files_seen, inserted, errors)
-
-
-def pending_valid_files(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:
-    """Validated rows of the files an ingest run would process."""
-    run = contiguous_run(numbered_listing(record_files), start).select("filename")
-    pending = run.join(ledger.select("filename"), "filename", "left_anti")
-    return validate_files(record_files.join(pending, "filename", "left_semi"))
-
-

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credscope.schemas import BASE_TABLES, CHILD_KINDS, CHILD_VALUE_COLUMN, table_schema
+from credscope.schemas import BASE_TABLES, CHILD_KINDS, table_schema
 from credscope.session import is_local_path, local_path
 from credscope.sources.tables import table_path
 
@@ -173,7 +173,3 @@ class Store:
                 F.lit(name).alias("table_name"), "row_count")
             counts = c if counts is None else counts.unionByName(c)
         return counts
-
-
-def child_value_column(kind: str) -> str:
-    return CHILD_VALUE_COLUMN[kind]

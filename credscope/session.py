@@ -8,7 +8,6 @@ a fresh scratch folder of its own, since there the local disk is the cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,8 +76,3 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -118,3 +118,15 @@ def test_ingest_processes_exactly_the_pending_files(spark, scratch):
     outcomes = store.increments("processed_files")
     got = set() if outcomes is None else {r.filename for r in outcomes.collect()}
     assert got == pending
+
+
+def test_upsert_ledger_replaces_only_this_runs_files(spark):
+    from credscope.plans.ingest import upsert_ledger
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    schema = "filename string, processed_at timestamp, success boolean, error_msg string"
+    ledger = spark.createDataFrame([("a.json", t0, True, None), ("b.json", t0, False, "bad"),
+                                    ("c.json", None, False, "old")], schema)
+    outcomes = spark.createDataFrame([("b.json", t1, True, None), ("d.json", t1, False, "empty file")], schema)
+    got = {r.filename: tuple(r)[1:] for r in upsert_ledger(ledger, outcomes).collect()}
+    assert got == {"a.json": (t0, True, None), "b.json": (t1, True, None), "c.json": (None, False, "old"),
+                   "d.json": (t1, False, "empty file")}
