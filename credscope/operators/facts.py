@@ -149,7 +149,7 @@ def within_device_password_reuse(passwords: DataFrame) -> DataFrame:
     return per_device.where(F.col("distinct_passwords") < F.col("password_rows"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated as DuckDB SQL, written independently of the Spark code; tests compare the two.
 
 def _agg_sql(table: str, count_name: str) -> str:
     return f"SELECT record_id, count(*) AS {count_name} FROM {table} GROUP BY record_id"

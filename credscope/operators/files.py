@@ -154,6 +154,8 @@ def duplicate_device_ids(record_files: DataFrame, records: DataFrame) -> DataFra
     return joined.where((F.col("files") >= F.lit(2)) | F.col("already_stored"))
 
 
+# The same results stated as DuckDB SQL over the given tables; tests compare the two.
+
 _NUMBERED_SQL = """
 SELECT DISTINCT filename, CAST(regexp_extract(filename, '^([0-9]+)\\.json$', 1) AS BIGINT) AS file_no
 FROM record_files

@@ -172,6 +172,8 @@ def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
     return _union_all(parts)
 
 
+# The same results stated as DuckDB SQL over the given tables; tests compare the two.
+
 TABLE_HEALTH_SQL = """
 SELECT * FROM (VALUES
   ('records', true, (SELECT count(*) FROM records)),

@@ -8,7 +8,7 @@ from credscope import jobs
 from credscope.operators import clean, facts, files, frequency, reports
 from credscope.plans import maintenance
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.duckdb_compare import assert_same_rows
 
 CASES = [
     (jobs.domain_names_clean, clean.DOMAIN_NAMES_CLEAN_SQL),
@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_duckdb_sql(spark, job, sql, folder):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), sql, d)
 
@@ -78,6 +78,6 @@ FILE_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", FILE_CASES, ids=[job.__name__ for job, _ in FILE_CASES])
-def test_file_jobs_match_reference_sql(spark, job, sql, folder):
+def test_file_jobs_match_duckdb_sql(spark, job, sql, folder):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), sql, d)

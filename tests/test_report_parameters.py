@@ -9,7 +9,7 @@ import pytest
 from credscope.operators import facts, reports
 from credscope.sources.tables import BaseTables, load_base_tables, load_country_codes
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.duckdb_compare import assert_same_rows
 
 REC = "id long, device_ip_addr string, timestamp date, country string, keyboard string"
 
