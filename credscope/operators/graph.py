@@ -30,13 +30,12 @@ def components(memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
         step = labels.join(node_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label"))
         parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint(eager=True)
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
