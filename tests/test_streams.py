@@ -91,3 +91,57 @@ def test_ingest_stream_inserts_each_new_id_once(spark, scratch):
     assert got == {i: f for i, (_, f) in best.items()}
     processed = store.increments("processed_files").select("filename").collect()
     assert len(processed) == len({r.filename for r in processed})
+
+
+def _slices(spark, folder="sf0.01", slices=4):
+    rf = load_record_files(spark, data_dir(folder))
+    rows = sorted(rf.select("modified_at").collect())
+    cuts = [rows[len(rows) * i // slices].modified_at for i in range(1, slices)]
+    bounds = [dt.datetime.min] + cuts + [dt.datetime.max]
+    return rf, [rf.where((F.col("modified_at") >= F.lit(bounds[i])) & (F.col("modified_at") < F.lit(bounds[i + 1])))
+                for i in range(slices)]
+
+
+def test_password_frequency_restart_does_not_double_count(spark, scratch):
+    rf, parts = _slices(spark)
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/slice={i:03d}")
+    stream = listing_stream(spark, f"{scratch}/landing/*")
+    drop_streams.password_frequency(stream, f"{scratch}/out", f"{scratch}/ckpt")
+    for i, part in enumerate(parts[2:], start=2):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/slice={i:03d}")
+    resumed = drop_streams.password_frequency(listing_stream(spark, f"{scratch}/landing/*"),
+                                              f"{scratch}/out", f"{scratch}/ckpt")
+    got = {r.password: (r.occurrences, r.devices) for r in resumed.collect()}
+    occ, devs = Counter(), defaultdict(set)
+    for r in validate_files(rf).where("is_valid").collect():
+        for p in r.passwords:
+            if p not in (None, ""):
+                occ[p] += 1
+                devs[p].add(r.id)
+    assert got == {p: (n, len(devs[p])) for p, n in occ.items()}
+
+
+def test_ingest_stream_restart_processes_each_file_once(spark, scratch):
+    base = data_dir("sf0.01")
+    rf, parts = _slices(spark)
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/slice={i:03d}")
+    store = Store(spark, f"{scratch}/store", base_dir=base)
+    drop_streams.ingest_stream(listing_stream(spark, f"{scratch}/landing/*"), store, f"{scratch}/ckpt")
+    for i, part in enumerate(parts[2:], start=2):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/slice={i:03d}")
+    resumed = Store(spark, f"{scratch}/store", base_dir=base)
+    got = sorted(r.id for r in drop_streams.ingest_stream(
+        listing_stream(spark, f"{scratch}/landing/*"), resumed, f"{scratch}/ckpt").collect())
+
+    once = Store(spark, f"{scratch}/once", base_dir=base)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/landing_once/slice={i:03d}")
+    want = sorted(r.id for r in drop_streams.ingest_stream(
+        listing_stream(spark, f"{scratch}/landing_once/*"), once, f"{scratch}/ckpt_once").collect())
+    assert got == want and len(got) == len(set(got))
+    ledger = resumed.increments("processed_files").select("filename").collect()
+    assert len(ledger) == len({r.filename for r in ledger})
+    counts = {r.table_name: r.row_count for r in resumed.row_counts().collect()}
+    assert counts == {r.table_name: r.row_count for r in once.row_counts().collect()}
