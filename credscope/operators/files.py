@@ -90,6 +90,16 @@ def validate_files(files: DataFrame, dedupe: bool = True, keep: tuple[str, ...]
                          "id", *SCALAR_FIELDS, *CHILD_KINDS, "error_msg", *keep)
 
 
+def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, rejected): validated files that load, and those quarantined with their reason.
+
+    A rejected file adds no data rows anywhere; only its ledger row records it.
+    """
+    good = validated.where(F.col("is_valid"))
+    rejected = validated.where(~F.col("is_valid")).select("filename", "file_no", "error_msg")
+    return good, rejected
+
+
 def late_files(record_files: DataFrame, bucket_bits: int = 16) -> DataFrame:
     """(filename, file_no, next_file, hours_late): files landing over a day after the next number.
 

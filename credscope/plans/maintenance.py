@@ -47,6 +47,21 @@ def _count_as(df: DataFrame, **labels) -> DataFrame:
         *[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
 
 
+def init_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create each of the seven base tables that does not exist yet, empty; returns the names created.
+
+    Existing tables are left untouched.
+    """
+    from credscope.schemas import table_schema
+    created = []
+    for name in BASE_TABLES:
+        path = table_path(root, name)
+        if not _path_exists(spark, path):
+            spark.createDataFrame([], table_schema(name)).write.mode("errorifexists").parquet(path)
+            created.append(name)
+    return created
+
+
 def table_health(spark: SparkSession, root: str, names=BASE_TABLES) -> DataFrame:
     """(table_name, present, row_count) for each expected table of a store folder."""
     parts = []
