@@ -64,13 +64,15 @@ def weak_device_ids(passwords: DataFrame, weak: DataFrame) -> DataFrame:
 
 
 def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: DataFrame | None = None,
-                 kinds: tuple[str, ...] = CHILD_KINDS) -> DataFrame:
+                 kinds: tuple[str, ...] = CHILD_KINDS, counts: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per record: raw scalars, five child counts and, with ``weak``, the weak flag.
 
     ``records`` may be a filtered subset of ``tables.records`` (a cohort); the
     counts still cover all child rows of the kept devices.  ``kinds`` limits
     the counts to some child tables, so a report that needs only the weak flag
-    or the password count never scans the other tables.
+    or the password count never scans the other tables.  ``counts`` may give,
+    per kind, an already computed (record_id, <kind>_count) table (such as a
+    stored ``agg_*`` table), used instead of scanning that child table.
     """
     records = tables.records if records is None else records
     count_columns = tuple(COUNT_COLUMN[k] for k in kinds)
@@ -84,16 +86,21 @@ def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: Dat
     )]
     null_str, null_date = F.lit(None).cast("string"), F.lit(None).cast("date")
 
-    def child_part(df: DataFrame, hot: str | None) -> DataFrame:
+    def child_part(df: DataFrame, hot: str | None, amount=None) -> DataFrame:
+        amount = F.lit(1) if amount is None else amount
         return df.select(
             "record_id", zero.alias("is_record"),
             null_str.alias("country"), null_date.alias("timestamp"), null_str.alias("device_ip_addr"),
-            *[(F.lit(1) if c == hot else zero).alias(c) for c in count_columns],
+            *[(amount if c == hot else zero).alias(c) for c in count_columns],
             (F.lit(1) if hot is None else zero).alias("is_weak"),
         )
 
     for kind in kinds:
-        parts.append(child_part(tables.child(kind), COUNT_COLUMN[kind]))
+        col = COUNT_COLUMN[kind]
+        if counts is not None and kind in counts:
+            parts.append(child_part(counts[kind], col, F.col(col)))
+        else:
+            parts.append(child_part(tables.child(kind), col))
     if weak is not None:
         parts.append(child_part(weak_device_ids(tables.passwords, weak), None))
     union = functools.reduce(DataFrame.union, parts)

@@ -125,19 +125,47 @@ def purge_records(tables: dict[str, DataFrame], before, out_dir: str) -> DataFra
     return _union_all(parts)
 
 
-def derived_tables(tables: BaseTables, threshold: int = facts.DEFAULT_WEAK_THRESHOLD) -> dict[str, DataFrame]:
-    """The ten derived tables as DataFrames (record_aggregates carries the weak flag)."""
+def derived_tables(tables: BaseTables, threshold: int = facts.DEFAULT_WEAK_THRESHOLD,
+                   counts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The ten derived tables as DataFrames (record_aggregates carries the weak flag).
+
+    With ``counts`` (the stored per-kind count tables), record_aggregates is
+    built from them instead of from the child tables.
+    """
     out = {}
     for kind, (name, col) in _AGG_NAMES.items():
         out[name] = facts.child_counts(tables.child(kind), col)
     out["domain_names_clean"] = clean.domain_names_clean(tables.domain_names)
     out["email_addresses_clean"] = clean.email_addresses_clean(tables.email_addresses)
     out["passwords_clean"] = clean.passwords_clean(tables.passwords)
-    out["record_aggregates"] = facts.flag_weak_records(tables, threshold)
+    out["record_aggregates"] = facts.device_facts(
+        tables, weak=facts.weak_tokens(tables.passwords, threshold), counts=counts)
     out["weak_passwords"] = facts.weak_passwords(tables.passwords, threshold)
     return out
 
 
+def _write_derived(tables: BaseTables, location: str, threshold: int, mode: str) -> list[str]:
+    """Write the derived tables; the fact table is built from the stored count tables
+    (one row per device and kind, not every child row) as soon as those are written,
+    while the cleaned tables and weak tokens are written alongside."""
+    spark = tables.records.sparkSession
+    first = derived_tables(tables, threshold)
+    first.pop("record_aggregates")
+    agg_names = [name for name, _ in _AGG_NAMES.values()]
+
+    def write(name: str, df: DataFrame) -> None:
+        df.write.mode(mode).parquet(table_path(location, name))
+
+    def counts_then_facts() -> None:
+        run_all([lambda n=n: write(n, first[n]) for n in agg_names])
+        stored = {kind: spark.read.parquet(table_path(location, name)) for kind, (name, _) in _AGG_NAMES.items()}
+        write("record_aggregates", derived_tables(tables, threshold, counts=stored)["record_aggregates"])
+
+    others = [n for n in first if n not in agg_names]
+    run_all([counts_then_facts] + [lambda n=n: write(n, first[n]) for n in others], max_parallel=len(others) + 1)
+    return list(first) + ["record_aggregates"]
+
+
 def views(tables: BaseTables) -> dict[str, DataFrame]:
     """The seven frequency views over the current base tables."""
     return {
@@ -155,11 +183,9 @@ def build_derived_tables(tables: BaseTables, out_dir: str,
                          threshold: int = facts.DEFAULT_WEAK_THRESHOLD) -> DataFrame:
     """Write the ten derived tables under ``out_dir``; (table_name, row_count) read back."""
     spark = tables.records.sparkSession
-    derived = derived_tables(tables, threshold)
-    run_all([lambda d=df, p=table_path(out_dir, name): d.write.mode("errorifexists").parquet(p)
-             for name, df in derived.items()])
+    names = _write_derived(tables, out_dir, threshold, "errorifexists")
     return _union_all([_count_as(spark.read.parquet(table_path(out_dir, name)), table_name=name)
-                       for name in derived])
+                       for name in DERIVED_TABLES if name in names])
 
 
 def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
@@ -172,12 +198,9 @@ def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
     Returns (object_name, kind, row_count).
     """
     spark = tables.records.sparkSession
-    derived = derived_tables(tables, threshold)
-    mode = "overwrite" if refresh else "ignore"
-    run_all([lambda d=df, p=table_path(location, name): d.write.mode(mode).parquet(p)
-             for name, df in derived.items()])
+    _write_derived(tables, location, threshold, "overwrite" if refresh else "ignore")
     parts = []
-    for name in derived:
+    for name in DERIVED_TABLES:
         saved = spark.read.parquet(table_path(location, name))
         saved.createOrReplaceTempView(name)
         parts.append(_count_as(saved, object_name=name, kind="table"))
