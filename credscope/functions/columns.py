@@ -57,6 +57,11 @@ def host(url) -> Column:
     return F.lower(F.substring_index(stripped, "/", 1))
 
 
+def url_scheme(url) -> Column:
+    """Lower-cased scheme of a URL (``https``, ``http``, ``android``, ...), or '' when none is written."""
+    return F.lower(F.regexp_extract(_col(url), r"\A([A-Za-z][A-Za-z0-9+.-]*)://", 1))
+
+
 def base_domain(h) -> Column:
     """Base domain by prefix strip and last two labels; no public suffixes.
 

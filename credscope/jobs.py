@@ -107,6 +107,10 @@ def vw_domain_base_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.domain_base_usage(read_table(spark, data_dir, "domain_names"))
 
 
+def service_scheme_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequency.service_scheme_exposure(read_table(spark, data_dir, "services"))
+
+
 def username_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.username_frequency(read_table(spark, data_dir, "usernames"))
 

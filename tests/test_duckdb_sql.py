@@ -31,6 +31,7 @@ CASES = [
     (jobs.vw_service_host_usage, frequency.SERVICE_HOST_USAGE_SQL),
     (jobs.vw_service_domain_usage, frequency.SERVICE_DOMAIN_USAGE_SQL),
     (jobs.vw_domain_base_usage, frequency.DOMAIN_BASE_USAGE_SQL),
+    (jobs.service_scheme_exposure, frequency.SERVICE_SCHEME_EXPOSURE_SQL),
     (jobs.username_frequency, frequency.USERNAME_FREQUENCY_SQL),
     (jobs.email_frequency, frequency.EMAIL_FREQUENCY_SQL),
     (jobs.email_provider_frequency, frequency.EMAIL_PROVIDER_FREQUENCY_SQL),
