@@ -133,9 +133,9 @@ def _ingest_batch(store: Store, batch: int, run_id: str, record_files: DataFrame
     outputs.append(("processed_files", ledger_outcomes(validated, now)))
     if stop_after_tables is not None:
         for name, df in outputs[:stop_after_tables]:
-            store.write_increment(batch, name, df)
+            store.write_increment(batch, name, df, run_id)
         raise IngestStopped(f"stopped after writing {stop_after_tables} tables of batch {batch}")
-    run_all([lambda n=name, d=df: store.write_increment(batch, n, d) for name, df in outputs])
-    inserted, errors = run_all([lambda: store.increments("records", [batch]).count(),
+    run_all([lambda n=name, d=df: store.write_increment(batch, n, d, run_id) for name, df in outputs])
+    inserted, errors = run_all([lambda: store.attempt_rows("records", batch, run_id).count(),
                                 lambda: validated.where(~F.col("is_valid")).count()])
     store.commit(batch, run_id, files_seen, inserted, errors)

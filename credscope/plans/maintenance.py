@@ -144,26 +144,30 @@ def derived_tables(tables: BaseTables, threshold: int = facts.DEFAULT_WEAK_THRES
     return out
 
 
-def _write_derived(tables: BaseTables, location: str, threshold: int, mode: str) -> list[str]:
-    """Write the derived tables; the fact table is built from the stored count tables
-    (one row per device and kind, not every child row) as soon as those are written,
-    while the cleaned tables and weak tokens are written alongside."""
+def _write_derived(tables: BaseTables, path_of, threshold: int, skip=frozenset()) -> list[str]:
+    """Write the derived tables to ``path_of(name)``, except those in ``skip``.
+
+    The fact table is built from the stored count tables (one row per device
+    and kind, not every child row) as soon as those are written, while the
+    cleaned tables and weak tokens are written alongside.
+    """
     spark = tables.records.sparkSession
     first = derived_tables(tables, threshold)
     first.pop("record_aggregates")
     agg_names = [name for name, _ in _AGG_NAMES.values()]
 
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode(mode).parquet(table_path(location, name))
+        if name not in skip:
+            df.write.mode("errorifexists").parquet(path_of(name))
 
     def counts_then_facts() -> None:
         run_all([lambda n=n: write(n, first[n]) for n in agg_names])
-        stored = {kind: spark.read.parquet(table_path(location, name)) for kind, (name, _) in _AGG_NAMES.items()}
+        stored = {kind: spark.read.parquet(path_of(name)) for kind, (name, _) in _AGG_NAMES.items()}
         write("record_aggregates", derived_tables(tables, threshold, counts=stored)["record_aggregates"])
 
     others = [n for n in first if n not in agg_names]
     run_all([counts_then_facts] + [lambda n=n: write(n, first[n]) for n in others], max_parallel=len(others) + 1)
-    return list(first) + ["record_aggregates"]
+    return [n for n in DERIVED_TABLES if n not in skip]
 
 
 def views(tables: BaseTables) -> dict[str, DataFrame]:
@@ -183,25 +187,43 @@ def build_derived_tables(tables: BaseTables, out_dir: str,
                          threshold: int = facts.DEFAULT_WEAK_THRESHOLD) -> DataFrame:
     """Write the ten derived tables under ``out_dir``; (table_name, row_count) read back."""
     spark = tables.records.sparkSession
-    names = _write_derived(tables, out_dir, threshold, "errorifexists")
+    _write_derived(tables, lambda name: table_path(out_dir, name), threshold)
     return _union_all([_count_as(spark.read.parquet(table_path(out_dir, name)), table_name=name)
-                       for name in DERIVED_TABLES if name in names])
+                       for name in DERIVED_TABLES])
+
+
+def _versions(spark: SparkSession, location: str, name: str) -> list[int]:
+    from credscope.plans.store import _list_names
+    folder = f"{location.rstrip('/')}/{name}"
+    return sorted(int(v.split("=", 1)[1]) for v in _list_names(spark, folder)
+                  if v.startswith("version=") and _path_exists(spark, f"{folder}/{v}/_SUCCESS"))
+
+
+def published_path(spark: SparkSession, location: str, name: str) -> str | None:
+    """Folder of the latest complete version of a published table, if any."""
+    versions = _versions(spark, location, name)
+    return f"{location.rstrip('/')}/{name}/version={versions[-1]}" if versions else None
 
 
 def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
                    threshold: int = facts.DEFAULT_WEAK_THRESHOLD) -> DataFrame:
     """Save the derived tables under ``location`` and register them and the seven views.
 
-    An existing saved table is kept unless ``refresh``; then it is replaced
-    by a fresh computation (it is computed from the base tables, never from
-    itself).  Views are temporary views over the current base tables.
-    Returns (object_name, kind, row_count).
+    Each saved table is a series of complete versions,
+    ``<location>/<name>/version=<n>``; BI tools read the latest one
+    (``published_path``).  An existing table is kept as it is unless
+    ``refresh``; then a fresh computation is written as a new version (older
+    versions are left in place, nothing is deleted).  Views are temporary
+    views over the current base tables.  Returns (object_name, kind, row_count).
     """
     spark = tables.records.sparkSession
-    _write_derived(tables, location, threshold, "overwrite" if refresh else "ignore")
+    latest = {name: _versions(spark, location, name) for name in DERIVED_TABLES}
+    target = {name: (v[-1] + 1 if (v and refresh) else (v[-1] if v else 0)) for name, v in latest.items()}
+    keep = frozenset(name for name, v in latest.items() if v and not refresh)
+    _write_derived(tables, lambda name: f"{location.rstrip('/')}/{name}/version={target[name]}", threshold, skip=keep)
     parts = []
     for name in DERIVED_TABLES:
-        saved = spark.read.parquet(table_path(location, name))
+        saved = spark.read.parquet(published_path(spark, location, name))
         saved.createOrReplaceTempView(name)
         parts.append(_count_as(saved, object_name=name, kind="table"))
     for name, df in views(tables).items():

@@ -5,14 +5,17 @@ its commit marker is written, after all its data and ledger rows:
 
 * ``base_dir`` (optional, never modified) holds a snapshot of the tables as
   ``<table>.parquet``;
-* ``work_dir/<table>/batch=<n>/`` holds the rows batch ``n`` added, with
-  provenance columns (source ``filename`` and list ``position``);
-* ``work_dir/_commits/batch=<n>/`` is batch ``n``'s one-row commit marker.
+* ``work_dir/<table>/batch=<n>/attempt=<a>/`` holds the rows attempt ``a``
+  of batch ``n`` added, with provenance columns (source ``filename`` and
+  list ``position``);
+* ``work_dir/_commits/batch=<n>/`` is batch ``n``'s one-row commit marker,
+  naming the attempt that counts.
 
-Readers union the snapshot with the committed batches, read by explicit
+Readers union the snapshot with the committed attempts, read by explicit
 paths, so a batch that was stopped half-way is never listed.  A retry writes
-a new batch number; nothing already written is overwritten or deleted.  The
-ledger's current row for a file is its latest outcome.
+a new attempt (or a new batch number); nothing already written is
+overwritten or deleted.  The ledger's current row for a file is its latest
+outcome.
 """
 
 from __future__ import annotations
@@ -70,7 +73,7 @@ class Store:
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.base_dir = base_dir
-        self._committed: list[int] | None = None
+        self._committed: dict[int, str] | None = None
 
     # Reading
 
@@ -86,9 +89,12 @@ class Store:
         The store assumes a single writer: this object's own commits refresh
         the list; another writer's commits are seen after ``refresh()``.
         """
+        return sorted(self._attempts())
+
+    def _attempts(self) -> dict[int, str]:
         if self._committed is None:
-            self._committed = sorted(r["batch"] for r in self.commits().select("batch").collect())
-        return list(self._committed)
+            self._committed = {r["batch"]: r["run_id"] for r in self.commits().select("batch", "run_id").collect()}
+        return self._committed
 
     def refresh(self) -> None:
         self._committed = None
@@ -112,12 +118,20 @@ class Store:
 
     def increments(self, name: str, batches: list[int] | None = None) -> DataFrame | None:
         """Rows added by committed batches, with provenance and ``batch`` columns."""
-        batches = self.committed_batches() if batches is None else batches
-        paths = [f"{self.work_dir}/{name}/batch={b}" for b in batches
-                 if _path_exists(self.spark, f"{self.work_dir}/{name}/batch={b}")]
+        attempts = self._attempts()
+        batches = sorted(attempts) if batches is None else [b for b in batches if b in attempts]
+        paths = [self._increment_path(name, b, attempts[b]) for b in batches]
+        paths = [p for p in paths if _path_exists(self.spark, p)]
         if not paths:
             return None
-        return self.spark.read.option("basePath", f"{self.work_dir}/{name}").parquet(*paths)
+        return self.spark.read.option("basePath", f"{self.work_dir}/{name}").parquet(*paths).drop("attempt")
+
+    def attempt_rows(self, name: str, batch: int, attempt: str) -> DataFrame:
+        """Rows one attempt wrote, committed or not (for the attempt's own bookkeeping)."""
+        return self.spark.read.parquet(self._increment_path(name, batch, attempt))
+
+    def _increment_path(self, name: str, batch: int, attempt: str) -> str:
+        return f"{self.work_dir}/{name}/batch={batch}/attempt={attempt}"
 
     def table(self, name: str) -> DataFrame:
         """The current content of one base table."""
@@ -149,16 +163,16 @@ class Store:
 
     # Writing
 
-    def write_increment(self, batch: int, name: str, df: DataFrame, replace: bool = False) -> None:
-        """Write one table's rows of a batch.  ``replace`` is for a replayed
-        stream epoch, whose batch was never committed and is rewritten whole."""
-        df.write.mode("overwrite" if replace else "errorifexists").parquet(f"{self.work_dir}/{name}/batch={batch}")
+    def write_increment(self, batch: int, name: str, df: DataFrame, attempt: str) -> None:
+        """Write one table's rows of one attempt at a batch; visible once that attempt commits."""
+        df.write.mode("errorifexists").parquet(self._increment_path(name, batch, attempt))
 
     def is_committed(self, batch: int) -> bool:
         return _path_exists(self.spark, f"{self.work_dir}/{COMMITS}/batch={batch}")
 
     def commit(self, batch: int, run_id: str, files_seen: int, records_inserted: int,
                files_with_errors: int) -> None:
+        """Make attempt ``run_id`` of ``batch`` visible, with its run figures."""
         row = [(batch, run_id, files_seen, records_inserted, files_with_errors,
                 dt.datetime.now(dt.timezone.utc))]
         marker = self.spark.createDataFrame(row, COMMIT_SCHEMA).drop("batch").coalesce(1)

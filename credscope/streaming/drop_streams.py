@@ -9,6 +9,8 @@ ingest stream, by the store's ledger.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,14 +156,16 @@ def ingest_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame
     No start number and no stop at a gap: every numbered file not yet in the
     ledger is processed once.  Micro-batch ``n`` is the store's batch ``n``;
     a replayed batch rewrites its uncommitted rows, and a batch already
-    committed is skipped.  Among new files sharing an id the earliest landing
-    wins, then the lower file number.
+    committed is skipped.  A replayed micro-batch writes a new attempt; only
+    the committed attempt is read.  Among new files sharing an id the earliest
+    landing wins, then the lower file number.
     """
     spark = stream.sparkSession
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         if store.is_committed(epoch):
             return
+        attempt = uuid.uuid4().hex
         files = batch.where(file_number().isNotNull()).dropDuplicates(["filename"])
         files = files.join(store.table("processed_files").select("filename"), "filename", "left_anti")
         validated = validate_files(files, dedupe=False, keep=("modified_at",)).checkpoint(eager=True)
@@ -171,13 +175,13 @@ def ingest_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame
             F.min_by(F.struct(*fields, "filename"), F.struct("modified_at", "file_no")).alias("w"))
         fresh = winner.join(store.table("records").select("id"), "id", "left_anti").select(
             "id", *[F.col(f"w.{f}").alias(f) for f in fields], F.col("w.filename"))
-        store.write_increment(epoch, "records", fresh, replace=True)
+        store.write_increment(epoch, "records", fresh, attempt)
         for kind in CHILD_KINDS:
-            store.write_increment(epoch, kind, child_rows(valid, kind, store.table(kind)), replace=True)
-        store.write_increment(epoch, "processed_files", ledger_outcomes(validated), replace=True)
-        inserted = store.increments("records", [epoch]).count()
+            store.write_increment(epoch, kind, child_rows(valid, kind, store.table(kind)), attempt)
+        store.write_increment(epoch, "processed_files", ledger_outcomes(validated), attempt)
+        inserted = fresh.count()
         errors = validated.where(~F.col("is_valid")).count()
-        store.commit(epoch, "stream", validated.count(), inserted, errors)
+        store.commit(epoch, attempt, validated.count(), inserted, errors)
 
     run_available_now(stream.writeStream.foreachBatch(per_batch), checkpoint)
     batches = [b for b in store.committed_batches()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from credscope.plans.store import _list_names, _path_exists
 
 
 class EpochSink:
-    """Outputs of micro-batch ``n`` live under ``<root>/<name>/epoch=<n>``.
+    """Outputs of micro-batch ``n`` live under ``<root>/<name>/epoch=<n>/attempt=<a>``.
 
-    A replayed epoch overwrites its own folders, so each epoch's rows are
-    present exactly once however often it ran.
+    A replayed epoch writes a new attempt beside any earlier, possibly
+    half-written one; readers take one completed attempt per epoch (a replay
+    reads the same input files, so completed attempts are equal), so each
+    epoch's rows count exactly once however often it ran.  Nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -20,7 +24,7 @@ class EpochSink:
         self.root = root.rstrip("/")
 
     def write(self, epoch: int, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
     def epochs(self, name: str) -> list[int]:
         return sorted(int(e.split("=", 1)[1]) for e in _list_names(self.spark, f"{self.root}/{name}")
@@ -29,11 +33,16 @@ class EpochSink:
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
         """All epochs of one output (or those before ``before``), with an ``epoch`` column."""
         eps = [e for e in self.epochs(name) if before is None or e < before]
-        paths = [f"{self.root}/{name}/epoch={e}" for e in eps
-                 if _path_exists(self.spark, f"{self.root}/{name}/epoch={e}/_SUCCESS")]
+        paths = []
+        for e in eps:
+            folder = f"{self.root}/{name}/epoch={e}"
+            done = sorted(a for a in _list_names(self.spark, folder)
+                          if a.startswith("attempt=") and _path_exists(self.spark, f"{folder}/{a}/_SUCCESS"))
+            if done:
+                paths.append(f"{folder}/{done[-1]}")
         if not paths:
             return None
-        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("attempt")
 
     def latest_per_key(self, name: str, keys: list[str]) -> DataFrame | None:
         """For update-mode outputs: each key's row from its latest epoch."""
