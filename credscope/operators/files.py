@@ -59,13 +59,17 @@ def pending_files(record_files: DataFrame, ledger: DataFrame, start: int = DEFAU
 def distinct_listing(rows: DataFrame) -> DataFrame:
     """Rows of a listing with each file name once; copies of a name are identical rows.
 
-    Only names are shuffled to find the repeated ones.  Rows of unrepeated
-    names pass through without moving; rows of repeated names are found by a
-    join with the repeated-name set (broadcast by adaptive execution when it
-    is small, a shuffled join otherwise) and deduplicated by a hash distinct.
+    Only names are read to find the repeated ones, and this check runs first:
+    when no name repeats (a real folder never lists a path twice) the rows
+    are returned as they are and file contents are scanned once.  Otherwise
+    rows of unrepeated names pass through without moving, and rows of
+    repeated names are found by a join with the repeated-name set (broadcast
+    by adaptive execution when small) and deduplicated by a hash distinct.
     """
-    repeated = (rows.groupBy("filename").agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (rows.select("filename").groupBy("filename").agg(F.count(F.lit(1)).alias("_copies"))
                 .where(F.col("_copies") > F.lit(1)).select("filename", F.lit(True).alias("_repeated")))
+    if repeated.limit(1).count() == 0:
+        return rows
     flagged = rows.join(repeated, "filename", "left")
     once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
     deduped = flagged.where(F.col("_repeated")).drop("_repeated").distinct()
