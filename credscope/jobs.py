@@ -10,10 +10,17 @@ write take a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from credscope.operators import clean, facts, frequency, reports
+from pyspark.sql import functions as F
+
+from credscope.operators import clean, facts, files, frequency, graph, profiles, reports, sketches
+from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing
+from credscope.plans import ingest, maintenance
+from credscope.plans.store import Store
+from credscope.schemas import BASE_TABLES, CHILD_KINDS, CHILD_VALUE_COLUMN, PROCESSED_FILES
+from credscope.session import checkpoint_root, fresh_work_dir
 from credscope.sources.tables import (
-    load_base_tables, load_country_codes, load_ecosystem_domains, read_table,
+    load_base_tables, load_country_codes, load_ecosystem_domains, load_ledger, load_record_files, read_table,
+    table_path,
 )
 
 
@@ -227,42 +234,35 @@ def country_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Drop folder and files
 
 def _drop(spark: SparkSession, data_dir: str):
-    from credscope.sources.tables import load_ledger, load_record_files
     return load_record_files(spark, data_dir), load_ledger(spark, data_dir)
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import files
     record_files, ledger = _drop(spark, data_dir)
     return files.pending_files(record_files, ledger)
 
 
 def validate_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import files
     record_files, _ = _drop(spark, data_dir)
     return files.validate_files(record_files)
 
 
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import files
     record_files, _ = _drop(spark, data_dir)
     return files.late_files(record_files)
 
 
 def file_arrival_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import files
     record_files, _ = _drop(spark, data_dir)
     return files.file_arrival_daily(record_files)
 
 
 def failed_files_in_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import files
     record_files, ledger = _drop(spark, data_dir)
     return files.failed_files_in_drop(record_files, ledger)
 
 
 def duplicate_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import files
     record_files, _ = _drop(spark, data_dir)
     return files.duplicate_device_ids(record_files, read_table(spark, data_dir, "records"))
 
@@ -271,16 +271,12 @@ def duplicate_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # and returns what it reads back.
 
 def _fresh_store(spark: SparkSession, data_dir: str, label: str):
-    from credscope.plans.store import Store
-    from credscope.session import fresh_work_dir
     return Store(spark, fresh_work_dir(spark, label), base_dir=data_dir)
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, label: str):
-    from credscope.plans.ingest import ingest_drop
-    from credscope.sources.tables import load_record_files
     store = _fresh_store(spark, data_dir, label)
-    summary = ingest_drop(store, load_record_files(spark, data_dir))
+    summary = ingest.ingest_drop(store, load_record_files(spark, data_dir))
     return store, summary
 
 
@@ -292,15 +288,12 @@ def ingest_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records rows an ingest run appended, with their source file."""
-    from credscope.plans.ingest import RECORD_FIELDS
     store, _ = _run_ingest(spark, data_dir, "insert-new-records")
-    return store.increments("records").select("id", *RECORD_FIELDS, "filename")
+    return store.increments("records").select("id", *ingest.RECORD_FIELDS, "filename")
 
 
 def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child rows an ingest run appended: (child_table, filename, position, id, record_id, value)."""
-    from pyspark.sql import functions as F
-    from credscope.schemas import CHILD_KINDS, CHILD_VALUE_COLUMN
     store, _ = _run_ingest(spark, data_dir, "explode-children")
     parts = []
     for kind in CHILD_KINDS:
@@ -316,14 +309,12 @@ def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file ledger after an ingest run: earlier rows, with this run's outcomes replacing theirs."""
-    from credscope.plans.ingest import upsert_ledger as upsert
-    from credscope.schemas import PROCESSED_FILES
     store, _ = _run_ingest(spark, data_dir, "upsert-ledger")
     outcomes = store.increments("processed_files")
     ledger = read_table(spark, data_dir, "processed_files")
     if outcomes is None:
         return ledger
-    return upsert(ledger, outcomes.select(*PROCESSED_FILES.fieldNames()))
+    return ingest.upsert_ledger(ledger, outcomes.select(*PROCESSED_FILES.fieldNames()))
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,29 +323,23 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run commits one batch and is stopped after writing two tables
     of the next one (no ledger rows, no commit); the second run completes.
     """
-    from pyspark.sql import functions as F
-    from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing
-    from credscope.plans.ingest import IngestStopped, ingest_drop
-    from credscope.sources.tables import load_record_files
     record_files = load_record_files(spark, data_dir)
     run_size = contiguous_run(numbered_listing(record_files), DEFAULT_START).count()
     per_batch = max(1, -(-run_size // 3))
     store = _fresh_store(spark, data_dir, "ingest-restart")
-    ingest_drop(store, record_files, max_files_per_batch=per_batch, max_batches=1)
+    ingest.ingest_drop(store, record_files, max_files_per_batch=per_batch, max_batches=1)
     try:
-        ingest_drop(store, record_files, max_files_per_batch=per_batch, stop_after_tables=2)
-    except IngestStopped:
+        ingest.ingest_drop(store, record_files, max_files_per_batch=per_batch, stop_after_tables=2)
+    except ingest.IngestStopped:
         pass
-    ingest_drop(store, record_files, max_files_per_batch=per_batch)
+    ingest.ingest_drop(store, record_files, max_files_per_batch=per_batch)
     return store.row_counts().select("table_name", F.col("row_count").cast("long"))
 
 
 def refresh_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop, rewrite record_aggregates and weak_passwords over the updated tables, read them back."""
-    from credscope.plans.maintenance import derived_tables
-    from credscope.sources.tables import table_path
     store, _ = _run_ingest(spark, data_dir, "refresh")
-    derived = derived_tables(store.base_tables())
+    derived = maintenance.derived_tables(store.base_tables())
     out = f"{store.work_dir}/derived"
     for name in ("weak_passwords", "record_aggregates"):
         derived[name].write.mode("errorifexists").parquet(table_path(out, name))
@@ -362,77 +347,57 @@ def refresh_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.plans.maintenance import table_health as health
-    return health(spark, data_dir)
+    return maintenance.table_health(spark, data_dir)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.plans.maintenance import check_constraints as audit
-    from credscope.schemas import BASE_TABLES
-    return audit({n: read_table(spark, data_dir, n) for n in BASE_TABLES})
+    return maintenance.check_constraints({n: read_table(spark, data_dir, n) for n in BASE_TABLES})
 
 
 def purge_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge records captured before 2019-01-01 into a fresh folder; per-table counts."""
-    from credscope.plans.maintenance import purge_records as purge
-    from credscope.schemas import BASE_TABLES
-    from credscope.session import fresh_work_dir
-    return purge({n: read_table(spark, data_dir, n) for n in BASE_TABLES}, "2019-01-01",
+    return maintenance.purge_records({n: read_table(spark, data_dir, n) for n in BASE_TABLES}, "2019-01-01",
                  fresh_work_dir(spark, "purge"))
 
 
 def build_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.plans.maintenance import build_derived_tables as build
-    from credscope.session import fresh_work_dir
-    return build(_tables(spark, data_dir), fresh_work_dir(spark, "derived"))
+    return maintenance.build_derived_tables(_tables(spark, data_dir), fresh_work_dir(spark, "derived"))
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.plans.maintenance import publish_tables as publish
-    from credscope.session import fresh_work_dir
-    return publish(_tables(spark, data_dir), fresh_work_dir(spark, "published"))
+    return maintenance.publish_tables(_tables(spark, data_dir), fresh_work_dir(spark, "published"))
 
 
 # Sketches, graph components and profiles
 
 def approx_distinct_devices_per_service_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import sketches
     return sketches.approx_distinct_devices_per_service_domain(read_table(spark, data_dir, "services"))
 
 
 def approx_distinct_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import sketches
     return sketches.approx_distinct_passwords(read_table(spark, data_dir, "passwords"))
 
 
 def approx_top_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import sketches
     return sketches.approx_top_passwords(read_table(spark, data_dir, "passwords"))
 
 
 def approx_password_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import sketches
     return sketches.approx_password_count_quantiles(_tables(spark, data_dir))
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import graph
-    from credscope.session import checkpoint_root
     checkpoint_root(spark)
     return graph.identity_components(read_table(spark, data_dir, "records"), read_table(spark, data_dir, "usernames"),
                                      read_table(spark, data_dir, "email_addresses"))
 
 
 def password_reuse_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import graph
-    from credscope.session import checkpoint_root
     checkpoint_root(spark)
     return graph.password_reuse_components(read_table(spark, data_dir, "records"),
                                            read_table(spark, data_dir, "passwords"))
 
 
 def device_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from credscope.operators import profiles
-    from credscope.session import checkpoint_root
     checkpoint_root(spark)
     return profiles.device_profile_clusters(_tables(spark, data_dir))
