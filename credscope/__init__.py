@@ -5,7 +5,7 @@ columnar tables, cleans and aggregates them, and reports which countries,
 services and vendor ecosystems are most exposed and how common shared
 (already hashed) password tokens are.  Every operator is a plain
 ``DataFrame -> DataFrame`` function built from Spark built-ins, so Catalyst
-plans, prunes and pushes down the whole pipeline.
+plans, prunes and pushes down each job as a whole.
 
 Layout:
 
