@@ -123,3 +123,11 @@ def test_ingest_summary(spark, folder):
     errors = sum(p is None for _, _, p in pending)
     got = jobs.ingest_record_files(spark, data_dir(folder)).first()
     assert (got.files_seen, got.records_inserted, got.files_with_errors) == (seen, len(new_ids), errors)
+
+
+@pytest.mark.parametrize("bits", [0, 2, 5])
+def test_late_files_across_buckets(spark, bits):
+    from credscope.operators.files import LATE_FILES_SQL, late_files
+    from tests.duckdb_compare import assert_same_rows
+    d = data_dir("sf0.01")
+    assert_same_rows(late_files(load_record_files(spark, d), bucket_bits=bits), LATE_FILES_SQL, d)
