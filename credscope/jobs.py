@@ -227,6 +227,11 @@ def weak_password_country_spread(spark: SparkSession, data_dir: str) -> DataFram
                                                 read_table(spark, data_dir, "records"))
 
 
+def weak_password_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weak_password_first_seen(read_table(spark, data_dir, "passwords"),
+                                            read_table(spark, data_dir, "records"))
+
+
 def country_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_value_audit(read_table(spark, data_dir, "records"), load_country_codes(spark, data_dir))
 

@@ -58,6 +58,7 @@ CASES = [
     (jobs.shared_ip_devices, reports.SHARED_IP_DEVICES_SQL),
     (jobs.ip_block_exposure, reports.IP_BLOCK_EXPOSURE_SQL),
     (jobs.weak_password_country_spread, reports.WEAK_PASSWORD_COUNTRY_SPREAD_SQL),
+    (jobs.weak_password_first_seen, reports.WEAK_PASSWORD_FIRST_SEEN_SQL),
     (jobs.country_value_audit, reports.COUNTRY_VALUE_AUDIT_SQL),
 ]
 

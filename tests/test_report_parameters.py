@@ -103,3 +103,21 @@ def test_top_k_limits_with_small_k(spark):
     assert got == sql_rows and len(got) == 1
     names = reports.top_countries(tables.records, load_country_codes(spark, d), k=3).collect()
     assert len(names) == 3 and names[0].record_count >= names[1].record_count >= names[2].record_count
+
+
+def test_weak_password_first_seen_with_lower_threshold(spark):
+    from collections import Counter
+    d = data_dir("sf0.01")
+    tables = load_base_tables(spark, d)
+    pw = [(r.record_id, r.password) for r in tables.passwords.collect()]
+    recs = {r.id: (r.timestamp, r.country) for r in tables.records.collect()}
+    counts = Counter(p for _, p in pw if p not in (None, ""))
+    want = {}
+    for tok, n in counts.items():
+        if n > 100:
+            dated = sorted((recs[i][0], i) for i, p in pw if p == tok and i in recs and recs[i][0] is not None)
+            first = dated[0] if dated else (None, None)
+            want[tok] = (n, first[0], first[1], recs[first[1]][1] if first[1] is not None else None)
+    got = {r.password: (r.occurrences, r.first_seen, r.first_record_id, r.first_country)
+           for r in reports.weak_password_first_seen(tables.passwords, tables.records, threshold=100).collect()}
+    assert len(want) > 1 and got == want
