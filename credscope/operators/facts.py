@@ -1,14 +1,14 @@
 """Per-device facts: child-row counts, frequent (weak) tokens and the weak flag.
 
-``device_facts`` builds the fact table in one shuffle: the record rows, the
-five child tables (only ``record_id``) and the device ids holding a weak
-token are unioned and grouped once by ``record_id``.  Each child table is
-pre-aggregated map-side before the exchange, so a device with a huge number
-of child rows costs one row per map task, and no five-way join fan-out or
-sort-merge join is needed.  Child rows whose ``record_id`` has no record are
-dropped by requiring a record row in the group (a NULL ``record_id`` forms
-its own group, which has no record row).  The parts are built with the same
-column order and combined with a positional ``union``.
+``device_facts`` unions the five child tables (only ``record_id`` and
+numeric markers) and the device ids holding a weak token, and groups them
+once by ``record_id``.  The aggregate is all-numeric, so Spark uses a hash
+aggregate with map-side combining: a device with a huge number of child rows
+costs one row per map task before the exchange, and no five-way join fan-out
+is needed.  Records are then left-joined to the per-device counts; that side
+is already partitioned by ``record_id``, so only the records are shuffled.
+Child rows whose ``record_id`` is NULL or has no record find no record and
+are not counted.
 """
 
 from __future__ import annotations
@@ -76,45 +76,38 @@ def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: Dat
     """
     records = tables.records if records is None else records
     count_columns = tuple(COUNT_COLUMN[k] for k in kinds)
-    zero = F.lit(0)
-    parts = [records.select(
-        F.col("id").alias("record_id"),
-        F.lit(1).alias("is_record"),
-        "country", "timestamp", "device_ip_addr",
-        *[zero.alias(c) for c in count_columns],
-        zero.alias("is_weak"),
-    )]
-    null_str, null_date = F.lit(None).cast("string"), F.lit(None).cast("date")
-
-    def child_part(df: DataFrame, hot: str | None, amount=None) -> DataFrame:
-        amount = F.lit(1) if amount is None else amount
+    zero = F.lit(0).cast("long")
+
+    def part(df: DataFrame, hot: str | None, amount=None) -> DataFrame:
+        amount = F.lit(1).cast("long") if amount is None else F.col(amount).cast("long")
         return df.select(
-            "record_id", zero.alias("is_record"),
-            null_str.alias("country"), null_date.alias("timestamp"), null_str.alias("device_ip_addr"),
+            "record_id",
             *[(amount if c == hot else zero).alias(c) for c in count_columns],
-            (F.lit(1) if hot is None else zero).alias("is_weak"),
-        )
+            (F.lit(1) if hot is None else F.lit(0)).alias("is_weak"))
 
+    parts = []
     for kind in kinds:
         col = COUNT_COLUMN[kind]
         if counts is not None and kind in counts:
-            parts.append(child_part(counts[kind], col, F.col(col)))
+            parts.append(part(counts[kind], col, col))
         else:
-            parts.append(child_part(tables.child(kind), col))
-    if weak is not None:
-        parts.append(child_part(weak_device_ids(tables.passwords, weak), None))
-    union = functools.reduce(DataFrame.union, parts)
-    aggs = [F.max("is_record").alias("is_record"),
-            F.max("country").alias("country"),
-            F.max("timestamp").alias("timestamp"),
-            F.max("device_ip_addr").alias("device_ip_addr")]
-    aggs += [F.sum(c).cast("long").alias(c) for c in count_columns]
+            parts.append(part(tables.child(kind), col))
     if weak is not None:
-        aggs.append((F.max("is_weak") == F.lit(1)).alias("has_weak_password"))
-    facts = union.groupBy("record_id").agg(*aggs).where(F.col("is_record") == F.lit(1)).drop("is_record")
+        parts.append(part(weak_device_ids(tables.passwords, weak), None))
+
     cols = ["record_id", "country", "timestamp", "device_ip_addr", *count_columns]
     cols += ["has_weak_password"] if weak is not None else []
-    return facts.select(*cols)
+    base = records.select(F.col("id").alias("record_id"), "country", "timestamp", "device_ip_addr")
+    if not parts:
+        return base.select(*cols)
+    per_device = functools.reduce(DataFrame.union, parts).groupBy("record_id").agg(
+        *[F.sum(c).alias(c) for c in count_columns], F.max("is_weak").alias("is_weak"))
+    joined = base.join(per_device, "record_id", "left")
+    out = [F.col(c) for c in ("record_id", "country", "timestamp", "device_ip_addr")]
+    out += [F.coalesce(F.col(c), zero).alias(c) for c in count_columns]
+    if weak is not None:
+        out.append(F.coalesce(F.col("is_weak") == F.lit(1), F.lit(False)).alias("has_weak_password"))
+    return joined.select(*out)
 
 
 def record_aggregates(tables: BaseTables) -> DataFrame:
