@@ -18,10 +18,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 """Settings the jobs are tuned for: adaptive execution (runtime broadcast of
-small join sides, partition coalescing, skew-join splitting) and UTC time."""
+small join sides, partition coalescing, skew-join splitting), UTC time, and
+a RocksDB state store so streaming state (file-name deduplication, running
+token counts) lives on disk rather than in executor memory."""
 
 
 def build_session(master: str = "local[*]", app_name: str = "credscope",
