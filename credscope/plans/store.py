@@ -21,6 +21,7 @@ outcome.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -134,25 +135,30 @@ class Store:
         return f"{self.work_dir}/{name}/batch={batch}/attempt={attempt}"
 
     def table(self, name: str) -> DataFrame:
-        """The current content of one base table."""
+        """The current content of one base table.
+
+        For the ledger, a file's current row is its latest outcome: the
+        latest row per name among the batches, plus the snapshot's rows of
+        names no batch processed (an anti join on names, so the large
+        snapshot is filtered, not sorted).
+        """
         schema = table_schema(name)
         cols = [f.name for f in schema.fields]
-        parts = []
         base = self._base(name)
-        if base is not None:
-            parts.append(base.select(*cols).withColumn("_version", F.lit(-1).cast("long")))
+        base = None if base is None else base.select(*cols)
         inc = self.increments(name)
-        if inc is not None:
-            parts.append(inc.select(*cols, F.col("batch").cast("long").alias("_version")))
+        if inc is not None and name == "processed_files":
+            latest = Window.partitionBy("filename").orderBy(F.col("batch").desc())
+            inc = inc.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
+            inc = inc.select(*cols)
+            if base is not None:
+                base = base.join(inc.select("filename"), "filename", "left_anti")
+        elif inc is not None:
+            inc = inc.select(*cols)
+        parts = [p for p in (base, inc) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        if name == "processed_files":
-            latest = Window.partitionBy("filename").orderBy(F.col("_version").desc())
-            df = df.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
-        return df.drop("_version")
+        return functools.reduce(DataFrame.unionByName, parts)
 
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in BASE_TABLES}
