@@ -46,3 +46,13 @@ def test_init_tables_creates_only_missing_tables(spark, scratch):
     health = {r.table_name: (r.present, r.row_count) for r in table_health(spark, root).collect()}
     assert health == {n: (True, 0) for n in health} and len(health) == 7
     assert init_tables(spark, root) == []
+
+
+def test_command_line_lists_and_runs(spark, capsys):
+    from credscope.__main__ import available, main
+    from tests.conftest import data_dir
+    assert "top_service_domains" in available() and "ingest_record_files" in available()
+    main(["--list"])
+    assert "vw_password_frequency" in capsys.readouterr().out
+    main(["top_weak_passwords", data_dir("sf0.01"), "--rows", "5"])
+    assert "occurrences" in capsys.readouterr().out
