@@ -155,13 +155,15 @@ def failed_files_in_drop(record_files: DataFrame, ledger: DataFrame) -> DataFram
 def duplicate_device_ids(record_files: DataFrame, records: DataFrame) -> DataFrame:
     """(id, files, already_stored, first_file) for ids in 2+ valid files or already stored.
 
-    A partial aggregate per id (count and min-by file number) before the
-    shuffle keeps an id repeated across very many files cheap.
+    A partial aggregate per id (count and lowest file number, all numeric, so
+    a hash aggregate) before the shuffle keeps an id repeated across very
+    many files cheap; a numbered file's name is its number zero-padded to
+    seven digits plus ``.json``, so the first file's name follows from it.
     """
     valid = validate_files(record_files).where(F.col("is_valid"))
     per_id = valid.groupBy("id").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.min_by("filename", "file_no").alias("first_file"))
+        F.count(F.lit(1)).alias("files"), F.min("file_no").alias("first_no")).select(
+        "id", "files", F.format_string("%07d.json", F.col("first_no")).alias("first_file"))
     stored = records.select("id", F.lit(True).alias("already_stored"))
     joined = per_id.join(stored, "id", "left").select(
         "id", "files", F.coalesce(F.col("already_stored"), F.lit(False)).alias("already_stored"), "first_file")
