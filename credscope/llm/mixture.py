@@ -28,7 +28,7 @@ SLOT_WORDS = 256
 _GRID, _STEP = 1 << 31, 1327217885
 """Golden-ratio points on a grid: the step is the grid size over the golden ratio, made odd."""
 _CHUNK = 1 << 16
-_BUCKET_ROWS = 20_000
+_BUCKET_ROWS = 2_000
 _CELLS = 4096
 
 
