@@ -2,10 +2,14 @@
 
 ``data_dir`` holds the tables ``documents``, ``pages``, ``labels`` and
 ``embeddings`` as Parquet.  Each job runs its operator over the whole table.
+Tokenizer files are taken from the folder in the environment variable
+``TOKENIZER_DIR``, which must be set alike on all workers.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,11 @@ from credscope.llm.compression_quality import fit_quality_model, score_quality
 from credscope.llm.licenses import license_report, scan_licenses
 from credscope.llm.main_text import extract_main_text
 from credscope.llm.mixture import mix_sources, mixture_totals
+from credscope.llm.packing import pack_documents
 from credscope.llm.quality_rules import apply_quality_rules, measure_quality
 from credscope.llm.secrets import scan_secrets, secret_report
+from credscope.llm.token_files import read_token_files, write_token_files
+from credscope.session import fresh_work_dir
 
 ACCEPTED_SCORE = 0.7
 """Least probability of being good at which a text counts as good."""
@@ -24,6 +31,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page without its surroundings, and its length in code points."""
     text = extract_main_text(_table(spark, data_dir, "pages"))
@@ -63,3 +74,17 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(docs, _table(spark, data_dir, "labels").where(~is_held_out()))
     return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score",
                                              (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files in id order and list what reading them back gives."""
+    path = fresh_work_dir(spark, "tokens")
+    write_token_files(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences and list their pieces."""
+    pieces = pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "window", "step")
