@@ -1,13 +1,13 @@
 """Connected components of devices linked through shared identifiers.
 
-Devices and identifiers form a bipartite graph; no device pairs are ever
-emitted.  Each round, every identifier takes the smallest label among its
-devices and every device the smallest label among its identifiers (two
-grouped minimums, partial-aggregated before their shuffles), followed by a
-pointer-jumping step (a device adopts its label's label), which shortens
-long chains.  Labels converge to the smallest device id of each component.
-Every round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor's work restart from the last round.
+Devices that share an identifier are linked to the smallest device holding it,
+so a common identifier costs one link for each holder and no device pairs are
+ever emitted.  The links are then contracted by alternating two steps: every
+node passes its larger neighbours on to the smallest one, then its smaller
+neighbours.  Both keep components as they are and shorten paths quickly, until
+every node is linked to the smallest of its component and nothing changes.
+Each round is checkpointed to the shared checkpoint folder, which cuts the
+lineage and lets a lost executor's work restart from the last round.
 """
 
 from __future__ import annotations
@@ -16,31 +16,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credscope.functions.columns import norm, present
+from credscope.session import checkpoint_root
 
 
-def components(memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component_id) for every node of ``links`` (a, b); the id is the smallest node of the component.
+
+    Links may repeat, run either way or join a node to itself.
+    """
+    checkpoint_root(links.sparkSession)
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    down = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
+        .distinct().checkpoint()
+    before = None
+    while (state := down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = state
+        both = down.union(down.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        down = smaller.union(least).distinct().checkpoint()
+    return nodes.join(down.withColumnRenamed("a", "node"), "node", "left") \
+        .select("node", F.coalesce("b", "node").alias("component_id"))
+
+
+def components(memberships: DataFrame) -> DataFrame:
     """(node, component_id, component_size) for nodes linked to at least one other node.
 
     ``memberships`` has columns (node bigint, group string); nodes sharing a
     group are linked.
     """
-    edges = memberships.select("node", "group").distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        step = labels.join(node_min, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint(eager=True)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label").where(F.col("component_size") >= F.lit(2))
-    return out.select("node", F.col("label").alias("component_id"), "component_size")
+    first = memberships.groupBy("group").agg(F.min("node").alias("b"))
+    labels = connected_components(memberships.join(first, "group").select(F.col("node").alias("a"), "b")).checkpoint()
+    sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size")).where("component_size > 1")
+    return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
 def _linking(memberships: DataFrame, records: DataFrame, max_devices: int) -> DataFrame:

@@ -122,3 +122,14 @@ def test_device_profiles_cover_every_record(spark):
     rows = out.collect()
     assert len(rows) == tables.records.count()
     assert {r.profile for r in rows} <= set(range(4))
+
+
+@pytest.mark.parametrize("order", ["up_then_down", "shuffled"])
+def test_long_chain_is_one_component(spark, order):
+    n = 400
+    nodes = [2 * i for i in range(n // 2)] + [2 * (n - i) - 1 for i in range(n // 2, n)]
+    if order == "shuffled":
+        nodes.sort(key=lambda i: i * 7919 % 401)
+    links = spark.createDataFrame([*zip(nodes, nodes[1:]), (1000, 1000)], "a long, b long")
+    got = {r.node: r.component_id for r in graph.connected_components(links).collect()}
+    assert got == dict.fromkeys(nodes, 0) | {1000: 1000}
