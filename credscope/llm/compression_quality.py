@@ -119,3 +119,15 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=schema.names)
 
     return chosen.mapInArrow(score, schema)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least_score: float, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores at least ``least_score``, with all their columns; rows are judged one by one."""
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.scores([(t or "").encode() for t in batch.column(place).to_pylist()])
+            yield batch.filter(pa.array(scores >= least_score))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -17,6 +17,8 @@ from credscope.llm.compression_quality import fit_quality_model, score_quality
 from credscope.llm.licenses import license_report, scan_licenses
 from credscope.llm.main_text import extract_main_text
 from credscope.llm.mixture import mix_sources, mixture_totals
+from credscope.llm.near_duplicates import near_duplicates
+from credscope.llm.neighbours import nearest_neighbours
 from credscope.llm.packing import pack_documents
 from credscope.llm.quality_rules import apply_quality_rules, measure_quality
 from credscope.llm.secrets import scan_secrets, secret_report
@@ -51,6 +53,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture_totals(mix_sources(_table(spark, data_dir, "documents")))
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, weak candidates only where complementary parts are near."""
     return secret_report(scan_secrets(_table(spark, data_dir, "documents")))
@@ -63,6 +70,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                          "base_failed", "kept")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of training, so that scores can be checked on it: a quarter, by hash of the id."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2

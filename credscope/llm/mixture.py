@@ -141,3 +141,16 @@ def mixture_totals(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
     taken = F.coalesce(F.sum(F.col("last_word") - F.col("first_word")), F.lit(0)).alias("taken")
     return pieces.groupBy(id_col, "source", "place", "size", "source_size", "target").agg(taken) \
         .select(id_col, "size", "source_size", "target", "taken")
+
+
+def repeat_to_mixture(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents as the mix takes them: a row each time that a slot takes a document's first word.
+
+    Documents whose start no slot takes are left out, those of sources with
+    high targets come up to as often as the mix passes over them.  Rows that
+    share an id share its count evenly, rounded up.
+    """
+    rows = pieces.groupBy(F.col(id_col).alias("__id")).agg(
+        F.ceil(F.count_if(F.col("first_word") == 0) / F.count_distinct(F.struct("source", "place"))).alias("__times"))
+    return docs.join(rows.where("__times > 0"), F.col(id_col) == F.col("__id")) \
+        .withColumn("__time", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)

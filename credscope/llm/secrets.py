@@ -56,19 +56,8 @@ def _parts(text: Column) -> Column:
                     *[parts(kind, gate, pattern) for kind, (gate, pattern, _) in WEAK.items()])
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Credential spans of each text: (id, strong, linked).
-
-    Both are arrays of (start, rank, kind, end), sorted by start and then by
-    the order of :data:`ORDER`; positions count code points, ends are
-    exclusive.  ``strong`` holds the patterns that count anywhere, ``linked``
-    the weak ones with a complementary part near them.
-
-    One row is returned per input row.  A null text counts as empty.  Rows that
-    share their id are separate texts unless they are equal, and then get equal
-    results.  Other columns are not read and not returned.  The spans, not the
-    texts, are checkpointed once, so each text is scanned once.
-    """
+def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, content, strong, linked), where ``content`` is a hash of the text; one row per input row."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -89,7 +78,46 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own = F.sort_array(F.filter("parts", lambda p: p["kind"].isin(strong)))
     same = F.col("id").eqNullSafe(F.col("link_id")) & (F.col("content") == F.col("link_content"))
     return found.join(linked, same, "left").select(
-        F.col("id").alias(id_col), own.alias("strong"), F.coalesce("linked", F.array().cast(PARTS)).alias("linked"))
+        "id", "content", own.alias("strong"), F.coalesce("linked", F.array().cast(PARTS)).alias("linked"))
+
+
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Credential spans of each text: (id, strong, linked).
+
+    Both are arrays of (start, rank, kind, end), sorted by start and then by
+    the order of :data:`ORDER`; positions count code points, ends are
+    exclusive.  ``strong`` holds the patterns that count anywhere, ``linked``
+    the weak ones with a complementary part near them.
+
+    One row is returned per input row.  A null text counts as empty.  Rows that
+    share their id are separate texts unless they are equal, and then get equal
+    results.  Other columns are not read and not returned.  The spans, not the
+    texts, are checkpointed once, so each text is scanned once.
+    """
+    return _scan(docs, id_col, text_col).select(F.col("id").alias(id_col), "strong", "linked")
+
+
+def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[REDACTED]") -> DataFrame:
+    """The same rows and columns with every span that :func:`scan_secrets` reports replaced by ``mark``.
+
+    Overlapping spans are replaced together.  Texts without spans stay as they are.
+    """
+    spans = _scan(docs, id_col, text_col).where("size(strong) + size(linked) > 0").select(
+        F.col("id").alias("__id"), F.col("content").alias("__content"),
+        F.sort_array(F.concat("strong", "linked")).alias("__spans")).dropDuplicates(["__id", "__content"])
+    text = F.col(text_col)
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.when(span["start"] >= state["at"], F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]),
+                                                           F.lit(mark))).otherwise(F.array().cast("array<string>"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    cleaned = F.aggregate("__spans", start, step, lambda state: F.array_join(
+        F.concat(state["out"], F.array(F.substring(text, state["at"] + 1, F.length(text)))), ""))
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("__content"))
+    changed = F.when(F.col("__spans").isNull(), text).otherwise(cleaned)
+    return docs.join(spans, same, "left").withColumn(text_col, changed).select(*docs.columns)
 
 
 def secret_report(scanned: DataFrame, id_col: str = "doc_id") -> DataFrame:
