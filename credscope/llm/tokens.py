@@ -8,6 +8,7 @@ repeat, and a repeated one costs a lookup instead of a run of the merge rules.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from functools import lru_cache
@@ -18,7 +19,8 @@ from tokenizers import Tokenizer
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PIECES = re.compile(f"[{_WHITE}]*[{_LETTERS}]+(?=[\\x00-@\\[-`{{-\\x7f]|$)|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
+"""Pieces held in each of two generations; a piece that is used again moves to the newer one."""
 _GROUP_CHARS = 1 << 20
 
 
@@ -28,24 +30,32 @@ class PieceTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenizer.model._resize_cache(0)  # pieces that repeat are remembered here
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.  Texts are taken in groups, so that only a few are held as pieces at a time."""
         out, group, chars = [], [], 0
-        for text in texts:
-            group.append(text)
-            chars += len(text)
-            if chars > _GROUP_CHARS:
-                out += self._encode_group(group)
-                group, chars = [], 0
-        return out + self._encode_group(group)
+        gc.disable()  # nothing here is cyclic, and the collector would walk all pieces again and again
+        try:
+            for text in texts:
+                group.append(text)
+                chars += len(text)
+                if chars > _GROUP_CHARS:
+                    out += self._encode_group(group)
+                    group, chars = [], 0
+            return out + self._encode_group(group)
+        finally:
+            gc.enable()
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         pieces = [_PIECES.findall(text) for text in texts]
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = [piece for piece in set(chain.from_iterable(pieces)) if piece not in self.known]
+        self.known.update((piece, self.older[piece]) for piece in new if piece in self.older)
+        new = [piece for piece in new if piece not in self.older]
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
