@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat, run either way or join a node to itself.
     """
     checkpoint_root(links.sparkSession)
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    down = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .distinct().checkpoint()
+    down = links.where("a <> b")
     before = None
     while (state := down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
