@@ -12,14 +12,14 @@ import gc
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 from tokenizers import Tokenizer
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PIECES = re.compile(f"[{_WHITE}]*[{_LETTERS}]+(?=[\\x00-@\\[-`{{-\\x7f]|$)|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 """Pieces held in each of two generations; a piece that is used again moves to the newer one."""
 _GROUP_CHARS = 1 << 20
 
@@ -53,12 +53,16 @@ class PieceTokenizer:
         pieces = [_PIECES.findall(text) for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known, self.older = {}, self.known
-        new = [piece for piece in set(chain.from_iterable(pieces)) if piece not in self.known]
-        self.known.update((piece, self.older[piece]) for piece in new if piece in self.older)
-        new = [piece for piece in new if piece not in self.older]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        known = self.known
+        every = list(chain.from_iterable(pieces))
+        found = list(map(known.get, every))
+        new = {piece for piece, ids in zip(every, found) if ids is None}
+        known.update((piece, self.older[piece]) for piece in new if piece in self.older)
+        unseen = [piece for piece in new if piece not in known]
+        encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+        known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(unseen, encoded))
+        ids = iter([known[piece] if ids is None else ids for piece, ids in zip(every, found)])
+        return [b"".join(islice(ids, len(own))) for own in pieces]
 
 
 @lru_cache(maxsize=2)
