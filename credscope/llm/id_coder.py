@@ -164,7 +164,7 @@ def _decode(coded: list[bytes], steps: int) -> np.ndarray:
 
 
 def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """Coded blocks of :data:`BLOCK` ids, the last one shorter, and the crc32 of each block's ids."""
+    """Coded blocks of :data:`BLOCK` ids, the last one shorter, and the crc32 of each."""
     blocks: list[bytes] = []
     ids = np.ascontiguousarray(ids, "<u4")
     full = len(ids) // BLOCK
@@ -172,18 +172,17 @@ def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
         blocks += _encode(ids[at * BLOCK:min(full, at + SIDE_BY_SIDE) * BLOCK].reshape(-1, BLOCK).astype(np.int64))
     if len(ids) % BLOCK:
         blocks += _encode(ids[full * BLOCK:].reshape(1, -1).astype(np.int64))
-    return blocks, [zlib.crc32(ids[i:i + BLOCK]) for i in range(0, len(ids), BLOCK)]
+    return blocks, [zlib.crc32(block) for block in blocks]
 
 
 def decode_ids(blocks: list[bytes], sums: list[int], count: int) -> np.ndarray:
     """The ``count`` ids of coded blocks.  Raises ValueError where a block does not match its checksum."""
+    for i, (block, expected) in enumerate(zip(blocks, sums, strict=True)):
+        if zlib.crc32(block) != expected:
+            raise ValueError(f"block {i} of the token file is damaged")
     full, parts = count // BLOCK, []
     for at in range(0, full, SIDE_BY_SIDE):
         parts.append(_decode(blocks[at:min(full, at + SIDE_BY_SIDE)], BLOCK).ravel())
     if count % BLOCK:
         parts.append(_decode(blocks[full:], count % BLOCK).ravel())
-    ids = np.concatenate(parts).astype("<u4") if parts else np.empty(0, "<u4")
-    for i, expected in enumerate(sums):
-        if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) != expected:
-            raise ValueError(f"block {i} of the token file is damaged")
-    return ids
+    return np.concatenate(parts).astype("<u4") if parts else np.empty(0, "<u4")

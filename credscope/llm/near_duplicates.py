@@ -71,24 +71,38 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def _places(order: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Positions in ``order`` of those members that it holds."""
+    at = np.searchsorted(order, members)
+    at = at[at < len(order)]
+    return at[order[at] == members[:len(at)]]
+
+
 def linked_members(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of ``left`` and ``right`` are similar, as a boolean matrix.
 
-    Overlaps are counted for one stretch of the shingle order after the other and summed.
+    Only shingles found on both sides can add to an overlap.  Those are taken
+    in stretches of the global order; overlaps are counted for one stretch after
+    the other and summed.
     """
-    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
-    order = np.unique(np.concatenate([*left, *right]))
+    if left is right:
+        order, counts = np.unique(np.concatenate(left), return_counts=True)
+        order = order[counts > 1]
+    else:
+        order = np.intersect1d(np.concatenate(left), np.concatenate(right))
     overlap = np.zeros((len(left), len(right)), np.float32)
-    cuts = [[np.append(np.searchsorted(s, order[::_COLUMNS]), len(s)) for s in side] for side in (left, right)]
-    for nth, columns in enumerate(order[i:i + _COLUMNS] for i in range(0, len(order), _COLUMNS)):
+    shared = [[_places(order, s) for s in side] for side in (left, right)]
+    for begin in range(0, len(order), _COLUMNS):
         present = []
-        for side, cut in zip((left, right), cuts):
-            there = np.zeros((len(side), len(columns)), np.float32)
-            for row, (s, c) in enumerate(zip(side, cut)):
-                there[row, np.searchsorted(columns, s[c[nth]:c[nth + 1]])] = 1
+        for side in shared:
+            there = np.zeros((len(side), _COLUMNS), np.float32)
+            for row, columns in enumerate(side):
+                low, high = np.searchsorted(columns, (begin, begin + _COLUMNS))
+                there[row, columns[low:high] - begin] = 1
             present.append(there)
         overlap += present[0] @ present[1].T
     both = overlap.astype(np.int64)
+    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
     return 100 * both >= percent * (sizes[0][:, None] + sizes[1][None, :] - both)
 
 
@@ -119,28 +133,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = fresh_work_dir(spark, "shingle-sets")
     texts = docs.select(F.col(id_col).alias("id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("text"))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, group in _groups(batches):
-            sets = shingle_sets(group, words)
-            first, second = zip(*map(_digests, sets))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64()),
-                 pa.array([signatures(s, percent).astype(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["id", *_KEY, "signatures"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    texts.mapInArrow(sketch, f"id {id_type}, n_shingles long, digest1 long, digest2 long, signatures array<long>") \
-        .write.parquet(path)
-    sketches = spark.read.parquet(path)
+    def sketched(signed: bool) -> DataFrame:
+        """Size and digests of each set, and its signatures if asked for; those are bulky and never stored."""
+
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, group in _groups(batches):
+                sets = shingle_sets(group, words)
+                first, second = zip(*map(_digests, sets))
+                signs = [signatures(s, percent).astype(np.int64) if signed else None for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(first, pa.int64()),
+                     pa.array(second, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
+                    names=["id", *_KEY, "signatures"])
 
-    classes = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id"),
+        kind = texts.schema["id"].dataType.simpleString()
+        return texts.mapInArrow(sketch, f"id {kind}, n_shingles long, digest1 long, digest2 long, signatures array<long>")
+
+    sketched(signed=False).drop("signatures").write.parquet(path)
+    sketches = spark.read.parquet(path)
+    classes = sketched(signed=True).where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id"),
                                                                   F.first("signatures").alias("signatures"))
     shared = classes.select("class_id", F.explode("signatures").alias("signature")) \
         .withColumn("least", F.min("class_id").over(Window.partitionBy("signature"))).where("class_id <> least")
     families = connected_components(shared.select(F.col("class_id").alias("a"), F.col("least").alias("b"))) \
         .select(F.col("node").alias("class_id"), F.col("component_id").alias("family")).checkpoint()
-    links = _verified_links(texts, sketches, families, words, percent)
+    links = _verified_links(texts, families, words, percent)
     found = connected_components(links).withColumnRenamed("node", "class_id")
     members = sketches.groupBy(*_KEY).agg(F.min("id").alias("class_id")).join(found, "class_id", "left") \
         .select(*_KEY, F.coalesce("component_id", "class_id").alias("component_id"))
@@ -149,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _verified_links(texts: DataFrame, sketches: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """A spanning forest (a, b) of the links within each family."""
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = families.join(blocks, "family").select(
@@ -173,7 +190,10 @@ def _verified_links(texts: DataFrame, sketches: DataFrame, families: DataFrame,
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         linked = np.zeros((len(sets), len(sets)), bool)
         if len(left) and len(right):
-            linked[np.ix_(left, right)] = linked_members([sets[i] for i in left], [sets[i] for i in right], percent)
+            first = [sets[i] for i in left]
+            second = first if low == high else [sets[i] for i in right]
+            linked[np.ix_(left, right)] = linked_members(first, second, percent)
+            np.fill_diagonal(linked, False)
         root = _forest(linked | linked.T)
         some = np.flatnonzero(root != np.arange(len(sets)))
         return pa.table({"a": ids.take(pa.array(some)), "b": ids.take(pa.array(root[some]))})
