@@ -133,30 +133,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = fresh_work_dir(spark, "shingle-sets")
     texts = docs.select(F.col(id_col).alias("id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("text"))
 
-    def sketched(signed: bool) -> DataFrame:
-        """Size and digests of each set, and its signatures if asked for; those are bulky and never stored."""
-
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, group in _groups(batches):
-                sets = shingle_sets(group, words)
-                first, second = zip(*map(_digests, sets))
-                signs = [signatures(s, percent).astype(np.int64) if signed else None for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(first, pa.int64()),
-                     pa.array(second, pa.int64()), pa.array(signs, pa.list_(pa.int64()))],
-                    names=["id", *_KEY, "signatures"])
+    kind = texts.schema["id"].dataType.simpleString()
 
-        kind = texts.schema["id"].dataType.simpleString()
-        return texts.mapInArrow(sketch, f"id {kind}, n_shingles long, digest1 long, digest2 long, signatures array<long>")
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, group in _groups(batches):
+            sets = shingle_sets(group, words)
+            first, second = zip(*map(_digests, sets))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array(first, pa.int64()), pa.array(second, pa.int64())], names=["id", *_KEY])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The signatures of each set, named by its digest; a task signs equal sets once."""
+        seen: set[int] = set()
+        for _, group in _groups(batches):
+            sets = {_digests(s)[0]: s for s in shingle_sets(group, words) if len(s)}
+            signed = {digest: signatures(s, percent) for digest, s in sets.items() if digest not in seen}
+            seen.update(signed)
+            if signed:
+                counts = [len(x) for x in signed.values()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(list(signed.values())).astype(np.int64)),
+                     pa.array(np.repeat(np.array(list(signed), np.int64), counts))], names=["signature", "digest"])
 
-    sketched(signed=False).drop("signatures").write.parquet(path)
+    texts.mapInArrow(sketch, f"id {kind}, n_shingles long, digest1 long, digest2 long").write.parquet(path)
     sketches = spark.read.parquet(path)
-    classes = sketched(signed=True).where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id"),
-                                                                  F.first("signatures").alias("signatures"))
-    shared = classes.select("class_id", F.explode("signatures").alias("signature")) \
-        .withColumn("least", F.min("class_id").over(Window.partitionBy("signature"))).where("class_id <> least")
-    families = connected_components(shared.select(F.col("class_id").alias("a"), F.col("least").alias("b"))) \
-        .select(F.col("node").alias("class_id"), F.col("component_id").alias("family")).checkpoint()
+    shared = texts.select("text").mapInArrow(sign, "signature long, digest long") \
+        .withColumn("least", F.min("digest").over(Window.partitionBy("signature"))).where("digest <> least")
+    related = connected_components(shared.select(F.col("digest").alias("a"), F.col("least").alias("b")))
+    families = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id")) \
+        .join(related.select(F.col("node").alias("digest1"), F.col("component_id").alias("family")), "digest1") \
+        .select("class_id", "family").checkpoint()
     links = _verified_links(texts, families, words, percent)
     found = connected_components(links).withColumnRenamed("node", "class_id")
     members = sketches.groupBy(*_KEY).agg(F.min("id").alias("class_id")).join(found, "class_id", "left") \
@@ -178,8 +184,8 @@ def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent:
             sets = pa.array([s.tobytes() for s in shingle_sets(group, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], names=["id", "family", "blocks", "block", "members"])
 
-    kind = families.schema["family"].dataType.simpleString()
-    sets = chosen.mapInArrow(to_sets, f"id {kind}, family {kind}, blocks long, block long, members binary")
+    kind = families.schema["class_id"].dataType.simpleString()
+    sets = chosen.mapInArrow(to_sets, f"id {kind}, family long, blocks long, block long, members binary")
     paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
