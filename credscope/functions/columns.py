@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 BASE_PREFIXES = ("www", "m", "login", "accounts")
 
 _PREFIX_RE = r"(?s)\A(?:" + "|".join(BASE_PREFIXES) + r")\."
-_LAST_TWO_LABELS_RE = r"(?s)\A(?:.*\.)?([^.]+\.[^.]+)\z"
 _SCHEME_RE = r"\Ahttps?://"
 _WELL_FORMED_DOMAIN_RE = r"\A[a-z0-9.-]+\z"
 _IPV4_RE = r"\A([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
@@ -70,7 +69,9 @@ def base_domain(h) -> Column:
     only those, else leave it unchanged.
     """
     no_prefix = F.regexp_replace(_col(h), _PREFIX_RE, "")
-    return F.regexp_replace(no_prefix, _LAST_TWO_LABELS_RE, "$1")
+    last_two = F.substring_index(no_prefix, ".", -2)
+    complete = last_two.contains(".") & ~last_two.startswith(".") & ~last_two.endswith(".")
+    return F.when(complete, last_two).otherwise(no_prefix)
 
 
 def strict_base_domain(d) -> Column:

@@ -294,13 +294,17 @@ def ingest_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records rows an ingest run appended, with their source file."""
     store, _ = _run_ingest(spark, data_dir, "insert-new-records")
-    return store.increments("records").select("id", *ingest.RECORD_FIELDS, "filename")
+    added = store.increments("records")
+    if added is None:
+        added = store.table("records").limit(0).withColumn("filename", F.lit(None).cast("string"))
+    return added.select("id", *ingest.RECORD_FIELDS, "filename")
 
 
 def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child rows an ingest run appended: (child_table, filename, position, id, record_id, value)."""
     store, _ = _run_ingest(spark, data_dir, "explode-children")
-    parts = []
+    parts = [spark.createDataFrame([], "child_table string, filename string, position int, id bigint, "
+                                       "record_id bigint, value string")]
     for kind in CHILD_KINDS:
         inc = store.increments(kind)
         if inc is not None:

@@ -192,6 +192,14 @@ def build_derived_tables(tables: BaseTables, out_dir: str,
                        for name in DERIVED_TABLES])
 
 
+def _next_version(spark: SparkSession, location: str, name: str) -> int:
+    """A number above every version folder present, also those of writes that were cut short."""
+    from credscope.plans.store import _list_names
+    started = [int(v.split("=", 1)[1]) for v in _list_names(spark, f"{location.rstrip('/')}/{name}")
+               if v.startswith("version=")]
+    return max(started, default=-1) + 1
+
+
 def _versions(spark: SparkSession, location: str, name: str) -> list[int]:
     from credscope.plans.store import _list_names
     folder = f"{location.rstrip('/')}/{name}"
@@ -218,7 +226,7 @@ def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
     """
     spark = tables.records.sparkSession
     latest = {name: _versions(spark, location, name) for name in DERIVED_TABLES}
-    target = {name: (v[-1] + 1 if (v and refresh) else (v[-1] if v else 0)) for name, v in latest.items()}
+    target = {name: (v[-1] if v and not refresh else _next_version(spark, location, name)) for name, v in latest.items()}
     keep = frozenset(name for name, v in latest.items() if v and not refresh)
     _write_derived(tables, lambda name: f"{location.rstrip('/')}/{name}/version={target[name]}", threshold, skip=keep)
     parts = []

@@ -24,14 +24,12 @@ from credscope.plans.store import Store
 from credscope.schemas import CHILD_KINDS
 from credscope.streaming.epochs import EpochSink, run_available_now
 
-DEDUP_DELAY = "1 day"
-"""How far landing times may run backwards within the stream before a repeat is no longer recognised."""
-
-
 def _distinct_files(stream: DataFrame) -> DataFrame:
-    """Numbered files of the stream, each listed name once (state bounded by the watermark)."""
-    numbered = stream.where(file_number().isNotNull())
-    return numbered.withWatermark("modified_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["filename"])
+    """Numbered files of the stream, each listed name once, however late it lands.
+
+    The state holds every name seen, and nothing else: a time limit on it would drop late files.
+    """
+    return stream.where(file_number().isNotNull()).dropDuplicates(["filename"])
 
 
 def _valid(files: DataFrame) -> DataFrame:
@@ -154,18 +152,20 @@ def ingest_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame
     """Load files continuously into ``store``; returns the records rows the stream inserted.
 
     No start number and no stop at a gap: every numbered file not yet in the
-    ledger is processed once.  Micro-batch ``n`` is the store's batch ``n``;
-    a replayed batch rewrites its uncommitted rows, and a batch already
-    committed is skipped.  A replayed micro-batch writes a new attempt; only
+    ledger is processed once.  A micro-batch commits under the name of
+    its stream (from the checkpoint) and its number there, so it is skipped only
+    if this very micro-batch has committed, whatever else the store holds.  A replayed micro-batch writes a new attempt; only
     the committed attempt is read.  Among new files sharing an id the earliest
     landing wins, then the lower file number.
     """
     spark = stream.sparkSession
+    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        if store.is_committed(epoch):
+        own = f"{stream_id}-{epoch}-"
+        if store.has_run(own):
             return
-        attempt = uuid.uuid4().hex
+        number, attempt = store.next_batch(), own + uuid.uuid4().hex
         files = batch.where(file_number().isNotNull()).dropDuplicates(["filename"])
         files = files.join(store.table("processed_files").select("filename"), "filename", "left_anti")
         validated = validate_files(files, dedupe=False, keep=("modified_at",)).checkpoint(eager=True)
@@ -175,13 +175,13 @@ def ingest_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame
             F.min_by(F.struct(*fields, "filename"), F.struct("modified_at", "file_no")).alias("w"))
         fresh = winner.join(store.table("records").select("id"), "id", "left_anti").select(
             "id", *[F.col(f"w.{f}").alias(f) for f in fields], F.col("w.filename"))
-        store.write_increment(epoch, "records", fresh, attempt)
+        store.write_increment(number, "records", fresh, attempt)
         for kind in CHILD_KINDS:
-            store.write_increment(epoch, kind, child_rows(valid, kind, store.table(kind)), attempt)
-        store.write_increment(epoch, "processed_files", ledger_outcomes(validated), attempt)
+            store.write_increment(number, kind, child_rows(valid, kind, store.table(kind)), attempt)
+        store.write_increment(number, "processed_files", ledger_outcomes(validated), attempt)
         inserted = fresh.count()
         errors = validated.where(~F.col("is_valid")).count()
-        store.commit(epoch, attempt, validated.count(), inserted, errors)
+        store.commit(number, attempt, validated.count(), inserted, errors)
 
     run_available_now(stream.writeStream.foreachBatch(per_batch), checkpoint)
     batches = [b for b in store.committed_batches()]

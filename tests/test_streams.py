@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from credscope.operators.files import validate_files
+from credscope.operators.files import file_number, validate_files
 from credscope.plans.store import Store
 from credscope.sources.tables import load_record_files, read_table
 from credscope.streaming import drop_streams
@@ -145,3 +145,17 @@ def test_ingest_stream_restart_processes_each_file_once(spark, scratch):
     assert len(ledger) == len({r.filename for r in ledger})
     counts = {r.table_name: r.row_count for r in resumed.row_counts().collect()}
     assert counts == {r.table_name: r.row_count for r in once.row_counts().collect()}
+
+
+def test_stream_after_a_batch_run_and_with_a_new_checkpoint_loses_nothing(spark, scratch):
+    base = data_dir("sf0.01")
+    _, parts = _slices(spark)
+    parts[3].coalesce(1).write.parquet(f"{scratch}/landing/slice=000")
+    parts[0].coalesce(1).write.parquet(f"{scratch}/later/slice=000")
+    store = Store(spark, f"{scratch}/store", base_dir=base)
+    store.commit(0, "batch-run", 0, 0, 0)
+    for folder in ("landing", "later"):
+        drop_streams.ingest_stream(listing_stream(spark, f"{scratch}/{folder}/*"), store, f"{scratch}/ckpt-{folder}")
+    known = {r.filename for r in read_table(spark, base, "processed_files").select("filename").collect()}
+    listed = {r.filename for p in (parts[0], parts[3]) for r in p.where(file_number().isNotNull()).collect()}
+    assert {r.filename for r in store.increments("processed_files").collect()} == listed - known
