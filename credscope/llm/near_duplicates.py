@@ -7,8 +7,10 @@ do.  Fragment counts follow the set size, so a fragment holds several shingles
 and a passage shared by otherwise different texts does not match one.  Small
 sets, which may differ in one shingle, are matched by leaving out each in turn.
 
-Equal sets are merged first.  Sets that share fragments, directly or through
-others, form a family.  Families are cut into blocks, and every pair of blocks
+Equal sets are merged first.  Among the sets that share a fragment, those whose
+parity sketches differ too much for the threshold are told apart at once; this
+never parts a similar pair.  What stays together, directly or through others,
+forms a family.  Families are cut into blocks, and every pair of blocks
 is compared in one task: overlaps are counted fragment by fragment and summed
 for each pair.  Only a spanning forest of the links leaves the task, so a group
 of thousands of near copies never becomes a list of pairs.
@@ -32,6 +34,7 @@ SPARE_FRAGMENTS = 4
 BLOCK = 500
 _COLUMNS = 4096
 _GROUP_BYTES = 1 << 21
+_LEAST_BITS = 256
 _KEY = ["n_shingles", "digest1", "digest2"]
 
 
@@ -50,6 +53,38 @@ def _digests(members: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(members + np.uint64(i)).sum(dtype=np.uint64).astype(np.int64)) for i in (1, 2))
 
 
+def parity_sketch(members: np.ndarray) -> bytes:
+    """For each residue of the hashes whether an odd number of members has it, as bits.
+
+    Two sketches differ in at most as many bits as the sets differ in members.
+    There is about a bit for each member, and the number is a power of two.
+    """
+    width = max(_LEAST_BITS, 1 << (len(members) - 1).bit_length())
+    odd = np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set the index of one that it may be linked to, directly or through others; roots name themselves.
+
+    A longer sketch is folded to the length of the shortest, which only merges residues.
+    """
+    width = min(map(len, sketches)) // 8
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), axis=0) for s in sketches])
+    root, rest = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(rest):
+        first, rest = rest[0], rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            at = reached.pop()
+            differ = np.bitwise_count(bits[rest] ^ bits[at]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[rest] + sizes[at])
+            root[rest[near]] = first
+            reached += rest[near].tolist()
+            rest = rest[~near]
+    return root
+
+
 def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets share at least one if their Jaccard similarity reaches ``percent``."""
     n, most, out = len(members), 100 + percent, []
@@ -140,7 +175,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = shingle_sets(group, words)
             first, second = zip(*map(_digests, sets))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(first, pa.int64()), pa.array(second, pa.int64())], names=["id", *_KEY])
+                                              pa.array(first, pa.int64()), pa.array(second, pa.int64()),
+                                              pa.array([parity_sketch(s) for s in sets])], names=["id", *_KEY, "bits"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The signatures of each set, named by its digest; a task signs equal sets once."""
@@ -155,11 +191,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [pa.array(np.concatenate(list(signed.values())).astype(np.int64)),
                      pa.array(np.repeat(np.array(list(signed), np.int64), counts))], names=["signature", "digest"])
 
-    texts.mapInArrow(sketch, f"id {kind}, n_shingles long, digest1 long, digest2 long").write.parquet(path)
+    texts.mapInArrow(sketch, f"id {kind}, n_shingles long, digest1 long, digest2 long, bits binary").write.parquet(path)
     sketches = spark.read.parquet(path)
+    same = Window.partitionBy("signature")
     shared = texts.select("text").mapInArrow(sign, "signature long, digest long") \
-        .withColumn("least", F.min("digest").over(Window.partitionBy("signature"))).where("digest <> least")
-    related = connected_components(shared.select(F.col("digest").alias("a"), F.col("least").alias("b")))
+        .select("digest", F.min("digest").over(same).alias("least"), F.max("digest").over(same).alias("most"),
+                F.bit_xor("digest").over(same).alias("holders")) \
+        .where("least <> most").select("digest", "holders").distinct()
+    sketched = sketches.select(F.col("digest1").alias("digest"), "n_shingles", "bits").dropDuplicates(["digest"])
+
+    def relate(table: pa.Table) -> pa.Table:
+        root = possible_links(table.column("n_shingles").to_numpy(), table.column("bits").to_pylist(), percent)
+        some = np.flatnonzero(root != np.arange(len(root)))
+        digests = table.column("digest").to_numpy()
+        return pa.table({"a": digests[some], "b": digests[root[some]]})
+
+    related = connected_components(
+        shared.join(sketched, "digest").groupBy("holders").applyInArrow(relate, "a long, b long"))
     families = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id")) \
         .join(related.select(F.col("node").alias("digest1"), F.col("component_id").alias("family")), "digest1") \
         .select("class_id", "family").checkpoint()

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from credscope.llm.compression_quality import fit_quality_model, keep_good, score_quality
 from credscope.llm.id_coder import decode_ids, encode_ids
 from credscope.llm.mixture import mix_sources, mixture_totals, repeat_to_mixture, share_out
-from credscope.llm.near_duplicates import near_duplicates
+from credscope.llm.near_duplicates import near_duplicates, parity_sketch, possible_links
 from credscope.llm.neighbours import nearest_neighbours
 from credscope.llm.packing import pack_documents
 from credscope.llm.token_files import read_token_files, write_token_files
@@ -166,3 +166,26 @@ def test_quality_scores_separate_held_out_texts(spark):
     assert keep_good(rows, model, 0.0).count() == 600
     unlabelled = fit_quality_model(rows, rows.select("doc_id", "quality").limit(0))
     assert {r.score for r in score_quality(empty, unlabelled).collect()} == {0.5}
+
+
+def test_sketches_part_only_sets_below_the_threshold():
+    """Sets that share half a passage fall apart; a similar pair always stays together, whatever the sizes."""
+    draw = np.random.default_rng(3)
+
+    def fresh(n: int) -> np.ndarray:
+        return draw.integers(0, 1 << 63, n, dtype=np.uint64)
+
+    def roots(sets: list[np.ndarray]) -> np.ndarray:
+        return possible_links(np.array([len(s) for s in sets]), [parity_sketch(s) for s in sets], 80)
+
+    passage = fresh(60)
+    assert len(set(roots([np.unique(np.concatenate([passage, fresh(60)])) for _ in range(40)]))) == 40
+    pairs = []
+    for n in (1, 9, 255, 256, 257, 1024, 5000):
+        base = fresh(n)
+        pairs.append([np.unique(base), np.unique(np.concatenate([base[n // 10:], fresh(n // 10)]))])
+    for pair in pairs:
+        assert len(np.intersect1d(*pair)) >= 0.8 * len(np.union1d(*pair))
+        assert len(set(roots(pair))) == 1
+    together = roots([s for pair in pairs for s in pair])
+    assert (together[::2] == together[1::2]).all()
