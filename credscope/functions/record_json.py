@@ -7,8 +7,9 @@ other known scalars are strings or null; each of the five lists is absent,
 null or an array of strings and nulls.  Unknown keys are ignored and a
 repeated key keeps its last value.
 
-Everything runs in the JVM: ``from_json`` reads the known keys as variants
-(so a number and a string stay distinguishable) with single quotes and
+Everything runs in the JVM: ``from_json`` reads the known scalars and the
+elements of the lists as variants (so a number and a string stay distinguishable, and the size limit of a
+variant holds for one element, not for a list) with single quotes and
 non-numeric numbers refused, ``json_array_length`` over ``[`` body ``]``
 proves there is exactly one top-level value (``from_json`` alone ignores
 trailing text), and ``schema_of_variant`` checks each value's JSON type.
@@ -25,7 +26,7 @@ SCALAR_FIELDS = ("device_ip_addr", "timestamp", "country", "keyboard")
 MAX_ERROR_CHARS = 1000
 
 _PARSE_SCHEMA = ", ".join(
-    ["id variant"] + [f"{f} variant" for f in SCALAR_FIELDS] + [f"{k} variant" for k in CHILD_KINDS]
+    ["id variant"] + [f"{f} variant" for f in SCALAR_FIELDS] + [f"{k} array<variant>" for k in CHILD_KINDS]
     + ["_corrupt string"])
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -45,7 +46,7 @@ _CHECK_MESSAGES = (
     "starts with a byte-order mark",
     "not exactly one JSON value",
     "top-level JSON value is not an object",
-    "malformed JSON object",
+    "malformed JSON object, or a list field that is not a list",
     "missing id",
     "id is not a 64-bit integer",
     *[f"{f} is not a string" for f in SCALAR_FIELDS],
@@ -55,7 +56,6 @@ _CHECK_MESSAGES = (
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _STRING_TYPES = ("STRING", "VOID")
-_LIST_TYPES = ("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
 
 
 def parse_capture_date(s) -> Column:
@@ -96,7 +96,8 @@ def parse_captures(df: DataFrame, content: str = "content") -> DataFrame:
         id_value.isNull(),
     ]
     checks += [j[f].isNotNull() & ~F.schema_of_variant(j[f]).isin(*_STRING_TYPES) for f in SCALAR_FIELDS]
-    checks += [j[k].isNotNull() & ~F.schema_of_variant(j[k]).isin(*_LIST_TYPES) for k in CHILD_KINDS]
+    checks += [~F.forall(j[k], lambda v: v.isNull() | F.schema_of_variant(v).isin(*_STRING_TYPES)) & j[k].isNotNull()
+               for k in CHILD_KINDS]
     fail = F.coalesce(*[F.when(F.coalesce(c, F.lit(True)), F.lit(i + 1)) for i, c in enumerate(checks)], F.lit(0))
     stage1 = df.select(*others, fail.alias("_fail"), j.alias("_j"), id_value.alias("_id"))
 
@@ -108,7 +109,7 @@ def parse_captures(df: DataFrame, content: str = "content") -> DataFrame:
         value = F.when(ok, F.variant_get(F.col("_j")[f], "$", "string"))
         fields.append((parse_capture_date(value) if f == "timestamp" else value).alias(f))
     for k in CHILD_KINDS:
-        arr = F.coalesce(F.variant_get(F.col("_j")[k], "$", "array<string>"), empty)
+        arr = F.coalesce(F.transform(F.col("_j")[k], lambda v: F.variant_get(v, "$", "string")), empty)
         fields.append(F.when(ok, arr).alias(k))
     error = F.when(~ok, F.substring(F.element_at(messages, F.col("_fail")), 1, MAX_ERROR_CHARS))
     return stage1.select(*others, *fields, error.alias("error_msg"))

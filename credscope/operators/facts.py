@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from credscope.functions.columns import present
 from credscope.operators.frequency import password_frequency
 from credscope.schemas import CHILD_KINDS
+from credscope.session import stored_once
 from credscope.sources.tables import BaseTables
 
 COUNT_COLUMN = {
@@ -48,17 +49,17 @@ def weak_passwords(passwords: DataFrame, threshold: int = DEFAULT_WEAK_THRESHOLD
 
 
 def weak_tokens(passwords: DataFrame, threshold: int = DEFAULT_WEAK_THRESHOLD) -> DataFrame:
-    """Just the weak tokens: a partial-aggregated count per token, filtered."""
-    return (passwords.where(present("password")).groupBy("password")
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > F.lit(threshold)).select("password"))
+    """Just the weak tokens: a partial-aggregated count per token, filtered and stored."""
+    return stored_once(passwords.where(present("password")).groupBy("password")
+            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > F.lit(threshold)).select("password"), "weak-tokens")
 
 
 def weak_device_ids(passwords: DataFrame, weak: DataFrame) -> DataFrame:
     """record_id of every passwords row holding a weak token (repeats kept).
 
-    A left-semi join: adaptive execution broadcasts the weak set when it is
-    small, so the large passwords table is not shuffled by token; when the
-    set is large it falls back to a shuffled join with skew splitting.
+    ``weak`` is a stored table, so Spark knows its size: a small one is
+    broadcast and the large passwords table is not shuffled by token; a large
+    one is joined by a shuffle with skew splitting.
     """
     return passwords.join(weak, "password", "left_semi").select("record_id")
 
@@ -126,12 +127,15 @@ def flag_weak_records(tables: BaseTables, threshold: int = DEFAULT_WEAK_THRESHOL
 
 
 def devices_without_credentials(tables: BaseTables) -> DataFrame:
-    """(id, country, timestamp) of records with no child row of any kind."""
+    """(id, country, timestamp) of records with no child row of any kind.
+
+    Device ids are combined before the shuffle, so a device with very many child rows costs one row per task.
+    """
     ids = None
     for kind in CHILD_KINDS:
         part = tables.child(kind).select(F.col("record_id").alias("id")).where(F.col("id").isNotNull())
         ids = part if ids is None else ids.unionByName(part)
-    return tables.records.join(ids, "id", "left_anti").select("id", "country", "timestamp")
+    return tables.records.join(ids.distinct(), "id", "left_anti").select("id", "country", "timestamp")
 
 
 def within_device_password_reuse(passwords: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from credscope.functions.columns import utc_date
 from credscope.functions.record_json import SCALAR_FIELDS, parse_captures
 from credscope.schemas import CHILD_KINDS
+from credscope.session import stored_once
 
 DEFAULT_START = 414700
 _NUMBERED_NAME = r"\A[0-9]{7,}\.json\z"
@@ -63,11 +64,11 @@ def distinct_listing(rows: DataFrame) -> DataFrame:
     when no name repeats (a real folder never lists a path twice) the rows
     are returned as they are and file contents are scanned once.  Otherwise
     rows of unrepeated names pass through without moving, and rows of
-    repeated names are found by a join with the repeated-name set (broadcast
-    by adaptive execution when small) and deduplicated by a hash distinct.
+    repeated names are found by a join with the stored set of repeated names
+    (broadcast when small) and deduplicated by a hash distinct.
     """
-    repeated = (rows.select("filename").groupBy("filename").agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > F.lit(1)).select("filename", F.lit(True).alias("_repeated")))
+    repeated = stored_once(rows.select("filename").groupBy("filename").agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > F.lit(1)).select("filename", F.lit(True).alias("_repeated")), "repeated-names")
     if repeated.limit(1).count() == 0:
         return rows
     flagged = rows.join(repeated, "filename", "left")
@@ -147,7 +148,7 @@ def file_arrival_daily(record_files: DataFrame) -> DataFrame:
 def failed_files_in_drop(record_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """(filename, processed_at, valid_now): ledger failures that are numbered files of the drop."""
     failed = ledger.where(F.col("success") == F.lit(False)).select("filename", "processed_at")
-    drop = record_files.join(failed.select("filename"), "filename", "left_semi")
+    drop = record_files.join(stored_once(failed.select("filename"), "failed-names"), "filename", "left_semi")
     validity = validate_files(drop).select("filename", F.col("is_valid").alias("valid_now"))
     return failed.join(validity, "filename")
 

@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credscope.functions.record_json import MAX_ERROR_CHARS
-from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing, validate_files
+from credscope.operators.files import DEFAULT_START, contiguous_run, file_number, numbered_listing, validate_files
 from credscope.plans.concurrency import run_all
 from credscope.plans.store import Store
 from credscope.schemas import CHILD_KINDS, CHILD_VALUE_COLUMN
+from credscope.session import stored_once
 
 RECORD_FIELDS = ("device_ip_addr", "timestamp", "country", "keyboard")
 
@@ -92,40 +93,42 @@ def ingest_drop(store: Store, record_files: DataFrame, start: int = DEFAULT_STAR
     """Load the drop into ``store``; returns (files_seen, records_inserted, files_with_errors).
 
     ``max_files_per_batch`` cuts the run into batches of consecutive file
-    numbers, each committed on its own; a batch's pending names are then
-    bounded, so they are broadcast to pick the batch's files from the drop; ``max_batches`` ends the run early
+    numbers, each committed on its own; ``max_batches`` ends the run early
     (a later run resumes).  ``stop_after_tables`` makes the first batch
     stop after writing that many tables, without its ledger or commit.
     """
-    spark = record_files.sparkSession
     run_id = uuid.uuid4().hex
     numbered = numbered_listing(record_files)
     run = contiguous_run(numbered, start).select("filename", "file_no")
     size = max_files_per_batch or (1 << 62)
     run = run.withColumn("chunk", F.floor((F.col("file_no") - F.lit(start)) / F.lit(size)).cast("long"))
-    run = run.checkpoint(eager=True)
-    chunk_sizes = {r["chunk"]: r["n"] for r in run.groupBy("chunk").agg(F.count(F.lit(1)).alias("n")).collect()}
-    done = 0
-    for chunk in sorted(chunk_sizes):
-        if max_batches is not None and done >= max_batches:
-            break
-        ledger = store.table("processed_files")
-        pending = run.where(F.col("chunk") == F.lit(chunk)).join(ledger.select("filename"), "filename", "left_anti")
-        batch = store.next_batch()
-        if max_files_per_batch is not None:
-            pending = F.broadcast(pending)
-        _ingest_batch(store, batch, run_id, record_files, pending, chunk_sizes[chunk], now,
+    chunks = run.groupBy("chunk").agg(F.count(F.lit(1)).alias("files"), F.min("file_no").alias("first"),
+                                      F.max("file_no").alias("last")).orderBy("chunk").collect()
+    for done, chunk in enumerate(chunks[:max_batches]):
+        contents = _pending_contents(record_files, store.table("processed_files"), chunk["first"], chunk["last"])
+        _ingest_batch(store, store.next_batch(), run_id, contents, chunk["files"], now,
                       stop_after_tables if done == 0 else None)
-        done += 1
     return store.commits().where(F.col("run_id") == F.lit(run_id)).agg(
         F.coalesce(F.sum("files_seen"), F.lit(0)).cast("long").alias("files_seen"),
         F.coalesce(F.sum("records_inserted"), F.lit(0)).cast("long").alias("records_inserted"),
         F.coalesce(F.sum("files_with_errors"), F.lit(0)).cast("long").alias("files_with_errors"))
 
 
-def _ingest_batch(store: Store, batch: int, run_id: str, record_files: DataFrame, pending: DataFrame,
-                  files_seen: int, now, stop_after_tables: int | None) -> None:
-    contents = record_files.join(pending.select("filename"), "filename", "left_semi")
+def _pending_contents(record_files: DataFrame, ledger: DataFrame, first: int, last: int) -> DataFrame:
+    """Listing rows numbered ``first`` to ``last`` that the ledger does not name.
+
+    Files are picked by their number.  Only the ledger's numbers within that range are joined, so file
+    contents are not shuffled to find the pending ones.
+    """
+    def numbered(files: DataFrame) -> DataFrame:
+        return files.withColumn("_no", file_number()).where(F.col("_no").between(first, last))
+
+    named = stored_once(numbered(ledger.select("filename")).select("_no"), "ledger-numbers")
+    return numbered(record_files).join(named, "_no", "left_anti").drop("_no")
+
+
+def _ingest_batch(store: Store, batch: int, run_id: str, contents: DataFrame, files_seen: int, now,
+                  stop_after_tables: int | None) -> None:
     validated = validate_files(contents).checkpoint(eager=True)
     valid = validated.where(F.col("is_valid"))
     outputs = [("records", new_records(valid, store.table("records")))]

@@ -22,14 +22,12 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credscope.schemas import BASE_TABLES, CHILD_KINDS, table_schema
-from credscope.session import is_local_path, local_path
 from credscope.sources.tables import table_path
 
 COMMITS = "_commits"
@@ -45,22 +43,18 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def _fs_path(spark: SparkSession, path: str):
+    """The file system Spark itself uses for ``path`` (the cluster's default one without a scheme), and the path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
     fs, jpath = _fs_path(spark, path)
     return fs.exists(jpath)
 
 
 def _list_names(spark: SparkSession, path: str) -> list[str]:
-    if is_local_path(path):
-        folder = local_path(path)
-        return os.listdir(folder) if os.path.isdir(folder) else []
     fs, jpath = _fs_path(spark, path)
     if not fs.exists(jpath):
         return []

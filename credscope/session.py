@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,6 +69,17 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    For the small side of a join whose size Spark would estimate from the large table it comes from: the
+    stored table has its true size, so it is broadcast if it is small and the large side stays where it is.
+    """
+    path = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local helpers can use the path."""
     if path.startswith("file://"):
