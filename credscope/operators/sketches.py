@@ -1,7 +1,10 @@
 """Approximate aggregates for fast dashboards.
 
-* distinct devices and tokens: HyperLogLog++ (``approx_count_distinct``),
-  a fixed-size sketch per group merged across tasks;
+* distinct devices for each service domain: a HyperLogLog sketch that lists its
+  values while they are few, so the many small domains cost little and are
+  counted practically exactly;
+* distinct tokens: HyperLogLog++ (``approx_count_distinct``), one fixed-size
+  sketch merged across tasks;
 * heavy-hitter tokens: frequent-item candidates (a mergeable Misra-Gries
   summary of at most ``1/support`` items, so the candidate set has a proven
   size bound and is broadcast), then an exact count of just those
@@ -23,11 +26,14 @@ from credscope.sources.tables import BaseTables
 DEFAULT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_distinct_devices_per_service_domain(services: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(base_domain, leak_count, approx_records): exact rows, estimated distinct devices."""
+def approx_distinct_devices_per_service_domain(services: DataFrame, log_size: int = 14) -> DataFrame:
+    """(base_domain, leak_count, approx_records): exact rows, estimated distinct devices.
+
+    A full sketch has ``2 ** log_size`` registers; 14 gives a standard error below 1%.
+    """
     return service_base_domains(services).groupBy("base_domain").agg(
         F.count(F.lit(1)).alias("leak_count"),
-        F.approx_count_distinct("record_id", rsd).cast("double").alias("approx_records"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("record_id", log_size)).cast("double").alias("approx_records"))
 
 
 def approx_distinct_passwords(passwords: DataFrame, rsd: float = 0.005) -> DataFrame:

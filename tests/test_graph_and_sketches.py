@@ -133,3 +133,12 @@ def test_long_chain_is_one_component(spark, order):
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (1000, 1000)], "a long, b long")
     got = {r.node: r.component_id for r in graph.connected_components(links).collect()}
     assert got == dict.fromkeys(nodes, 0) | {1000: 1000}
+
+
+def test_few_devices_of_a_domain_are_counted_exactly(spark):
+    """Made-up services: domain n is used by n devices, each named twice."""
+    rows = [(d, f"https://site{n}.test/") for n in range(1, 60) for d in range(n)] * 2
+    services = spark.createDataFrame(rows, "record_id long, service_url string")
+    got = {r.base_domain: (r.leak_count, round(r.approx_records))
+           for r in sketches.approx_distinct_devices_per_service_domain(services).collect()}
+    assert got == {f"site{n}.test": (2 * n, n) for n in range(1, 60)}

@@ -7,6 +7,9 @@ import re
 import pytest
 
 from credscope import jobs
+from credscope.operators.files import validate_files
+from credscope.plans.ingest import _pending_contents
+from credscope.sources.tables import load_ledger, load_record_files
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -43,3 +46,30 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     assert re.search(r"FileScan parquet \[id#\d+L,timestamp#\d+,country#\d+\]", plan)
     assert re.search(r"FileScan parquet \[record_id#\d+L,domain#\d+\]", plan)
     assert "EqualTo(country,US)" in plan and "(timestamp#" in plan
+
+
+@pytest.fixture()
+def small_broadcasts(spark):
+    """Broadcasts of at most 20 kB, so that these tables behave like large ones."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return _plan(df)
+
+
+def test_weak_tokens_leave_passwords_in_place(spark, small_broadcasts):
+    plan = _final_plan(jobs.flag_weak_records(spark, data_dir("sf0.1")))
+    assert "BroadcastHashJoin [password#" in plan
+    assert "hashpartitioning(password#" not in plan
+
+
+def test_file_contents_are_not_shuffled_to_find_files(spark, small_broadcasts):
+    files, ledger = load_record_files(spark, data_dir("sf0.1")), load_ledger(spark, data_dir("sf0.1"))
+    plan = _final_plan(validate_files(files).select("filename", "is_valid"))
+    assert not re.search(r"hashpartitioning\(filename#\d+, \d+\)", plan)
+    pending = _pending_contents(files, ledger, 414700, 414900)
+    assert "hashpartitioning" not in _final_plan(pending)
