@@ -120,3 +120,13 @@ def test_strict_json_cases(spark):
         assert got[name].is_valid == (want is not None), (body, got[name].error_msg)
         if want is not None:
             assert got[name].id == want[0]
+
+
+def test_a_list_may_be_longer_than_128_megabytes(spark):
+    """One made-up file of 140 MB with 1,400,000 tokens."""
+    if spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() < 6 << 30:
+        pytest.skip("needs a heap of 6 GB: start with PYSPARK_SUBMIT_ARGS='--driver-memory 8g pyspark-shell'")
+    body = "concat('{\"id\":1,\"passwords\":[\"\"', repeat(concat(',\"', repeat('x', 97), '\"'), 1400000), ']}')"
+    files = spark.range(1).selectExpr("'0000001.json' AS filename", f"CAST({body} AS BINARY) AS content")
+    row = validate_files(files, dedupe=False).selectExpr("is_valid", "error_msg", "size(passwords) AS n").first()
+    assert (row.is_valid, row.error_msg, row.n) == (True, None, 1400001)
