@@ -22,16 +22,24 @@ from pyspark.sql import types as T
 
 BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
-    "blockquote pre figure figcaption header footer nav aside form fieldset address details summary center".split())
+    "blockquote pre figure figcaption header footer nav aside form fieldset address details summary center "
+    "dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset("head title script style noscript template iframe object svg canvas math button select textarea "
-                    "nav aside footer form dialog menu audio video".split())
+INVISIBLE = frozenset("head title script style noscript template iframe object svg canvas math button select textarea "
+                      "audio video".split())
+SURROUNDING = frozenset("nav aside footer form dialog menu".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice popup modal overlay newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs "
-    "comment comments disqus replies respond share sharing social related recommended footer pagination pager "
-    "login signup search toolbar masthead".split())
-"""Words of a class, id or role that mark an element as not part of the article."""
+    "share sharing social related recommended footer pagination pager login signup search toolbar masthead".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+"""Words of a class, id or role that mark an element as not part of the article; comments may outgrow the article."""
+PLAIN_NAMES = frozenset(
+    "site main page post posts article entry global top bottom left right upper lower header primary secondary wrapper "
+    "wrap container box block area section list item items links buttons bar widget inner outer form text title".split())
+"""Words that may stand beside those in one name; any other word, as in ``has-sidebar``, gives the name another sense."""
+MOST = 2 / 3
+"""Share of a page's text from which an element is the page itself, whatever it is called."""
 ARTICLE = frozenset(("article", "main"))
 
 SMOOTHING = (0.25, 0.5, 0.25)
@@ -42,84 +50,134 @@ _PUNCTUATION = re.compile(r"[,.;:!?…。，、！？；：¿¡]")
 _NAME = re.compile(r"[^a-z0-9]+")
 
 
+_CELLS, _ROWS, _PARTS = frozenset(("td", "th")), frozenset(("tr",)), frozenset(("thead", "tbody", "tfoot", "caption"))
+_TERMS = frozenset(("dt", "dd"))
+_TABLE, _NOT_LOOSE = frozenset(("table",)), BLOCKS - {"div", "p", "address", "li", "dt", "dd"}
+ENDS = {
+    # start tag: open elements that it ends, elements beyond which it ends none
+    "li": (frozenset(("li",)), _NOT_LOOSE), **dict.fromkeys(_TERMS, (_TERMS, _NOT_LOOSE)),
+    **dict.fromkeys(_CELLS, (_CELLS, _TABLE)), "tr": (_ROWS | {"caption"}, _TABLE),
+    **dict.fromkeys(_PARTS, (_PARTS, _TABLE)),
+}
+"""End tags that pages may leave out, besides that of a paragraph, which any block ends."""
+
+SHOWN, MARKED, COMMENTS, HIDDEN = range(4)
+
+
+def _named(value: str) -> int:
+    """What the names of a class, id or role say about an element."""
+    for name in value.lower().split():
+        words = {w for w in _NAME.split(name) if w and not w.isdigit()}
+        unwanted = words & (SKIPPED_NAMES | COMMENT_NAMES)
+        if unwanted and words - unwanted <= PLAIN_NAMES:
+            return MARKED if unwanted.isdisjoint(COMMENT_NAMES) else COMMENTS
+    return SHOWN
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, element ids of the path, text, characters inside links) for each block of visible text."""
+    """Collects (path, element ids of the path, text, characters inside links) for each block of text.
+
+    Elements that are not part of the article are open elements like all others,
+    so they end where a browser ends them, with or without an end tag.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int]] = []
-        self.skipping: list[str] = []
-        self.links = self.seen = self.linked = 0
+        self.stack: list[tuple[str, int, int]] = []
+        self.hidden = self.links = self.seen = self.linked = 0
         self.text: list[str] = []
         self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str, int]] = []
+        self.marked: dict[int, int] = {}
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((tuple(t for t, _ in self.stack), tuple(n for _, n in self.stack), text, self.linked))
+            path = [e for e in self.stack if e[0] in BLOCKS]
+            self.blocks.append((tuple(e[0] for e in path), tuple(e[1] for e in path), text, self.linked))
         self.text, self.linked = [], 0
 
-    def leave(self, tag: str) -> None:
-        """Close the innermost open ``tag`` and all that is open inside it."""
+    def leave(self, tags: frozenset[str], barriers: frozenset[str] = frozenset()) -> None:
+        """Close the innermost open element of ``tags`` and all that is open inside it."""
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
+            if self.stack[i][0] in tags:
+                if any(e[0] in BLOCKS for e in self.stack[i:]):
+                    self.end_block()
+                self.hidden -= sum(e[2] == HIDDEN for e in self.stack[i:])
                 del self.stack[i:]
                 return
+            if self.stack[i][0] in barriers:
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.append(tag)
-            return
         if tag in VOID:
             self.text.append(" ")
             return
-        if self.unwanted(tag, attrs):
-            self.end_block() if tag in BLOCKS else self.text.append(" ")
-            self.skipping.append(tag)
-            return
-        if tag == "a":
-            self.links += 1
         if tag in BLOCKS:
             self.end_block()
-            inside = [t for t, _ in self.stack]
-            if "p" in inside:
-                self.leave("p")
-            elif inside and inside[-1] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
-                self.stack.pop()
+            self.leave(frozenset(("head",)))
+            self.leave(frozenset(("p",)))
+            if tag in ENDS:
+                self.leave(*ENDS[tag])
+        kind = self.kind(tag, attrs)
+        if tag == "a":
+            self.links += 1
+        if kind and tag not in BLOCKS:
+            self.text.append(" ")
+            kind = HIDDEN
+        if kind or self.hidden or tag in BLOCKS:
             self.seen += 1
-            self.stack.append((tag, self.seen))
-
-    def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or tag == "header" and not any(t in ARTICLE for t, _ in self.stack):
-            return True
+            self.stack.append((tag, self.seen, kind))
+            self.hidden += kind == HIDDEN
+            if kind in (MARKED, COMMENTS):
+                self.marked[self.seen] = kind
+
+    def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in INVISIBLE:
+            return HIDDEN
         if tag in ("html", "body", *ARTICLE):
-            return False
+            return SHOWN
+        kind = MARKED if tag in SURROUNDING or tag == "header" and not any(e[0] in ARTICLE for e in self.stack) else SHOWN
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(_NAME.split(value.lower())):
-                return True
+                return HIDDEN
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
-                return True
-        return False
+                return HIDDEN
+            if name in ("class", "id", "role") and value:
+                kind = max(kind, _named(value))
+        return kind
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.pop()
-            return
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCKS:
             self.end_block()
-            self.leave(tag)
+        self.leave(frozenset((tag,)))
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
+        if not self.hidden:
             self.text.append(data)
             if self.links:
                 self.linked += len(data)
 
+    def shown(self) -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+        """The blocks outside marked elements.
+
+        An element with most of the page's text outside links, and no article beside it, is not left out.
+        """
+        held: dict[int, int] = defaultdict(int)
+        articles: dict[int, int] = defaultdict(int)
+        total = in_articles = 0
+        for path, ids, text, linked in self.blocks:
+            own, article = len(text) - min(linked, len(text)), not ARTICLE.isdisjoint(path)
+            total += own
+            in_articles += article
+            for i in ids:
+                if i in self.marked:
+                    held[i] += own
+                    articles[i] += article
+        left_out = {i for i, kind in self.marked.items()
+                    if kind == COMMENTS or held[i] <= MOST * total or articles[i] < in_articles}
+        return [b for b in self.blocks if left_out.isdisjoint(b[1])]
+
 
 def _smooth(values: list[float]) -> list[float]:
     padded = [values[0], *values, values[-1]]
@@ -132,7 +190,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.blocks if b[3] < 0.6 * len(b[2]) or any(t in ARTICLE for t in b[0])]
+    blocks = [b for b in parser.shown() if b[3] < 0.6 * len(b[2]) or any(t in ARTICLE for t in b[0])]
     if not blocks:
         return ""
     total: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])

@@ -110,6 +110,22 @@ def test_main_text_without_article_element():
     assert got.count("\n") == 2 and "Menu" not in got and "Tiny" not in got
 
 
+LONG = "One long sentence, with commas, and more of it. " * 4
+
+
+def test_unwanted_elements_end_without_end_tags():
+    page = f"<body><p class='notice'>Note<p>{LONG}<ul><li class='ad'>Buy<li>{LONG}</ul><p>{LONG}"
+    assert main_text(f"<head><title>T</title>{page}") == main_text(f"{page}</body>") == "\n".join([LONG.strip()] * 3)
+    assert main_text("<p>One <span class='share'>Share</span> and <script>1</script>two.</p>") == "One and two."
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='no-sidebar'", "form", "div id='banner'"])
+def test_wrapper_of_the_page_is_kept(wrapper):
+    page = f"<body><{wrapper}><p>{LONG}</p><p>{LONG}</p><div class='site-footer'>End, at last.</div></{wrapper.split()[0]}>"
+    assert main_text(f"{page}<div class='post-comments'><p>{LONG * 9}</p></div>" if "sidebar" in wrapper else page) \
+        == "\n".join([LONG.strip()] * 2)
+
+
 def test_main_text_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, "u", "x"), (2, "", None, "x"), (3, "plain", "u", "x"), (3, "plain", "u", "x"),
                                    (4, "<br><img>", "u", "x")], "page_id long, html string, url string, text string")
