@@ -4,12 +4,13 @@ The visible text of a page is cut into blocks, each with its root-to-leaf path
 of block-level tags.  All blocks of one path share that path's ratios: mean
 text length and mean punctuation.  Along the page both ratios are smoothed over
 neighbouring blocks, fused into one score, and paths above a threshold count as
-content.  The element that holds most of the content then gives the main text,
-with its headings and short paragraphs, which ratios alone would lose.
+content.  All of it is returned, wherever it stands, with the headings and short
+paragraphs beside it, which ratios alone would lose.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -41,6 +42,9 @@ PLAIN_NAMES = frozenset(
 MOST = 2 / 3
 """Share of a page's text from which an element is the page itself, whatever it is called."""
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+BOXES = frozenset("html body article main section div aside nav footer form fieldset details center dialog td th".split())
+"""Elements that lay out a page; the other block elements mark up text."""
 
 SMOOTHING = (0.25, 0.5, 0.25)
 THRESHOLD = 0.3
@@ -184,6 +188,34 @@ def _smooth(values: list[float]) -> list[float]:
     return [sum(w * v for w, v in zip(SMOOTHING, padded[i:i + 3])) for i in range(len(values))]
 
 
+def _box(path: tuple[str, ...], ids: tuple[int, ...]) -> tuple[int, ...]:
+    """The element that a block stands in, beyond those that only mark up text; a list or table stands in its parent."""
+    return ids[:next((i for i in range(len(path), 0, -1) if path[i - 1] in BOXES), 0)]
+
+
+def _with_companions(blocks: list[tuple], content: list[bool]) -> list[int]:
+    """Positions of all content blocks, and of the headings and short texts that belong to them.
+
+    A heading belongs to the text after it.  Other blocks belong to the content
+    if they stand in the same element, or in one around it that is itself within
+    the smallest element, or the article, with all of the content.
+    """
+    boxes = [_box(path, ids) for path, ids, _, _ in blocks]
+    own = [box for box, chosen in zip(boxes, content) if chosen]
+    articles = [i + 1 for (path, _, _, _), chosen in zip(blocks, content) if chosen
+                for i, tag in enumerate(path) if tag in ARTICLE]
+    common = min([len(os.path.commonprefix(own)), *articles])
+    around = {box[:n] for box in set(own) for n in range(common, len(box) + 1)}
+    kept, follows = [], False
+    for i in range(len(blocks) - 1, -1, -1):
+        heading = blocks[i][0][-1:] and blocks[i][0][-1] in HEADINGS
+        chosen = content[i] or boxes[i] in around or heading and follows
+        if chosen:
+            kept.append(i)
+        follows = chosen
+    return kept[::-1]
+
+
 def main_text(html: str) -> str:
     """The article of one page, its blocks joined by line feeds; empty if the page has no text."""
     parser = _Blocks()
@@ -205,14 +237,13 @@ def main_text(html: str) -> str:
     for (path, _, _, _), length, mark in zip(blocks, lengths, marks):
         fused[path] = max(fused[path], length * (1 + mark))
     least = THRESHOLD * max(fused.values())
-    weight: dict[tuple[int, ...], int] = defaultdict(int)
-    for path, ids, text, _ in blocks:
-        article = next((i for i, t in enumerate(path) if t in ARTICLE), None)
-        holder = ids[:article + 1] if article is not None else ids[:-1] if path and path[-1] not in ("div", "body") else ids
-        if article is not None or fused[path] >= least:
-            weight[holder] += len(text) * (1 + 9 * (article is not None))
-    best = max(weight, key=lambda k: (weight[k], -len(k)))
-    return "\n".join(text for _, ids, text, _ in blocks if ids[:len(best)] == best)
+    inside = [not ARTICLE.isdisjoint(path) for path, _, _, _ in blocks]
+    content = [article or fused[path] >= least for article, (path, _, _, _) in zip(inside, blocks)]
+    weight = [sum(len(b[2]) for b, chosen, article in zip(blocks, content, inside) if chosen and article == side)
+              for side in (False, True)]
+    if 10 * weight[1] >= weight[0] and weight[1]:
+        content = inside
+    return "\n".join(blocks[i][2] for i in _with_companions(blocks, content))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",

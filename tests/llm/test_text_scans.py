@@ -113,6 +113,16 @@ def test_main_text_without_article_element():
 LONG = "One long sentence, with commas, and more of it. " * 4
 
 
+@pytest.mark.parametrize("page", [
+    "<div><div>{0}</div><div>{0}{0}</div></div><div><p>Tiny</p></div>",
+    "<div><section><h2>A</h2><p>{0}<p>Short.</section><section><h2>B</h2><p>{0}{0}</section></div><div>Tiny</div>",
+])
+def test_article_in_several_elements_is_whole(page):
+    got = main_text(f"<body>{page.format(LONG)}</body>").split("\n")
+    assert [t for t in got if len(t) > 9] == [LONG.strip(), (LONG * 2).strip()]
+    assert [t for t in got if len(t) < 9] == (["A", "Short.", "B"] if "section" in page else [])
+
+
 def test_unwanted_elements_end_without_end_tags():
     page = f"<body><p class='notice'>Note<p>{LONG}<ul><li class='ad'>Buy<li>{LONG}</ul><p>{LONG}"
     assert main_text(f"<head><title>T</title>{page}") == main_text(f"{page}</body>") == "\n".join([LONG.strip()] * 3)
