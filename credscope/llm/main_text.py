@@ -3,9 +3,10 @@
 The visible text of a page is cut into blocks, each with its root-to-leaf path
 of block-level tags.  All blocks of one path share that path's ratios: mean
 text length and mean punctuation.  Along the page both ratios are smoothed over
-neighbouring blocks, fused into one score, and paths above a threshold count as
+neighbouring blocks of one element, fused into one score, and paths above a threshold count as
 content.  All of it is returned, wherever it stands, with the headings and short
-paragraphs beside it, which ratios alone would lose.
+paragraphs beside it, which ratios alone would lose.  An article element raises
+the scores of its paths but does not make them content.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,10 +47,19 @@ ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 BOXES = frozenset("html body article main section div aside nav footer form fieldset details center dialog td th".split())
 """Elements that lay out a page; the other block elements mark up text."""
+LISTS = frozenset(("ul", "ol", "dl", "table"))
 
 SMOOTHING = (0.25, 0.5, 0.25)
 THRESHOLD = 0.3
 """Share of a page's best path score that a path needs to count as content."""
+ARTICLE_BONUS = 3
+"""Factor on the scores of paths inside an article element."""
+ARTICLE_WEIGHT = 10
+"""How much more a character of content weighs in an article element when it is settled whether that is the article."""
+LINKED = 0.6
+"""Share of link text from which a block is a link."""
+LINKED_PROSE = 120
+"""Characters from which a linked block of an article with punctuation is read as a paragraph."""
 
 _PUNCTUATION = re.compile(r"[,.;:!?…。，、！？；：¿¡]")
 _NAME = re.compile(r"[^a-z0-9]+")
@@ -188,19 +199,36 @@ def _smooth(values: list[float]) -> list[float]:
     return [sum(w * v for w, v in zip(SMOOTHING, padded[i:i + 3])) for i in range(len(values))]
 
 
-def _box(path: tuple[str, ...], ids: tuple[int, ...]) -> tuple[int, ...]:
-    """The element that a block stands in, beyond those that only mark up text; a list or table stands in its parent."""
-    return ids[:next((i for i in range(len(path), 0, -1) if path[i - 1] in BOXES), 0)]
+def _is_link(path: tuple[str, ...], _: tuple[int, ...], text: str, linked: int) -> bool:
+    """Whether a block only leads elsewhere; headings and whole paragraphs of an article may be links and text at once."""
+    if linked < LINKED * len(text) or path and path[-1] in HEADINGS:
+        return False
+    return ARTICLE.isdisjoint(path) or len(text) < LINKED_PROSE or len(_PUNCTUATION.findall(text)) < 2
 
 
-def _with_companions(blocks: list[tuple], content: list[bool]) -> list[int]:
+def _boxes(blocks: list[tuple]) -> list[tuple[int, ...]]:
+    """For each block the ids down to the element that it stands in, beyond those that only mark up text.
+
+    A cell is passed over for its own text, and an element that holds nothing but a list or table as well.
+    """
+    mixed = {i for path, ids, _, _ in blocks if LISTS.isdisjoint(path) for i in ids}
+    boxes = []
+    for path, ids, _, _ in blocks:
+        depth = len(path) - (path[-1:] in (("td",), ("th",)))
+        while depth and (path[depth - 1] not in BOXES
+                         or path[depth - 1] == "div" and ids[depth - 1] not in mixed and not LISTS.isdisjoint(path[depth:])):
+            depth -= 1
+        boxes.append(ids[:depth])
+    return boxes
+
+
+def _with_companions(blocks: list[tuple], boxes: list[tuple[int, ...]], content: list[bool]) -> list[int]:
     """Positions of all content blocks, and of the headings and short texts that belong to them.
 
     A heading belongs to the text after it.  Other blocks belong to the content
     if they stand in the same element, or in one around it that is itself within
     the smallest element, or the article, with all of the content.
     """
-    boxes = [_box(path, ids) for path, ids, _, _ in blocks]
     own = [box for box, chosen in zip(boxes, content) if chosen]
     articles = [i + 1 for (path, _, _, _), chosen in zip(blocks, content) if chosen
                 for i, tag in enumerate(path) if tag in ARTICLE]
@@ -222,7 +250,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.shown() if b[3] < 0.6 * len(b[2]) or any(t in ARTICLE for t in b[0])]
+    blocks = [b for b in parser.shown() if not _is_link(*b)]
     if not blocks:
         return ""
     total: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
@@ -231,19 +259,23 @@ def main_text(html: str) -> str:
         of[0] += 1
         of[1] += len(text)
         of[2] += len(_PUNCTUATION.findall(text))
-    lengths = _smooth([total[b[0]][1] / total[b[0]][0] for b in blocks])
-    marks = _smooth([total[b[0]][2] / total[b[0]][0] for b in blocks])
+    boxes = _boxes(blocks)
     fused: dict[tuple, float] = defaultdict(float)
-    for (path, _, _, _), length, mark in zip(blocks, lengths, marks):
-        fused[path] = max(fused[path], length * (1 + mark))
-    least = THRESHOLD * max(fused.values())
+    for _, run in groupby(range(len(blocks)), key=boxes.__getitem__):
+        paths = [blocks[i][0] for i in run]
+        lengths, marks = (_smooth([total[p][k] / total[p][0] for p in paths]) for k in (1, 2))
+        for path, length, mark in zip(paths, lengths, marks):
+            fused[path] = max(fused[path], length * (1 + mark))
     inside = [not ARTICLE.isdisjoint(path) for path, _, _, _ in blocks]
-    content = [article or fused[path] >= least for article, (path, _, _, _) in zip(inside, blocks)]
-    weight = [sum(len(b[2]) for b, chosen, article in zip(blocks, content, inside) if chosen and article == side)
+    least = THRESHOLD * max(fused.values())
+    weight = [sum(len(b[2]) for b, article in zip(blocks, inside) if article == side and fused[b[0]] >= least)
               for side in (False, True)]
-    if 10 * weight[1] >= weight[0] and weight[1]:
-        content = inside
-    return "\n".join(blocks[i][2] for i in _with_companions(blocks, content))
+    if ARTICLE_WEIGHT * weight[True] >= weight[False] and any(inside):
+        least = THRESHOLD / ARTICLE_BONUS * max(fused[b[0]] for b, article in zip(blocks, inside) if article)
+        content = [article and fused[b[0]] >= least for b, article in zip(blocks, inside)]
+    else:
+        content = [fused[b[0]] >= least for b in blocks]
+    return "\n".join(blocks[i][2] for i in _with_companions(blocks, boxes, content))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",

@@ -123,6 +123,17 @@ def test_article_in_several_elements_is_whole(page):
     assert [t for t in got if len(t) < 9] == (["A", "Short.", "B"] if "section" in page else [])
 
 
+def test_scores_choose_inside_the_article():
+    page = f"""<article><h1><a href='/'>Title</a></h1><p>Lead.</p><div><p>{LONG}</p><div>Buy now!</div><p>{LONG}</p>
+    <ul><li><a href='/1'>First other story</a><li><a href='/2'>Second</a></ul><div><table><tr><td>1<td>2</table></div>
+    <div><h3>Read next</h3><p>A teaser.</p></div><ul><li>Eggs<li>Milk</ul></div></article><div><p>{LONG}</p></div>"""
+    assert main_text(page).split("\n") == ["Title", "Lead.", LONG.strip(), LONG.strip(), "1", "2", "Eggs", "Milk"]
+
+
+def test_linked_paragraphs_of_an_article_stay():
+    assert main_text(f"<article><a href='/'><h2>T</h2><p>{LONG}</p></a></article>") == f"T\n{LONG.strip()}"
+
+
 def test_unwanted_elements_end_without_end_tags():
     page = f"<body><p class='notice'>Note<p>{LONG}<ul><li class='ad'>Buy<li>{LONG}</ul><p>{LONG}"
     assert main_text(f"<head><title>T</title>{page}") == main_text(f"{page}</body>") == "\n".join([LONG.strip()] * 3)
