@@ -10,6 +10,9 @@ plain license name.  Everything is a column expression.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscope.llm.expressions import find_spans, let
+from credscope.llm.license_names import FAMILIES, IDENTIFIERS, SENTENCES
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,7 +34,44 @@ PHRASES = {
 """License names that are always reported, with their labels."""
 
 NAME, VERSION, NOTICE = 0, 1, 2
-"""Priorities: a bare name, a name with its version or variant, a sentence of the license text itself."""
+"""Priorities: a bare name, a name with its version or variant, a sentence of the license itself or an SPDX identifier."""
+
+_OPERAND = r"[^ ]+(?: (?:[0-9][0-9a-c]*|only|or later|by|nc|sa|nd|pl|rl|b|c|clause|[^ ]+ exception)){0,6}"
+_TAG = (rf"(?:spdx license identifier (?:{_OPERAND} (?:or|and|with) ){{0,5}}"
+        r"|(?:spdx|opensource) org licenses? (?:licenses )?)")
+"""What stands before an SPDX identifier: a tag, with earlier parts of its expression, or the address of a license list."""
+
+
+def _literal(pattern: str) -> str:
+    """The longest run of plain words in a pattern."""
+    return max(re.split(r"\(.*?\)\??|\[.*?\]", pattern), key=len).strip()
+
+
+def _family_rules() -> Iterator[tuple[str, int, str, str]]:
+    for label, short, full, versions in FAMILIES:
+        for name in filter(None, (short, full)):
+            yield label, NAME, _literal(name), name
+            for version in versions:
+                number = re.sub(r"^(\S+) 0$", r"\1(?: 0)?", version.replace(".", " "))
+                yield (f"{label}-{version}", VERSION, _literal(name),
+                       rf"{name} ?(?:version |v ?)?{number}(?! [0-9][a-c]? )")
+
+
+def _identifier_rules() -> Iterator[tuple[str, int, str, str]]:
+    """A rule for each SPDX identifier; one that begins another does not match in its place."""
+    labels = {name.replace("-", " ").replace(".", " "): label or name
+              for name, _, label in (entry.partition("=") for entry in IDENTIFIERS)}
+    for words, label in labels.items():
+        longer = [other[len(words):] for other in labels if other.startswith(f"{words} ")]
+        yield label, NOTICE, f" {words} ", _TAG + words + (f"(?!(?:{'|'.join(longer)}) )" if longer else "")
+
+
+def _address_rules() -> Iterator[tuple[str, int, str, str]]:
+    for variant, others in (("by", "sa|nd|nc"), ("by sa", ""), ("by nd", ""), ("by nc", "sa|nd"), ("by nc sa", ""), ("by nc nd", "")):
+        yield (f"cc {variant}".replace(" ", "-"), VERSION, "creativecommons org",
+               f"creativecommons org licenses {variant}" + (f"(?! (?:{others}) )" if others else "") + "(?: [1-4] [05])?")
+    yield "cc0", VERSION, "creativecommons org", "creativecommons org publicdomain zero(?: 1 0)?"
+
 
 RULES = [
     # label, priority, keyword, pattern over lower-case words
@@ -72,16 +113,8 @@ RULES = [
     ("bsd", NOTICE, "source and binary", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("isc", NAME, "isc license", r"isc license"),
     ("isc", NOTICE, "hereby granted", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("mpl", NAME, "mozilla public", r"mozilla public license"),
-    ("mpl-1.1", VERSION, "mozilla public", r"mozilla public license (?:version |v)?1 1"),
-    ("mpl-2.0", VERSION, "mozilla public", r"mozilla public license (?:version |v)?2(?: 0)?"),
     ("mpl-2.0", NOTICE, "source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("epl", NAME, "eclipse public", r"eclipse public license"),
-    ("epl-1.0", VERSION, "eclipse public", r"eclipse public license (?:version |v)?1(?: 0)?"),
-    ("epl-2.0", VERSION, "eclipse public", r"eclipse public license (?:version |v)?2(?: 0)?"),
     ("edl", NAME, "eclipse distribution", r"eclipse distribution license"),
-    ("eupl", NAME, "european union public", r"european union public licen[cs]e"),
-    ("cddl", NAME, "common development and", r"common development and distribution license"),
     ("cpl", NAME, "common public license", r"common public license"),
     ("osl", NAME, "open software license", r"open software license"),
     ("afl", NAME, "academic free license", r"academic free license"),
@@ -119,15 +152,28 @@ RULES = [
     ("cc-by-nc", VERSION, "cc by", r"cc by nc(?: [1-4] [05])?"),
     ("cc-by-nc-sa", NOTICE, "cc by", r"cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc-nd", NOTICE, "cc by", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cecill-b", VERSION, "cecill b", r"cecill b"),
+    ("cecill-c", VERSION, "cecill c", r"cecill c"),
+    *[(label, NAME, f"{before} {name}", f"{before} {name}") for name, label in (("mit", "mit"), ("isc", "isc"), ("bsd", "bsd"))
+      for before in ("license", "licensed under", "under the")],
+    *[(label, NAME, f"{label} licensed", f"{label} licensed") for label in ("mit", "apache", "bsd", "isc")],
+    *_family_rules(), *_address_rules(), *[(label, NOTICE, keyword, pattern) for label, keyword, pattern in SENTENCES],
     ("proprietary", NAME, "all rights reserved", r"all rights reserved"),
     ("proprietary", NAME, "proprietary and confidential", r"proprietary and confidential"),
     ("public-domain", NAME, "public domain", r"(?:released|dedicated|placed) (?:in|into|to) the public domain"),
 ]
 """The rules in reading order; the priority, not the order, settles nested matches."""
 
+TAGS = ("spdx license identifier", "spdx org license", "opensource org license")
+TAGGED_RULES = list(_identifier_rules())
+"""Rules for texts that hold one of the tags."""
+
 GATE_WORDS = ("licen", "gpl", "apache", "creative", "cc0", "bsd", "wtfpl", "hereby", "unencumbered", "binary",
-              "reserved", "proprietary", "domain", "attribution", "free software", "source code")
-GATE_PATTERN = r"[cC][cC][\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[bB][yY]"
+              "reserved", "proprietary", "domain", "attribution", "free software", "source code",
+              "copyright", "endorse", "mentioning", "misrepresented", "historical")
+GATE_PATTERN = (r"[cC][cC][\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[bB][yY]|(?i)(?<![a-z0-9])(?:"
+                + "|".join(short for _, short, _, _ in FAMILIES if short)
+                + r"|under[^a-z0-9]+the[^a-z0-9]+(?:mit|isc)|nasa)")
 """A text with none of the words and no match of the pattern holds no match of any rule."""
 
 DETECTION = "struct<label:string,priority:int,start:int,end:int>"
@@ -173,6 +219,13 @@ def _outermost(found: Column) -> Column:
     return F.aggregate(ordered, start, step, lambda state: state["kept"])
 
 
+def _table(rules: list[tuple[str, int, str, str]]) -> Column:
+    """Rules as an array of structs, read from one string literal so that plans stay small."""
+    schema = "array<struct<label:string,priority:int,keyword:string,pattern:string>>"
+    fields = ("label", "priority", "keyword", "pattern")
+    return F.from_json(F.lit(json.dumps([dict(zip(fields, rule)) for rule in rules])), schema)
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License statements of each text: (id, n_words, names, detections).
 
@@ -185,20 +238,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     none = F.array().cast(f"array<{DETECTION}>")
-    rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(priority).alias("priority"),
-                               F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-                      for label, priority, keyword, pattern in RULES])
-    phrases = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(NAME).alias("priority"),
-                                 F.lit(phrase).alias("keyword"), F.lit(phrase).alias("pattern"))
-                        for phrase, label in PHRASES.items()])
+    rules, tagged_rules = _table(RULES), _table(TAGGED_RULES)
+    phrases = _table([(label, NAME, phrase, phrase) for phrase, label in PHRASES.items()])
 
     def matches(words: Column, table: Column) -> Column:
         gated = F.filter(table, lambda r: F.contains(words, r["keyword"]))
         return F.flatten(F.transform(gated, lambda r: _word_spans(words, r["pattern"], r["label"], r["priority"])))
 
     def closely(words: Column) -> Column:
+        tagged = F.when(reduce(or_, [words.contains(tag) for tag in TAGS]), matches(words, tagged_rules)).otherwise(none)
         return let(matches(words, phrases), lambda names: F.struct(
-            names.alias("names"), _outermost(F.concat(names, matches(words, rules))).alias("detections")))
+            names.alias("names"), _outermost(F.concat(names, matches(words, rules), tagged)).alias("detections")))
 
     lower = F.translate(text, _UPPER, _LOWER)
     words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), F.lit(" "))
@@ -213,7 +263,7 @@ def license_report(scanned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One summary row per scanned text: counts, labels and a confidence between 0 and 1.
 
     The confidence is that of the best detection: 0.7 for a bare name, 0.9 with
-    a version or variant, 1 for a sentence of the license itself, 0 for none.
+    a version or variant, 1 for a sentence of the license itself or an SPDX identifier, 0 for none.
     """
 
     def labels(column: Column) -> Column:

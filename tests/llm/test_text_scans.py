@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from credscope.llm.licenses import PHRASES, license_report, scan_licenses
+from credscope.llm.licenses import PHRASES, RULES, TAGGED_RULES, license_report, scan_licenses
 from credscope.llm.main_text import extract_main_text, main_text
 from credscope.llm.quality_rules import apply_quality_rules, measure_quality
 from credscope.llm.secrets import redact_secrets, scan_secrets, secret_report
@@ -51,6 +51,33 @@ def test_inner_license_match_is_suppressed(docs):
     assert found[5] == [("gpl-3", 0), ("gpl", 7)]
 
 
+def test_common_license_statements_are_found(spark):
+    statements = {
+        "# SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC\nint x;": "isc",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+        "SPDX-License-Identifier: OFL-1.1": "ofl", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit", "Under the _MPL_": "mpl", "EPL v1.0": "epl-1.0",
+        "the EUPL": "eupl", "CDDL 1.1": "cddl-1.1", "SSPL": "sspl", "Business Source License 1.1": "busl-1.1",
+        "BUSL-1.1": "busl-1.1", "LPPL 1.3c": "lppl-1.3c", "CeCILL-B": "cecill-b", "MPLv2": "mpl-2.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "a simple example": "",
+        "Mozilla Public License, version 1.1": "mpl-1.1", "Server Side Public License": "sspl",
+        "The above copyright notice and this permission notice shall be\nincluded in all copies or substantial portions "
+        "of the Software.": "mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(statements)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_report(scan_licenses(docs)).collect()}
+    assert {text: found[i] for i, text in enumerate(statements)} == statements
+
+
+def test_every_license_sentence_passes_the_first_search(spark):
+    rules = [*RULES, *TAGGED_RULES]
+    assert len(rules) == len(set(rules)) > 500
+    plain = [(label, pattern) for label, _, _, pattern in RULES if re.fullmatch("[a-z0-9 ]+", pattern)]
+    docs = spark.createDataFrame([(i, pattern) for i, (_, pattern) in enumerate(plain)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in license_report(scan_licenses(docs)).collect()}
+    assert [plain[i] for i in found if plain[i][0] not in found[i]] == []
+
+
 def test_secrets_match_plain_search(docs):
     assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
     rows = scan_secrets(docs).collect()
