@@ -32,6 +32,8 @@ from credscope.session import fresh_work_dir
 SPARE_FRAGMENTS = 4
 """Fragments beyond the possible differences; empty ones are not matched, and these make up for them."""
 BLOCK = 500
+SKETCH_BLOCK = 5000
+"""Holders of one fragment from which their sketches are compared in blocks."""
 _COLUMNS = 4096
 _GROUP_BYTES = 1 << 21
 _LEAST_BITS = 256
@@ -194,10 +196,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts.mapInArrow(sketch, f"id {kind}, n_shingles long, digest1 long, digest2 long, bits binary").write.parquet(path)
     sketches = spark.read.parquet(path)
     same = Window.partitionBy("signature")
+    least, most = F.min("digest").over(same), F.max("digest").over(same)
     shared = texts.select("text").mapInArrow(sign, "signature long, digest long") \
-        .select("digest", F.min("digest").over(same).alias("least"), F.max("digest").over(same).alias("most"),
-                F.bit_xor("digest").over(same).alias("holders")) \
-        .where("least <> most").select("digest", "holders").distinct()
+        .select("digest", least.alias("least"), most.alias("most"), F.bit_xor("digest").over(same).alias("sum"),
+                F.ceil(F.count("*").over(same) / SKETCH_BLOCK).cast("int").alias("blocks")) \
+        .where("least <> most").select("digest", F.xxhash64("least", "most", "sum", "blocks").alias("holders"), "blocks") \
+        .distinct()
     sketched = sketches.select(F.col("digest1").alias("digest"), "n_shingles", "bits").dropDuplicates(["digest"])
 
     def relate(table: pa.Table) -> pa.Table:
@@ -206,8 +210,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         digests = table.column("digest").to_numpy()
         return pa.table({"a": digests[some], "b": digests[root[some]]})
 
-    related = connected_components(
-        shared.join(sketched, "digest").groupBy("holders").applyInArrow(relate, "a long, b long"))
+    related = connected_components(_in_bounded_groups(shared.join(sketched, "digest"), percent)
+                                   .groupBy("holders", "level", "low", "high").applyInArrow(relate, "a long, b long"))
     families = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id")) \
         .join(related.select(F.col("node").alias("digest1"), F.col("component_id").alias("family")), "digest1") \
         .select("class_id", "family").checkpoint()
@@ -220,6 +224,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _in_bounded_groups(held: DataFrame, percent: int) -> DataFrame:
+    """Sets with the groups (holders, level, low, high) in which their sketches are compared.
+
+    Few holders are one group.  Many are parted by size, where each set is on
+    two levels and a similar pair shares one, and then into pairs of blocks.
+    """
+    many = F.col("blocks") > 1
+    level = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(101 / percent))).cast("int")
+    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    return held.withColumn("level", F.explode(F.when(many, F.array(level, level + 1)).otherwise(F.array(F.lit(-1))))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("digest", "n_shingles", "bits", "holders", "level",
+                F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"))
+
+
 def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """A spanning forest (a, b) of the links within each family."""
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from credscope.llm.compression_quality import fit_quality_model, keep_good, score_quality
 from credscope.llm.id_coder import decode_ids, encode_ids
 from credscope.llm.mixture import mix_sources, mixture_totals, repeat_to_mixture, share_out
-from credscope.llm.near_duplicates import near_duplicates, parity_sketch, possible_links
+from credscope.llm.near_duplicates import _in_bounded_groups, near_duplicates, parity_sketch, possible_links
 from credscope.llm.neighbours import nearest_neighbours
 from credscope.llm.packing import pack_documents
 from credscope.llm.token_files import read_token_files, write_token_files
@@ -132,6 +132,22 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
+def test_many_holders_of_a_fragment_are_compared_in_bounded_groups(spark):
+    sizes = [10, 12, 100, 124, 125, 1000, 1250]
+    rows = [(i, n, 7, blocks) for blocks in (1, 3) for i, n in enumerate(sizes, 10 * blocks)]
+    held = spark.createDataFrame(rows, "digest long, n_shingles long, holders long, blocks int") \
+        .withColumn("holders", F.col("blocks").cast("long")).withColumn("bits", F.lit(b"x"))
+    groups: dict[tuple, dict[int, int]] = {}
+    for r in _in_bounded_groups(held, 80).collect():
+        groups.setdefault((r.holders, r.level, r.low, r.high), {})[r.digest] = r.n_shingles
+    assert [sorted(g.values()) for key, g in groups.items() if key[0] == 1] == [sizes]
+    parted = [g for key, g in groups.items() if key[0] == 3]
+    assert all(max(g.values()) < 2 * min(g.values()) for g in parted)
+    for i, n in enumerate(sizes, 30):
+        for j, m in enumerate(sizes, 30):
+            assert 80 * max(n, m) > 100 * min(n, m) or any(i in g and j in g for g in parted)
+
+
 def test_neighbours_reach_recall_and_order_ties(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
