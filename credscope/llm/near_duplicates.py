@@ -29,8 +29,11 @@ from credscope.llm.shingles import mix, shingle_sets
 from credscope.operators.graph import connected_components
 from credscope.session import fresh_work_dir
 
-SPARE_FRAGMENTS = 4
-"""Fragments beyond the possible differences; empty ones are not matched, and these make up for them."""
+SPARE_FRAGMENTS, SPARE_FRAGMENTS_SMALL, SMALL_SET = 4, 16, 40
+"""Fragments beyond the possible differences; empty ones are not matched, and these make up for them.
+
+Sets below ``SMALL_SET`` members leave more fragments empty and get more of them.
+"""
 BLOCK = 500
 SKETCH_BLOCK = 5000
 """Holders of one fragment from which their sketches are compared in blocks."""
@@ -100,7 +103,8 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
         level = int(np.log(n / first) / np.log(growth))
         for own in (level, level + 1):
             largest = int(first * growth ** (own + 1)) + 1
-            count = np.uint64(2 * largest * (100 - percent) // most + SPARE_FRAGMENTS)
+            spare = SPARE_FRAGMENTS_SMALL if largest < SMALL_SET else SPARE_FRAGMENTS
+            count = np.uint64(2 * largest * (100 - percent) // most + spare)
             fragment = (members >> np.uint64(32)) * count >> np.uint64(32)
             begins = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
             sums = np.add.reduceat(scrambled, begins)

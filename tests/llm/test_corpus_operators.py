@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from credscope.llm.compression_quality import fit_quality_model, keep_good, score_quality
 from credscope.llm.id_coder import decode_ids, encode_ids
 from credscope.llm.mixture import mix_sources, mixture_totals, repeat_to_mixture, share_out
-from credscope.llm.near_duplicates import _in_bounded_groups, near_duplicates, parity_sketch, possible_links
+from credscope.llm.near_duplicates import _in_bounded_groups, near_duplicates, parity_sketch, possible_links, signatures
 from credscope.llm.neighbours import nearest_neighbours
 from credscope.llm.packing import pack_documents
 from credscope.llm.token_files import read_token_files, write_token_files
@@ -148,6 +148,14 @@ def test_many_holders_of_a_fragment_are_compared_in_bounded_groups(spark):
             assert 80 * max(n, m) > 100 * min(n, m) or any(i in g and j in g for g in parted)
 
 
+def test_short_similar_sets_share_a_signature():
+    """Texts of 13 words that differ in the last one have 9 shingles and share 8."""
+    draws = np.random.default_rng(11).integers(0, 1 << 63, (40_000, 10), dtype=np.uint64) << np.uint64(1)
+    missed = sum(set(signatures(np.sort(d[:9]), 80).tolist()).isdisjoint(signatures(np.sort(d[1:]), 80).tolist())
+                 for d in draws)
+    assert missed == 0
+
+
 def test_neighbours_reach_recall_and_order_ties(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
