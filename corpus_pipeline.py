@@ -30,9 +30,19 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Rows are told apart by number, so repeated and null ids are rows like all others.
+    """
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    groups = near_duplicates(numbered, "__row").select("__row", "component_id")
+    copies = groups.where("component_id <> __row")
+    members = groups.join(copies.select("component_id").distinct(), "component_id", "left_semi") \
+        .join(numbered.select("__row", "doc_id"), "__row")
+    kept = members.groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
+    dropped = members.select("__row").join(kept, "__row", "left_anti")
+    return numbered.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

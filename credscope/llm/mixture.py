@@ -152,5 +152,5 @@ def repeat_to_mixture(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id"
     """
     rows = pieces.groupBy(F.col(id_col).alias("__id")).agg(
         F.ceil(F.count_if(F.col("first_word") == 0) / F.count_distinct(F.struct("source", "place"))).alias("__times"))
-    return docs.join(rows.where("__times > 0"), F.col(id_col) == F.col("__id")) \
+    return docs.join(rows.where("__times > 0"), F.col(id_col).eqNullSafe(F.col("__id"))) \
         .withColumn("__time", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)

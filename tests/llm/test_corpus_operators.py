@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from credscope.llm.compression_quality import fit_quality_model, keep_good, score_quality
 from credscope.llm.id_coder import decode_ids, encode_ids
 from credscope.llm.mixture import mix_sources, mixture_totals, repeat_to_mixture, share_out
@@ -156,6 +157,16 @@ def test_short_similar_sets_share_a_signature():
     assert missed == 0
 
 
+def test_repeated_and_null_ids_are_handled_by_row(spark):
+    one, two, three = (" ".join(prose(300)) for _ in range(3))
+    rows = [(5, one), (5, one), (3, one), (5, two), (None, three), (None, three)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == sorted([(3, one), (5, two), (0, three)])
+    alone = docs.where("doc_id is null").limit(1)
+    assert repeat_to_mixture(alone, mix_sources(alone)).count() == 1
+
+
 def test_neighbours_reach_recall_and_order_ties(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
