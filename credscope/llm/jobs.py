@@ -21,6 +21,7 @@ from credscope.llm.near_duplicates import near_duplicates
 from credscope.llm.neighbours import nearest_neighbours
 from credscope.llm.packing import pack_documents
 from credscope.llm.quality_rules import apply_quality_rules, measure_quality
+from credscope.llm.repeated_lines import drop_repeated_lines
 from credscope.llm.secrets import scan_secrets, secret_report
 from credscope.llm.token_files import read_token_files, write_token_files
 from credscope.session import fresh_work_dir
@@ -100,3 +101,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "window", "step")
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to the others that share them, and the digest of what it keeps."""
+    kept = drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "most_docs")
