@@ -69,9 +69,8 @@ def perfect_hash(lines: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
     return displacements, taken
 
 
-def line_index(repeated: DataFrame) -> DataFrame:
-    """One row per shard over ``repeated`` (key, print, docs, keeper); ``shards`` is their number."""
-    shards = max(1, -(-repeated.count() // SHARD_LINES))
+def line_index(repeated: DataFrame, shards: int) -> DataFrame:
+    """One row per shard over ``repeated`` (key, print, docs, keeper)."""
     keeper = repeated.schema["keeper"].dataType.simpleString()
 
     def build(table: pa.Table) -> pa.Table:
@@ -83,7 +82,7 @@ def line_index(repeated: DataFrame) -> DataFrame:
 
     return repeated.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard") \
         .applyInArrow(build, f"shard long, displacements array<long>, prints array<long>, counts array<long>, "
-                             f"keepers array<{keeper}>").withColumn("shards", F.lit(shards))
+                             f"keepers array<{keeper}>")
 
 
 def drop_repeated_lines(docs: DataFrame, least_docs: int = 5, least_chars: int = 40, id_col: str = "doc_id",
@@ -104,16 +103,17 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 5, least_chars: int =
                        .select("id", "line.*"), "line-hashes")
     repeated = stored_once(held.groupBy("key", "print").agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
                            .where(F.col("docs") >= least_docs), "repeated-lines")
-    index = stored_once(line_index(repeated), "line-index")
+    shards = max(1, -(-repeated.count() // SHARD_LINES))
+    index = stored_once(line_index(repeated, shards), "line-index")
 
     bucket = F.pmod("print", F.size("displacements")) + 1
     place = F.pmod(F.xxhash64("key", F.element_at("displacements", bucket.cast("int"))), F.size("prints")) + 1
-    found = held.join(index, F.pmod(held["key"], index["shards"]) == index["shard"]) \
+    found = held.withColumn("shard", F.pmod("key", F.lit(shards))).join(index, "shard") \
         .withColumn("place", place.cast("int")) \
         .where((F.element_at("prints", F.col("place")) == F.col("print"))
                & ~F.element_at("keepers", F.col("place")).eqNullSafe(F.col("id"))) \
-        .groupBy("id").agg(F.collect_set("print").alias("dropped"),
-                           F.max(F.element_at("counts", F.col("place"))).alias("most_docs"))
+        .select("id", "print", F.element_at("counts", F.col("place")).alias("docs")) \
+        .groupBy("id").agg(F.collect_set("print").alias("dropped"), F.max("docs").alias("most_docs"))
     lines = _lines(F.col("text"))
     rest = F.filter(lines, lambda line: ~F.exists(F.array(line_key(line)), lambda k: (F.length(k) >= least_chars)
                     & F.array_contains("dropped", _hash(k)["print"])))
