@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # Leading labels removed once before a base domain is taken.
 BASE_PREFIXES = ("www", "m", "login", "accounts")
 
-_PREFIX_RE = r"(?s)\A(?:" + "|".join(BASE_PREFIXES) + r")\."
-_SCHEME_RE = r"\Ahttps?://"
 _WELL_FORMED_DOMAIN_RE = r"\A[a-z0-9.-]+\z"
 _IPV4_RE = r"\A([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
@@ -23,6 +21,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _without_start(c: Column, starts: list[str]) -> Column:
+    """``c`` without the first of ``starts`` that it begins with."""
+    return F.coalesce(*[F.when(c.startswith(s), F.substring(c, len(s) + 1, 1 << 30)) for s in starts], c)
+
+
 def present(c) -> Column:
     """True when the raw value is neither NULL nor the empty string."""
     c = _col(c)
@@ -52,8 +55,7 @@ def host(url) -> Column:
     text before the first ``/``, then lower-case.  Ports, user info and a
     query with no slash before it stay in.
     """
-    stripped = F.regexp_replace(_col(url), _SCHEME_RE, "")
-    return F.lower(F.substring_index(stripped, "/", 1))
+    return F.lower(F.substring_index(_without_start(_col(url), ["http://", "https://"]), "/", 1))
 
 
 def url_scheme(url) -> Column:
@@ -61,17 +63,22 @@ def url_scheme(url) -> Column:
     return F.lower(F.regexp_extract(_col(url), r"\A([A-Za-z][A-Za-z0-9+.-]*)://", 1))
 
 
-def base_domain(h) -> Column:
-    """Base domain by prefix strip and last two labels; no public suffixes.
+def without_prefix(h) -> Column:
+    """A host name without one leading ``www.``, ``m.``, ``login.`` or ``accounts.``."""
+    return _without_start(_col(h), [f"{p}." for p in BASE_PREFIXES])
 
-    Remove one leading ``www.``, ``m.``, ``login.`` or ``accounts.``; then if
-    the value ends with two non-empty dot-free labels joined by a dot keep
-    only those, else leave it unchanged.
-    """
-    no_prefix = F.regexp_replace(_col(h), _PREFIX_RE, "")
-    last_two = F.substring_index(no_prefix, ".", -2)
+
+def last_two_labels(h) -> Column:
+    """The last two dot-free labels of a name if neither is empty, else the whole name."""
+    h = _col(h)
+    last_two = F.substring_index(h, ".", -2)
     complete = last_two.contains(".") & ~last_two.startswith(".") & ~last_two.endswith(".")
-    return F.when(complete, last_two).otherwise(no_prefix)
+    return F.when(complete, last_two).otherwise(h)
+
+
+def base_domain(h) -> Column:
+    """Base domain by prefix strip and last two labels; no public suffixes."""
+    return last_two_labels(without_prefix(h))
 
 
 def strict_base_domain(d) -> Column:

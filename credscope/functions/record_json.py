@@ -28,9 +28,8 @@ MAX_ERROR_CHARS = 1000
 _PARSE_SCHEMA = ", ".join(
     ["id variant"] + [f"{f} variant" for f in SCALAR_FIELDS] + [f"{k} array<variant>" for k in CHILD_KINDS]
     + ["_corrupt string"])
-_PARSE_OPTIONS = {
+STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -39,7 +38,7 @@ _PARSE_OPTIONS = {
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
 }
-_BOM = bytes([0xEF, 0xBB, 0xBF])
+BYTE_ORDER_MARK = bytes([0xEF, 0xBB, 0xBF])
 _CHECK_MESSAGES = (
     "empty file",
     "not valid UTF-8",
@@ -80,7 +79,7 @@ def parse_captures(df: DataFrame, content: str = "content") -> DataFrame:
     others = [c for c in df.columns if c != content]
     raw = F.col(content)
     text = raw.cast("string")
-    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    j = F.from_json(text, _PARSE_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
     id_type = F.schema_of_variant(j["id"])
     id_text = F.when(id_type == F.lit("STRING"), F.variant_get(j["id"], "$", "string"))
     id_value = (F.when(id_type == F.lit("BIGINT"), F.variant_get(j["id"], "$", "bigint"))
@@ -88,7 +87,7 @@ def parse_captures(df: DataFrame, content: str = "content") -> DataFrame:
     checks: list[Column] = [
         F.length(raw) == F.lit(0),
         ~F.is_valid_utf8(text),
-        F.substring(raw, 1, 3) == F.lit(_BOM),
+        F.substring(raw, 1, 3) == F.lit(BYTE_ORDER_MARK),
         F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) != F.lit(1),
         ~text.rlike(r"\A[ \t\r\n]*\{"),
         j.isNull() | j["_corrupt"].isNotNull(),

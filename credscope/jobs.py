@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscope.operators import clean, facts, files, frequency, graph, profiles, reports, sketches
+from credscope.operators import clean, cooccurrence, facts, field_profile, files, frequency, graph, profiles, reports, sketches
 from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing
-from credscope.plans import ingest, maintenance
+from credscope.plans import exports, exposure_change, ingest, maintenance, study
 from credscope.plans.store import Store
 from credscope.schemas import BASE_TABLES, CHILD_KINDS, CHILD_VALUE_COLUMN, PROCESSED_FILES
 from credscope.session import checkpoint_root, fresh_work_dir
@@ -118,6 +118,11 @@ def service_scheme_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.service_scheme_exposure(read_table(spark, data_dir, "services"))
 
 
+def service_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 pairs of service base domains that are together on the most devices."""
+    return cooccurrence.top_cooccurring_domains(read_table(spark, data_dir, "services"))
+
+
 def username_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.username_frequency(read_table(spark, data_dir, "usernames"))
 
@@ -257,6 +262,16 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.late_files(record_files)
 
 
+def file_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the drop's file numbers, each of which ends a load, with the files waiting behind it."""
+    return files.file_number_gaps(*_drop(spark, data_dir))
+
+
+def drop_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the drop's files carry, to notice ignored fields and format changes before loading."""
+    return field_profile.drop_field_profile(load_record_files(spark, data_dir))
+
+
 def file_arrival_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     record_files, _ = _drop(spark, data_dir)
     return files.file_arrival_daily(record_files)
@@ -345,6 +360,28 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.row_counts().select("table_name", F.col("row_count").cast("long"))
 
 
+def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop's files that failed in an earlier run, which normal runs skip for ever."""
+    return ingest.retry_failed_files(_fresh_store(spark, data_dir, "retry"), load_record_files(spark, data_dir))
+
+
+def drop_exposure_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaked rows and devices per service base domain before and after loading the drop."""
+    record_files, ledger = _drop(spark, data_dir)
+    return exposure_change.drop_exposure_change(record_files, read_table(spark, data_dir, "services"), ledger)
+
+
+def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tables of the study in one run, the cohort reports from the saved fact table."""
+    return study.study_report(_tables(spark, data_dir), load_country_codes(spark, data_dir),
+                              load_ecosystem_domains(spark, data_dir), fresh_work_dir(spark, "study"))
+
+
+def export_for_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the derived tables and views as text files, and measure them as read back."""
+    return exports.export_for_dashboards(_tables(spark, data_dir), fresh_work_dir(spark, "exports"))
+
+
 def refresh_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop, rewrite record_aggregates and weak_passwords over the updated tables, read them back."""
     store, _ = _run_ingest(spark, data_dir, "refresh")
@@ -374,7 +411,9 @@ def build_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.publish_tables(_tables(spark, data_dir), fresh_work_dir(spark, "published"))
+    """Save and register the derived tables and views in a new database named like its folder."""
+    location = fresh_work_dir(spark, "published")
+    return maintenance.publish_tables(spark, data_dir, location, location.rsplit("/", 1)[1].replace("-", "_"))
 
 
 # Sketches, graph components and profiles

@@ -133,6 +133,31 @@ def late_files(record_files: DataFrame, bucket_bits: int = 16) -> DataFrame:
     return late.select("filename", "file_no", "next_file", (secs / F.lit(3_600_000_000.0)).alias("hours_late"))
 
 
+def file_number_gaps(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:
+    """(first_missing, last_missing, files_behind, waiting_files) for each gap in the file numbers from ``start``.
+
+    A gap ends a load, so the files behind it, up to the next gap, wait
+    unseen; ``waiting_files`` are those the ledger doesn't name.  Files are dealt
+    into ranges of numbers.  Each range is numbered apart; what links them is a table of one
+    row per range.  A file's number less its place is the same within an unbroken run.
+    """
+    listed = numbered_listing(record_files).where(F.col("file_no") >= start).select("filename", "file_no") \
+        .join(ledger.select("filename", F.lit(1).alias("named")), "filename", "left")
+    dealt = stored_once(listed.repartitionByRange("file_no").select("file_no", "named", F.spark_partition_id().alias("part")),
+                        "numbered-files")
+    in_order, parts = Window.partitionBy("part").orderBy("file_no"), Window.orderBy("part")
+    ranges = dealt.groupBy("part").agg(F.count("*").alias("files"), F.max("file_no").alias("last")).select(
+        "part", (F.sum("files").over(parts) - F.col("files")).alias("files_before"), F.lag("last").over(parts).alias("last_before"))
+    placed = dealt.withColumn("place", F.row_number().over(in_order)).withColumn("before", F.lag("file_no").over(in_order)) \
+        .join(ranges, "part").select("file_no", "named", F.coalesce("before", "last_before").alias("before"),
+                                     (F.col("file_no") - F.col("place") - F.col("files_before")).alias("run"))
+    runs = placed.groupBy("run").agg(F.min("file_no").alias("first"), F.min_by("before", "file_no").alias("before"),
+                                     F.count("*").alias("files_behind"), F.count_if(F.col("named").isNull()).alias("waiting_files"))
+    first_missing = F.coalesce(F.col("before") + 1, F.lit(start))
+    return runs.select(first_missing.cast("long").alias("first_missing"), (F.col("first") - 1).alias("last_missing"),
+                       "files_behind", "waiting_files").where("first_missing <= last_missing")
+
+
 def file_arrival_daily(record_files: DataFrame) -> DataFrame:
     """(arrival_date, files, numbered_files, bytes, invalid_files) per UTC landing day."""
     validity = validate_files(record_files).select("filename", "is_valid")
@@ -195,3 +220,13 @@ l AS (SELECT filename, file_no, modified_at, lead(filename) OVER (ORDER BY file_
 SELECT filename, file_no, next_file, (epoch_us(modified_at) - epoch_us(next_at)) / 3600000000.0 AS hours_late
 FROM l WHERE next_file IS NOT NULL AND epoch_us(modified_at) - epoch_us(next_at) > 86400000000
 """
+
+FILE_NUMBER_GAPS_SQL = f"""
+WITH n AS (SELECT file_no, filename NOT IN (SELECT filename FROM processed_files) AS waits,
+                  lag(file_no, 1, 414699) OVER (ORDER BY file_no) AS before
+           FROM ({_NUMBERED_SQL}) x WHERE file_no >= 414700),
+r AS (SELECT *, sum(CASE WHEN file_no > before + 1 THEN 1 ELSE 0 END) OVER (ORDER BY file_no) AS run FROM n)
+SELECT min(before) + 1 AS first_missing, min(file_no) - 1 AS last_missing, count(*) AS files_behind,
+       count(*) FILTER (WHERE waits) AS waiting_files
+FROM r WHERE run > 0 GROUP BY run
+"""

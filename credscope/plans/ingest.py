@@ -52,17 +52,14 @@ def new_records(valid: DataFrame, stored_records: DataFrame) -> DataFrame:
 def child_rows(valid: DataFrame, kind: str, stored_child: DataFrame) -> DataFrame:
     """(id, record_id, <value>, filename, position) for every element of one list.
 
-    New ids are ``base + file_no * width + position`` where ``base`` is one
-    more than the largest stored id and ``width`` exceeds every list length
-    of the batch: unique, above all stored ids, and the same on a retry.
-    Both are one-row aggregates used as scalar subqueries.
+    New ids count on from the largest stored one, with gaps: unique, whatever the
+    file numbers are.  ``valid`` is stored, so a repeated task gives the same ids.
     """
     exploded = valid.select("filename", "file_no", F.col("id").alias("record_id"),
                             F.posexplode(kind).alias("position", "value"))
     base = stored_child.agg((F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).alias("b")).scalar()
-    width = valid.agg((F.coalesce(F.max(F.size(kind)), F.lit(0)) + F.lit(1)).cast("long").alias("w")).scalar()
     return exploded.select(
-        (base + F.col("file_no") * width + F.col("position")).cast("long").alias("id"),
+        (base + F.monotonically_increasing_id()).alias("id"),
         "record_id",
         F.col("value").alias(CHILD_VALUE_COLUMN[kind]),
         "filename",
@@ -114,6 +111,12 @@ def ingest_drop(store: Store, record_files: DataFrame, start: int = DEFAULT_STAR
         F.coalesce(F.sum("files_with_errors"), F.lit(0)).cast("long").alias("files_with_errors"))
 
 
+def pending_contents(record_files: DataFrame, ledger: DataFrame, start: int = DEFAULT_START) -> DataFrame:
+    """Listing rows of the files that a run from ``start`` would load."""
+    run = contiguous_run(numbered_listing(record_files), start).agg(F.max("file_no").alias("last")).first()
+    return _pending_contents(record_files, ledger, start, start - 1 if run["last"] is None else run["last"])
+
+
 def _pending_contents(record_files: DataFrame, ledger: DataFrame, first: int, last: int) -> DataFrame:
     """Listing rows numbered ``first`` to ``last`` that the ledger does not name.
 
@@ -142,3 +145,27 @@ def _ingest_batch(store: Store, batch: int, run_id: str, contents: DataFrame, fi
     inserted, errors = run_all([lambda: store.attempt_rows("records", batch, run_id).count(),
                                 lambda: validated.where(~F.col("is_valid")).count()])
     store.commit(batch, run_id, files_seen, inserted, errors)
+
+
+def retry_failed_files(store: Store, record_files: DataFrame, now=None, stop_after_tables: int | None = None) -> DataFrame:
+    """Load files again that failed before; (filename, loaded, record_inserted, child_rows) for each.
+
+    Takes the numbered files of the drop that the ledger records as failed,
+    wherever their numbers lie, and loads them by the rules of :func:`ingest_drop`
+    in one batch, which also replaces their ledger rows.  Until that batch is committed nothing of
+    it counts, so a stopped run is simply started again; files that load now are never taken a second time.
+    """
+    failed = stored_once(store.table("processed_files").where(~F.col("success")).select("filename"), "failed-files")
+    contents = record_files.where(file_number().isNotNull()).join(failed, "filename", "left_semi")
+    batch = store.next_batch()
+    _ingest_batch(store, batch, uuid.uuid4().hex, contents, numbered_listing(contents).count(), now, stop_after_tables)
+    rows = None
+    for kind in CHILD_KINDS:
+        part = store.increments(kind, [batch]).select("filename")
+        rows = part if rows is None else rows.union(part)
+    added = rows.groupBy("filename").agg(F.count("*").alias("child_rows"))
+    inserted = store.increments("records", [batch]).select("filename", F.lit(True).alias("record_inserted"))
+    return store.increments("processed_files", [batch]).select("filename", F.col("success").alias("loaded")) \
+        .join(inserted, "filename", "left").join(added, "filename", "left") \
+        .select("filename", "loaded", F.coalesce("record_inserted", F.lit(False)).alias("record_inserted"),
+                F.coalesce("child_rows", F.lit(0).cast("long")).alias("child_rows"))

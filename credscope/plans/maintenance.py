@@ -14,7 +14,7 @@ from credscope.operators.reports import as_date
 from credscope.plans.concurrency import run_all
 from credscope.plans.store import _path_exists
 from credscope.schemas import BASE_TABLES, CHILD_KINDS
-from credscope.sources.tables import BaseTables, table_path
+from credscope.sources.tables import BaseTables, load_base_tables, table_path
 
 DERIVED_TABLES = (
     "agg_passwords", "agg_domains", "agg_services", "agg_usernames", "agg_emails",
@@ -213,30 +213,67 @@ def published_path(spark: SparkSession, location: str, name: str) -> str | None:
     return f"{location.rstrip('/')}/{name}/version={versions[-1]}" if versions else None
 
 
-def publish_tables(tables: BaseTables, location: str, refresh: bool = False,
+_HOST = r"lower(substring_index(regexp_replace(service_url, '^https?://', ''), '/', 1))"
+_WITHOUT_PREFIX = r"regexp_replace({name}, '^(www|m|login|accounts)[.]', '')"
+_FREQUENCY_VIEW = """SELECT {key} AS {name}, count(*) AS {count}, count(DISTINCT record_id) AS distinct_records
+FROM {table} WHERE {column} <> '' GROUP BY 1"""
+_BASE_VIEW = """SELECT base_domain, count(*) AS leak_count, count(DISTINCT record_id) AS distinct_records FROM (
+  SELECT record_id, CASE WHEN size(filter(slice(labels, -2, 2), label -> label <> '')) = 2
+                         THEN concat_ws('.', slice(labels, -2, 2)) ELSE name END AS base_domain
+  FROM (SELECT *, if(contains(name, '.'), split(name, '[.]'), array()) AS labels
+        FROM (SELECT record_id, {name} AS name FROM {table} WHERE {column} <> '') n WHERE name <> '') l) b
+GROUP BY 1"""
+
+
+def view_definitions(data_dir: str) -> dict[str, str]:
+    """Spark SQL of the seven frequency views over the base tables in ``data_dir``, for a catalog that keeps them."""
+    def table(name: str) -> str:
+        return f"parquet.`{table_path(data_dir, name)}`"
+
+    def view(source: str, column: str, key: str, name: str, count: str = "leak_count") -> str:
+        return _FREQUENCY_VIEW.format(key=key, name=name, count=count, table=table(source), column=column)
+
+    return {
+        "vw_top_domains": view("domain_names", "domain", "lower(trim(domain))", "domain_clean"),
+        "vw_password_frequency": view("passwords", "password", "password", "password", "occurrences"),
+        "vw_country_stats": "SELECT coalesce(nullif(trim(country), ''), 'UNKNOWN') AS country_clean, count(*) AS record_count "
+                            f"FROM {table('records')} GROUP BY 1",
+        "vw_service_usage": view("services", "service_url", "lower(trim(service_url))", "service_clean"),
+        "vw_service_host_usage": view("services", "service_url", _HOST, "host"),
+        "vw_service_domain_usage": _BASE_VIEW.format(name=_WITHOUT_PREFIX.format(name=_HOST), table=table("services"),
+                                                     column="service_url"),
+        "vw_domain_base_usage": _BASE_VIEW.format(name=_WITHOUT_PREFIX.format(name="lower(trim(domain))"),
+                                                  table=table("domain_names"), column="domain"),
+    }
+
+
+def publish_tables(spark: SparkSession, data_dir: str, location: str, database: str, refresh: bool = False,
                    threshold: int = facts.DEFAULT_WEAK_THRESHOLD) -> DataFrame:
-    """Save the derived tables under ``location`` and register them and the seven views.
-
-    Each saved table is a series of complete versions,
-    ``<location>/<name>/version=<n>``; BI tools read the latest one
-    (``published_path``).  An existing table is kept as it is unless
-    ``refresh``; then a fresh computation is written as a new version (older
-    versions are left in place, nothing is deleted).  Views are temporary
-    views over the current base tables.  Returns (object_name, kind, row_count).
+    """Save the derived tables under ``location`` and register them and the seven views in a catalog database.
+
+    Other sessions and BI tools find them by name.  Each saved table is a series of complete versions,
+    ``<location>/<name>/version=<n>``, of which the catalog names the latest.
+    An existing table is kept as it is unless ``refresh``; then a fresh
+    computation is written as a new version (nothing is deleted).  Views always
+    read the current base tables in ``data_dir``.  Returns (object_name, kind, row_count).
     """
-    spark = tables.records.sparkSession
     latest = {name: _versions(spark, location, name) for name in DERIVED_TABLES}
     target = {name: (v[-1] if v and not refresh else _next_version(spark, location, name)) for name, v in latest.items()}
     keep = frozenset(name for name, v in latest.items() if v and not refresh)
-    _write_derived(tables, lambda name: f"{location.rstrip('/')}/{name}/version={target[name]}", threshold, skip=keep)
+    _write_derived(load_base_tables(spark, data_dir), lambda name: f"{location.rstrip('/')}/{name}/version={target[name]}",
+                   threshold, skip=keep)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     parts = []
     for name in DERIVED_TABLES:
-        saved = spark.read.parquet(published_path(spark, location, name))
-        saved.createOrReplaceTempView(name)
-        parts.append(_count_as(saved, object_name=name, kind="table"))
-    for name, df in views(tables).items():
-        df.createOrReplaceTempView(name)
-        parts.append(_count_as(spark.table(name), object_name=name, kind="view"))
+        path = published_path(spark, location, name)
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        parts.append(_count_as(spark.table(f"{database}.{name}"), object_name=name, kind="table"))
+    for name, definition in view_definitions(data_dir).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
+        parts.append(_count_as(spark.table(f"{database}.{name}"), object_name=name, kind="view"))
     return _union_all(parts)
 
 

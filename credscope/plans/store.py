@@ -170,9 +170,9 @@ class Store:
     def is_committed(self, batch: int) -> bool:
         return _path_exists(self.spark, f"{self.work_dir}/{COMMITS}/batch={batch}")
 
-    def has_run(self, prefix: str) -> bool:
-        """Whether a run whose id starts with ``prefix`` has committed."""
-        return any(run_id.startswith(prefix) for run_id in self._attempts().values())
+    def batches_of(self, prefix: str) -> list[int]:
+        """Committed batches of runs whose id starts with ``prefix``."""
+        return [batch for batch, run_id in self._attempts().items() if run_id.startswith(prefix)]
 
     def commit(self, batch: int, run_id: str, files_seen: int, records_inserted: int,
                files_with_errors: int) -> None:

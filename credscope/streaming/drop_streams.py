@@ -10,6 +10,7 @@ ingest stream, by the store's ledger.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,11 +19,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from credscope.functions.columns import country_clean, present, utc_hour_start
 from credscope.operators.facts import DEFAULT_WEAK_THRESHOLD
-from credscope.operators.files import file_number, validate_files
+from credscope.operators.files import distinct_listing, file_number, validate_files
 from credscope.plans.ingest import child_rows, ledger_outcomes
 from credscope.plans.store import Store
 from credscope.schemas import CHILD_KINDS
-from credscope.streaming.epochs import EpochSink, run_available_now
+from credscope.session import stored_once
+from credscope.streaming.epochs import EpochSink, query_id, run_available_now
+
 
 def _distinct_files(stream: DataFrame) -> DataFrame:
     """Numbered files of the stream, each listed name once, however late it lands.
@@ -125,7 +128,7 @@ def country_arrivals_hourly(stream: DataFrame, out_dir: str, checkpoint: str) ->
 
 
 def capture_daily_watermarked(stream: DataFrame, out_dir: str, checkpoint: str, delay: str = "30 days") -> DataFrame:
-    """(capture_date, devices): valid files per capture date, behind a ``delay`` watermark.
+    """(capture_date, devices): distinct devices of valid files per capture date, behind a ``delay`` watermark.
 
     The watermark follows the capture dates seen so far; a file whose capture
     date is older than the watermark is dropped, as its day is final.
@@ -133,9 +136,9 @@ def capture_daily_watermarked(stream: DataFrame, out_dir: str, checkpoint: str,
     sink = EpochSink(stream.sparkSession, out_dir)
     numbered = stream.where(file_number().isNotNull())
     valid = validate_files(numbered, dedupe=False).where(F.col("is_valid") & F.col("timestamp").isNotNull())
-    timed = valid.select("filename", F.col("timestamp").cast("timestamp").alias("captured"))
+    timed = valid.select("id", F.col("timestamp").cast("timestamp").alias("captured"))
     counts = (timed.withWatermark("captured", delay)
-              .dropDuplicatesWithinWatermark(["filename"])
+              .dropDuplicates(["id", "captured"])
               .groupBy(F.window("captured", "1 day")).agg(F.count(F.lit(1)).alias("devices")))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
@@ -148,45 +151,76 @@ def capture_daily_watermarked(stream: DataFrame, out_dir: str, checkpoint: str,
     return latest.select("capture_date", "devices")
 
 
+def _new_files(batch: DataFrame, store: Store) -> DataFrame:
+    """Numbered files of a micro-batch that the ledger doesn't name, each once."""
+    known = stored_once(batch.select("filename").join(store.table("processed_files").select("filename"), "filename", "left_semi"),
+                        "known-files")
+    return distinct_listing(batch.where(file_number().isNotNull()).join(known, "filename", "left_anti"))
+
+
+def _commit_once(store: Store, batch: DataFrame, epoch: int, tables: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Write what ``tables`` makes of a micro-batch and commit it under the query's id, unless that has been done.
+
+    A micro-batch that was stopped half-way writes a new attempt; only the committed one is read.
+    """
+    own = f"{query_id(batch)}-{epoch}-"
+    if store.batches_of(own):
+        return
+    number, attempt = store.next_batch(), own + uuid.uuid4().hex
+    for name, rows in tables(batch).items():
+        store.write_increment(number, name, rows, attempt)
+    ledger = store.attempt_rows("processed_files", number, attempt)
+    seen, errors = ledger.agg(F.count("*"), F.count_if(~F.col("success"))).first()
+    store.commit(number, attempt, seen, store.attempt_rows("records", number, attempt).count(), errors)
+
+
+def _committed(store: Store, query: str, name: str, schema: str) -> DataFrame:
+    """The rows that a query's micro-batches added to a table."""
+    rows = store.increments(name, store.batches_of(query))
+    if rows is None:
+        return store.spark.createDataFrame([], schema)
+    return rows.select(*store.spark.createDataFrame([], schema).columns)
+
+
 def ingest_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame:
     """Load files continuously into ``store``; returns the records rows the stream inserted.
 
     No start number and no stop at a gap: every numbered file not yet in the
-    ledger is processed once.  A micro-batch commits under the name of
-    its stream (from the checkpoint) and its number there, so it is skipped only
-    if this very micro-batch has committed, whatever else the store holds.  A replayed micro-batch writes a new attempt; only
-    the committed attempt is read.  Among new files sharing an id the earliest
-    landing wins, then the lower file number.
+    ledger is processed once, also after a restart or with a new checkpoint.
+    Among new files sharing an id the earliest landing wins, then the lower file number.
     """
-    spark = stream.sparkSession
-    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+    fields = ("device_ip_addr", "timestamp", "country", "keyboard")
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        own = f"{stream_id}-{epoch}-"
-        if store.has_run(own):
-            return
-        number, attempt = store.next_batch(), own + uuid.uuid4().hex
-        files = batch.where(file_number().isNotNull()).dropDuplicates(["filename"])
-        files = files.join(store.table("processed_files").select("filename"), "filename", "left_anti")
-        validated = validate_files(files, dedupe=False, keep=("modified_at",)).checkpoint(eager=True)
+    def load(batch: DataFrame) -> dict[str, DataFrame]:
+        validated = validate_files(_new_files(batch, store), dedupe=False, keep=("modified_at",)).checkpoint(eager=True)
         valid = validated.where(F.col("is_valid"))
-        fields = ("device_ip_addr", "timestamp", "country", "keyboard")
         winner = valid.groupBy("id").agg(
             F.min_by(F.struct(*fields, "filename"), F.struct("modified_at", "file_no")).alias("w"))
-        fresh = winner.join(store.table("records").select("id"), "id", "left_anti").select(
-            "id", *[F.col(f"w.{f}").alias(f) for f in fields], F.col("w.filename"))
-        store.write_increment(number, "records", fresh, attempt)
-        for kind in CHILD_KINDS:
-            store.write_increment(number, kind, child_rows(valid, kind, store.table(kind)), attempt)
-        store.write_increment(number, "processed_files", ledger_outcomes(validated), attempt)
-        inserted = fresh.count()
-        errors = validated.where(~F.col("is_valid")).count()
-        store.commit(number, attempt, validated.count(), inserted, errors)
-
-    run_available_now(stream.writeStream.foreachBatch(per_batch), checkpoint)
-    batches = [b for b in store.committed_batches()]
-    inc = store.increments("records", batches)
-    if inc is None:
-        return spark.createDataFrame([], "id bigint, device_ip_addr string, timestamp date, country string, "
-                                         "keyboard string, filename string")
-    return inc.select("id", "device_ip_addr", "timestamp", "country", "keyboard", "filename")
+        fresh = winner.join(store.table("records").select("id"), "id", "left_anti")
+        return {"records": fresh.select("id", *[F.col(f"w.{f}").alias(f) for f in fields], F.col("w.filename")),
+                **{kind: child_rows(valid, kind, store.table(kind)) for kind in CHILD_KINDS},
+                "processed_files": ledger_outcomes(validated)}
+
+    query = run_available_now(
+        stream.writeStream.foreachBatch(lambda batch, epoch: _commit_once(store, batch, epoch, load)), checkpoint)
+    return _committed(store, query, "records", "id bigint, device_ip_addr string, timestamp date, country string, "
+                                               "keyboard string, filename string")
+
+
+def quarantine_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame:
+    """(filename, modified_at, size_bytes, error_msg) of the invalid files of a stream; each gets a ledger row.
+
+    Takes numbered files that the ledger doesn't name, empty ones included,
+    and leaves valid ones alone.  The ledger keeps a file from being set aside
+    twice, in whatever order and batches the files arrive, and across restarts.
+    """
+    def set_aside(batch: DataFrame) -> dict[str, DataFrame]:
+        validated = validate_files(_new_files(batch, store), dedupe=False, keep=("modified_at", "size_bytes"))
+        bad = validated.where(~F.col("is_valid")).checkpoint(eager=True)
+        return {"quarantined_files": bad.select("filename", "modified_at", "size_bytes", "error_msg"),
+                "records": store.table("records").limit(0), "processed_files": ledger_outcomes(bad)}
+
+    query = run_available_now(
+        stream.writeStream.foreachBatch(lambda batch, epoch: _commit_once(store, batch, epoch, set_aside)), checkpoint)
+    return _committed(store, query, "quarantined_files",
+                      "filename string, modified_at timestamp, size_bytes bigint, error_msg string")

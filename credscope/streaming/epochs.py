@@ -53,9 +53,18 @@ class EpochSink:
         return df.join(best, keys + ["epoch"]).drop("epoch")
 
 
-def run_available_now(stream_writer, checkpoint: str) -> None:
-    """Start a query that processes everything available, then stops; wait for it."""
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that hands out ``batch``.
+
+    Spark keeps it in the query's checkpoint: the same after a restart, another for a new checkpoint at the same path.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def run_available_now(stream_writer, checkpoint: str) -> str:
+    """Start a query that processes everything available, then stops; wait for it and return its id."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return query.id

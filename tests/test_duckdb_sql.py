@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from credscope import jobs
-from credscope.operators import clean, facts, files, frequency, reports
+from credscope.operators import clean, cooccurrence, facts, files, frequency, reports
 from credscope.plans import maintenance
 from tests.conftest import data_dir
 from tests.duckdb_compare import assert_same_rows
@@ -32,6 +32,7 @@ CASES = [
     (jobs.vw_service_domain_usage, frequency.SERVICE_DOMAIN_USAGE_SQL),
     (jobs.vw_domain_base_usage, frequency.DOMAIN_BASE_USAGE_SQL),
     (jobs.service_scheme_exposure, frequency.SERVICE_SCHEME_EXPOSURE_SQL),
+    (jobs.service_cooccurrence_top, cooccurrence.TOP_COOCCURRING_DOMAINS_SQL),
     (jobs.username_frequency, frequency.USERNAME_FREQUENCY_SQL),
     (jobs.email_frequency, frequency.EMAIL_FREQUENCY_SQL),
     (jobs.email_provider_frequency, frequency.EMAIL_PROVIDER_FREQUENCY_SQL),
@@ -72,6 +73,7 @@ def test_matches_duckdb_sql(spark, job, sql, folder):
 
 FILE_CASES = [
     (jobs.pending_files, files.PENDING_FILES_SQL),
+    (jobs.file_number_gaps, files.FILE_NUMBER_GAPS_SQL),
     (jobs.late_files, files.LATE_FILES_SQL),
     (jobs.table_health, maintenance.TABLE_HEALTH_SQL),
     (jobs.check_constraints, maintenance.CHECK_CONSTRAINTS_SQL),

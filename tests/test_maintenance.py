@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from credscope import jobs
 from credscope.operators import facts
 from credscope.plans.ingest import ingest_drop
-from credscope.plans.maintenance import build_derived_tables, publish_tables, purge_records
+from credscope.plans.maintenance import build_derived_tables, publish_tables, purge_records, views
 from credscope.plans.store import Store
 from credscope.schemas import BASE_TABLES, CHILD_KINDS
-from credscope.sources.tables import BaseTables, load_base_tables, load_record_files, read_table
+from credscope.sources.tables import load_base_tables, load_record_files, read_table
 from tests.conftest import data_dir
 from tests.duckdb_compare import duckdb_rows
 
@@ -35,16 +36,31 @@ def test_derived_tables_obey_count_laws(spark, scratch):
 
 
 def test_publish_keeps_snapshots_unless_refreshed(spark, scratch):
-    d = data_dir("sf0.01")
-    full = load_base_tables(spark, d)
-    first = {r.object_name: r.row_count for r in publish_tables(full, scratch).collect()}
-    assert len(first) == 17
-    half = BaseTables(full.records.where(F.col("id") % 2 == 0), *(full.child(k) for k in CHILD_KINDS))
-    kept = {r.object_name: r.row_count for r in publish_tables(half, scratch).collect()}
-    assert kept["record_aggregates"] == first["record_aggregates"]
-    assert kept["vw_country_stats"] != first["vw_country_stats"] or half.records.count() == 0
-    refreshed = {r.object_name: r.row_count for r in publish_tables(half, scratch, refresh=True).collect()}
-    assert refreshed["record_aggregates"] == half.records.count()
+    full, location = f"{scratch}/base", f"{scratch}/published"
+    tables = load_base_tables(spark, data_dir("odd"))
+
+    def store(records):
+        records.write.mode("append").parquet(f"{full}/records.parquet")
+
+    store(tables.records.where("id % 2 = 0"))
+    for kind in CHILD_KINDS:
+        tables.child(kind).write.parquet(f"{full}/{kind}.parquet")
+
+    def publish(**options):
+        return {r.object_name: r.row_count
+                for r in publish_tables(spark, full, location, "test_published", **options).collect()}
+
+    first = publish()
+    assert len(first) == 17 and first["record_aggregates"] == tables.records.where("id % 2 = 0").count()
+    store(tables.records.where("id % 2 = 1").withColumn("country", F.concat("country", F.lit("!"))))
+    kept = publish()
+    assert kept["record_aggregates"] == first["record_aggregates"] and kept["vw_country_stats"] > first["vw_country_stats"]
+    assert publish(refresh=True)["record_aggregates"] == tables.records.count()
+    other = spark.newSession()
+    assert other.table("test_published.record_aggregates").count() == tables.records.count()
+    for name, view in views(load_base_tables(spark, full)).items():
+        assert sorted(map(tuple, other.table(f"test_published.{name}").collect()), key=str) \
+            == sorted(map(tuple, view.collect()), key=str), name
 
 
 def test_purge_counts_match_sql(spark, scratch):
@@ -69,12 +85,9 @@ def test_purge_counts_match_sql(spark, scratch):
 
 
 def test_refresh_after_ingest_equals_recompute(spark, scratch):
-    d = data_dir("sf0.01")
+    d = data_dir("odd")
     store = Store(spark, scratch, base_dir=d)
     ingest_drop(store, load_record_files(spark, d))
-    tables = store.base_tables()
-    facts_now = {tuple(r) for r in facts.flag_weak_records(tables).collect()}
-    assert len(facts_now) == tables.records.count()
-    grew = sum(r.password_count for r in facts.flag_weak_records(tables).collect())
-    before = sum(r.password_count for r in facts.flag_weak_records(load_base_tables(spark, d)).collect())
-    assert grew >= before
+    got = sorted(map(tuple, jobs.refresh_after_ingest(spark, d).collect()), key=str)
+    assert got == sorted(map(tuple, facts.flag_weak_records(store.base_tables()).collect()), key=str)
+    assert len(got) > read_table(spark, d, "records").count()

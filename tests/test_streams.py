@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from credscope.operators.files import file_number, validate_files
 from credscope.plans.store import Store
+from credscope.schemas import RECORD_FILES
 from credscope.sources.tables import load_record_files, read_table
 from credscope.streaming import drop_streams
 from credscope.streaming.sources import listing_stream
@@ -159,3 +161,46 @@ def test_stream_after_a_batch_run_and_with_a_new_checkpoint_loses_nothing(spark,
     known = {r.filename for r in read_table(spark, base, "processed_files").select("filename").collect()}
     listed = {r.filename for p in (parts[0], parts[3]) for r in p.where(file_number().isNotNull()).collect()}
     assert {r.filename for r in store.increments("processed_files").collect()} == listed - known
+
+
+def _drop_slice(spark, folder, files, landed=dt.datetime(2025, 1, 1)):
+    rows = [(name, landed, len(content), content) for name, content in files.items()]
+    spark.createDataFrame(rows, RECORD_FILES).coalesce(1).write.parquet(folder)
+
+
+def test_new_checkpoint_at_a_used_path_loads_its_files(spark, scratch):
+    """Two streams whose checkpoints have the same path, one after the other, into one store."""
+    store = Store(spark, f"{scratch}/store")
+    ids = []
+    for number in (1, 2):
+        _drop_slice(spark, f"{scratch}/landing-{number}/slice=0", {f"000000{number}.json": b'{"id":%d}' % number})
+        rows = drop_streams.ingest_stream(listing_stream(spark, f"{scratch}/landing-{number}/*"), store, f"{scratch}/ckpt").collect()
+        ids.append([r.id for r in rows])
+        os.rename(f"{scratch}/ckpt", f"{scratch}/used-{number}")
+    assert ids == [[1], [2]] and sorted(r.id for r in store.table("records").collect()) == [1, 2]
+
+
+def test_quarantine_keeps_every_bad_file_once(spark, scratch):
+    base = data_dir("odd")
+    rf, parts = _slices(spark, "odd", 3)
+    known = {r.filename for r in read_table(spark, base, "processed_files").select("filename").collect()}
+    want = {r.filename for r in validate_files(rf).where("not is_valid").collect()} - known
+    store = Store(spark, f"{scratch}/store", base_dir=base)
+    for i, part in enumerate([parts[2], parts[0], parts[1].union(parts[0])]):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/slice={i:03d}")
+        got = drop_streams.quarantine_stream(listing_stream(spark, f"{scratch}/landing/*"), store, f"{scratch}/ckpt").collect()
+    assert sorted(r.filename for r in got) == sorted(want) and any(r.size_bytes == 0 for r in got)
+    assert all(r.error_msg for r in got)
+    ledger = store.increments("processed_files").collect()
+    assert {(r.filename, r.success) for r in ledger} == {(name, False) for name in want} and len(ledger) == len(want)
+
+
+def test_daily_counts_are_of_devices_and_leave_out_late_days(spark, scratch):
+    day = b'{"id":%d,"timestamp":"%s"}'
+    slices = [{"0000001.json": day % (1, b"2020-05-01"), "0000002.json": day % (1, b"2020-05-01"), "0000003.json": day % (2, b"2020-05-01"),
+               "0000004.json": day % (3, b"2020-08-01")},
+              {"0000005.json": day % (4, b"2020-05-01"), "0000006.json": day % (3, b"2020-08-01"), "0000007.json": day % (4, b"2020-07-20")}]
+    for i, files in enumerate(slices):
+        _drop_slice(spark, f"{scratch}/landing/slice={i}", files)
+        got = drop_streams.capture_daily_watermarked(listing_stream(spark, f"{scratch}/landing/*"), f"{scratch}/out", f"{scratch}/ckpt")
+    assert {str(r.capture_date): r.devices for r in got.collect()} == {"2020-05-01": 2, "2020-08-01": 1, "2020-07-20": 1}
