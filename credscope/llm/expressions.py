@@ -26,33 +26,43 @@ def split_words(text: Column) -> Column:
                .otherwise(F.split(t, f"[{SPACE}]+", -1)))
 
 
+def collect_in_order(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]],
+                     kind: str) -> Column:
+    """Go through an array with a value carried from item to item, and collect what each step gives.
+
+    ``step(carry, item)`` returns the new value and an array of ``kind``.
+    Appending to one long array again and again would take quadratic time, so
+    results are gathered in runs and joined once at the end.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def extend(state: Column, item: Column) -> Column:
+        carried, found = step(state["carry"], item)
+        return F.struct(carried.alias("carry"), F.concat(state["found"], found).alias("found"))
+
+    def run(state: Column, first: Column) -> Column:
+        start = F.struct(state["carry"].alias("carry"), none.alias("found"))
+        return F.aggregate(F.slice(items, first, _RUN), start, extend, lambda own: F.struct(
+            own["carry"].alias("carry"), F.concat(state["runs"], F.array(own["found"])).alias("runs")))
+
+    start = F.struct(carry.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("runs"))
+    return F.when(F.size(items) == 0, none).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.size(items), F.lit(_RUN)), start, run, lambda state: F.flatten(state["runs"])))
+
+
 def find_spans(text: Column, pattern: Column, measure: Callable[[Column], Column] = F.length) -> Column:
     """Every non-overlapping match, leftmost first, as an array of (start, end, text).
 
     Positions count code points from 0, the end exclusive, or whatever
-    ``measure`` counts in a piece of text.  The pattern must not match the empty string.  Matches and the pieces between them alternate,
-    so running lengths give the positions.  They are added up in runs, as
-    appending to one long array again and again would take quadratic time.
+    ``measure`` counts in a piece of text.  The pattern must not match the empty
+    string.  Matches and the pieces between them alternate, so running lengths give the positions.
     """
     pieces, found = F.split(text, pattern, F.lit(-1)), F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.arrays_zip(F.slice(pieces, 1, F.size(found)).alias("gap"), found.alias("text"))
 
-    def extend(state: Column, pair: Column) -> Column:
-        start = state["at"] + measure(pair["gap"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + measure(pair["gap"])
         end = start + measure(pair["text"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["text"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def run(pairs: Column, state: Column, first: Column) -> Column:
-        return F.aggregate(F.slice(pairs, first, _RUN), F.struct(state["at"].alias("at"), none.alias("spans")), extend,
-                           lambda own: F.struct(own["at"].alias("at"),
-                                                F.concat(state["spans"], own["spans"]).alias("spans")))
-
-    def spans(pairs: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(_RUN)),
-                           F.struct(F.lit(0).alias("at"), none.alias("spans")),
-                           lambda state, first: run(pairs, state, first), lambda state: state["spans"])
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), pair["text"].alias("text")))
 
-    return let(pairs, lambda p: F.when(F.size(p) == 0, none).otherwise(spans(p)))
+    return let(pairs, lambda p: collect_in_order(p, F.lit(0), place, SPAN))

@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credscope.llm.expressions import find_spans, let
+from credscope.llm.expressions import collect_in_order, find_spans, let
 from credscope.llm.license_names import FAMILIES, IDENTIFIERS, SENTENCES
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -203,20 +203,19 @@ def _outermost(found: Column) -> Column:
                            .when(a["priority"] != b["priority"], b["priority"] - a["priority"])
                            .when(a["label"] < b["label"], -1).when(a["label"] > b["label"], 1).otherwise(0))
 
-    def step(state: Column, one: Column) -> Column:
-        covered = F.when(one["priority"] == NAME, F.greatest(state["version"], state["notice"]) >= one["end"]) \
-            .when(one["priority"] == VERSION, state["notice"] >= one["end"]).otherwise(False)
+    def step(reached: Column, one: Column) -> tuple[Column, Column]:
+        covered = F.when(one["priority"] == NAME, F.greatest(reached["version"], reached["notice"]) >= one["end"]) \
+            .when(one["priority"] == VERSION, reached["notice"] >= one["end"]).otherwise(False)
 
         def reach(field: str, level: int) -> Column:
-            return F.when(one["priority"] == level, F.greatest(state[field], one["end"])) \
-                .otherwise(state[field]).alias(field)
+            return F.when(one["priority"] == level, F.greatest(reached[field], one["end"])) \
+                .otherwise(reached[field]).alias(field)
 
-        return F.struct(reach("version", VERSION), reach("notice", NOTICE),
-                        F.when(covered, state["kept"]).otherwise(F.concat(state["kept"], F.array(one))).alias("kept"))
+        return F.struct(reach("version", VERSION), reach("notice", NOTICE)), \
+            F.when(covered, F.array().cast(f"array<{DETECTION}>")).otherwise(F.array(one))
 
-    start = F.struct(F.lit(-1).alias("version"), F.lit(-1).alias("notice"),
-                     F.array().cast(f"array<{DETECTION}>").alias("kept"))
-    return F.aggregate(ordered, start, step, lambda state: state["kept"])
+    start = F.struct(F.lit(-1).alias("version"), F.lit(-1).alias("notice"))
+    return let(ordered, lambda found: collect_in_order(found, start, step, DETECTION))
 
 
 def _table(rules: list[tuple[str, int, str, str]]) -> Column:

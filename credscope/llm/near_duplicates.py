@@ -34,7 +34,7 @@ SPARE_FRAGMENTS, SPARE_FRAGMENTS_SMALL, SMALL_SET = 4, 16, 40
 
 Sets below ``SMALL_SET`` members leave more fragments empty and get more of them.
 """
-BLOCK = 500
+BLOCK, BLOCK_SHINGLES = 500, 1 << 20
 SKETCH_BLOCK = 5000
 """Holders of one fragment from which their sketches are compared in blocks."""
 _COLUMNS = 4096
@@ -216,14 +216,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     related = connected_components(_in_bounded_groups(shared.join(sketched, "digest"), percent)
                                    .groupBy("holders", "level", "low", "high").applyInArrow(relate, "a long, b long"))
-    families = sketches.where("n_shingles > 0").groupBy(*_KEY).agg(F.min("id").alias("class_id")) \
+    classes = sketches.groupBy(*_KEY).agg(F.min("id").alias("class_id"))
+    families = classes.where("n_shingles > 0") \
         .join(related.select(F.col("node").alias("digest1"), F.col("component_id").alias("family")), "digest1") \
-        .select("class_id", "family").checkpoint()
-    links = _verified_links(texts, families, words, percent)
-    found = connected_components(links).withColumnRenamed("node", "class_id")
-    members = sketches.groupBy(*_KEY).agg(F.min("id").alias("class_id")).join(found, "class_id", "left") \
-        .select(*_KEY, F.coalesce("component_id", "class_id").alias("component_id"))
-    return sketches.select("id", *_KEY).join(members, _KEY).select(
+        .select(F.col("class_id").alias("id"), F.col("digest1").alias("digest"), "n_shingles", "family").checkpoint()
+    found = connected_components(_verified_links(texts, families, words, percent))
+    grouped = classes.join(found.select(F.col("node").alias("digest1"), F.col("component_id").alias("group")), "digest1", "left") \
+        .withColumn("group", F.coalesce("group", "digest1"))
+    lowest = grouped.groupBy("group").agg(F.min("class_id").alias("component_id"))
+    return sketches.select("id", *_KEY).join(grouped.join(lowest, "group").select(*_KEY, "component_id"), _KEY).select(
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
@@ -244,24 +245,31 @@ def _in_bounded_groups(held: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """A spanning forest (a, b) of the links within each family."""
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    """A spanning forest (a, b) of the links within each family, as digests.
+
+    A block holds a bounded number of sets and, unless one set alone has more, of shingles.
+    """
+    size = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    blocks = families.groupBy("family").agg(size.alias("blocks"))
     placed = families.join(blocks, "family").select(
-        F.col("class_id").alias("id"), "family", "blocks", F.pmod(F.xxhash64("class_id"), "blocks").alias("block"))
-    chosen = texts.join(placed, "id").select("id", "family", "blocks", "block", "text")
+        "id", "digest", "family", "blocks", F.pmod(F.xxhash64("digest"), "blocks").alias("block"))
+    chosen = texts.join(placed, "id").select("digest", "family", "blocks", "block", "text")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets named by their digests.  Another text that shares the id of a set's text is left out."""
         for batch, group in _groups(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(group, words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], names=["id", "family", "blocks", "block", "members"])
+            sets = shingle_sets(group, words)
+            own = [i for i, digest in enumerate(batch.column(0).to_pylist()) if _digests(sets[i])[0] == digest]
+            members = pa.array([sets[i].tobytes() for i in own], pa.binary())
+            rows = batch.take(pa.array(own, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], members], names=["digest", "family", "blocks", "block", "members"])
 
-    kind = families.schema["class_id"].dataType.simpleString()
-    sets = chosen.mapInArrow(to_sets, f"id {kind}, family long, blocks long, block long, members binary")
+    sets = chosen.mapInArrow(to_sets, "digest long, family long, blocks long, block long, members binary")
     paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, block = table.column("id"), table.column("block").to_numpy()
+        digests, block = table.column("digest"), table.column("block").to_numpy()
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         sets = [np.frombuffer(m, np.uint64) for m in table.column("members").to_pylist()]
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -273,7 +281,7 @@ def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent:
             np.fill_diagonal(linked, False)
         root = _forest(linked | linked.T)
         some = np.flatnonzero(root != np.arange(len(sets)))
-        return pa.table({"a": ids.take(pa.array(some)), "b": ids.take(pa.array(root[some]))})
+        return pa.table({"a": digests.take(pa.array(some)), "b": digests.take(pa.array(root[some]))})
 
-    return paired.select("id", "block", "family", "low", "high", "members").groupBy("family", "low", "high") \
-        .applyInArrow(compare, f"a {kind}, b {kind}")
+    return paired.select("digest", "block", "family", "low", "high", "members").groupBy("family", "low", "high") \
+        .applyInArrow(compare, "a long, b long")

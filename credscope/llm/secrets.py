@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credscope.llm.expressions import find_spans
+from credscope.llm.expressions import collect_in_order, find_spans, let
 from credscope.session import checkpoint_root
 
 SCOPE = 400
@@ -26,8 +26,8 @@ ASSIGN_NAME = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 STRONG = {
     # kind: gate, pattern, part that is removed before the length counts, least length
     "assign": (r"(?i)(?:pass(?:word|wd)|secret|token|api_?key)[\"' :=]", ASSIGN, ASSIGN_NAME, 8),
-    "access": ("AKIA", "AKIA[A-Z0-9]+", None, 16),
-    "hex": ("[0-9a-f]{32}", "[0-9a-f]+", None, 32),
+    "access": ("AKIA", "AKIA[A-Z0-9]{12,}", None, 16),
+    "hex": ("[0-9a-f]{32}", "(?<![0-9a-f])[0-9a-f]{32,}", None, 32),
 }
 WEAK = {
     # kind: gate, pattern, kinds of which one must be near
@@ -39,6 +39,8 @@ WEAK = {
 ORDER = [*STRONG, *WEAK]
 """Kinds in reporting order, for spans that start at the same place."""
 
+_PIECE = 4096
+
 PARTS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -107,14 +109,22 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.sort_array(F.concat("strong", "linked")).alias("__spans")).dropDuplicates(["__id", "__content"])
     text = F.col(text_col)
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.when(span["start"] >= state["at"], F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                                                           F.lit(mark))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap).alias("out"))
+    def without_spans(pieces: Column) -> Column:
+        """The text, given in pieces of one length, so that a part of it is found without going through all before it."""
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / _PIECE).cast("int")
+            near = F.slice(pieces, first + 1, F.floor(end / _PIECE).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * _PIECE + 1, end - start)
+
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            gap = F.when(span["start"] >= at, F.array(part(at, span["start"]), F.lit(mark)))
+            return F.greatest(at, span["end"]), F.coalesce(gap, F.array().cast("array<string>"))
+
+        end = F.array_max(F.transform("__spans", lambda span: span["end"]))
+        parts = collect_in_order(F.col("__spans"), F.lit(0), step, "string")
+        return F.array_join(F.concat(parts, F.array(part(end, F.length(text)))), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    cleaned = F.aggregate("__spans", start, step, lambda state: F.array_join(
-        F.concat(state["out"], F.array(F.substring(text, state["at"] + 1, F.length(text)))), ""))
+    cleaned = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)), without_spans)
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("__content"))
     changed = F.when(F.col("__spans").isNull(), text).otherwise(cleaned)
     return docs.join(spans, same, "left").withColumn(text_col, changed).select(*docs.columns)

@@ -19,17 +19,16 @@ from tokenizers import Tokenizer
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PIECES = re.compile(f"[{_WHITE}]*[{_LETTERS}]+(?=[\\x00-@\\[-`{{-\\x7f]|$)|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_REMEMBERED = 700_000
+_REMEMBERED = 300_000
 """Pieces held in each of two generations; a piece that is used again moves to the newer one."""
 _GROUP_CHARS = 1 << 20
 
 
 class PieceTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens count as ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer gives for whole texts."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.model._resize_cache(0)  # pieces that repeat are remembered here
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}

@@ -47,8 +47,11 @@ def docs(spark):
 def test_pieces_encode_like_whole_texts(name):
     encoder = PieceTokenizer(tokenizer(name))
     letters = "abE  ,.*'sS1\t\n\r\x0b\x1c\x85\xa0　​éßİΣK٣한🙂<|>…́"
-    texts = ["".join(RNG.choices(letters, k=RNG.randint(0, 40))) for _ in range(3000)] + ["<|endoftext|>", "it's we'LL"]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    plain = Tokenizer.from_file(tokenizer(name))
+    special = [t.content for t in plain.get_added_tokens_decoder().values()] + ["<|endoftext|>"]
+    texts = ["".join(RNG.choices([*letters, *special], k=RNG.randint(0, 40))) for _ in range(3000)] \
+        + ["it's we'LL", *[f"a{s}b {s}{s} c" for s in special]]
+    whole = plain.encode_batch(texts, add_special_tokens=False)
     assert encoder.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
 
 
@@ -133,6 +136,14 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
+def test_texts_that_share_an_id_are_grouped_apart(spark):
+    one, two = prose(60), prose(60)
+    rows = [(5, one), (5, two), (3, [*one[1:], "other"]), (9, two), (7, prose(60))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (7, 7), (9, 5)]
+
+
 def test_many_holders_of_a_fragment_are_compared_in_bounded_groups(spark):
     sizes = [10, 12, 100, 124, 125, 1000, 1250]
     rows = [(i, n, 7, blocks) for blocks in (1, 3) for i, n in enumerate(sizes, 10 * blocks)]

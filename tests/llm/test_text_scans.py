@@ -95,6 +95,15 @@ def test_weak_secret_needs_its_other_part(docs):
     assert linked[7] == ["key_body"] and linked[8] == []
 
 
+def test_long_texts_take_linear_time(spark):
+    """A megabyte of made-up secrets and license names each."""
+    rows = [(1, "token=abcdefgh1234 x " * 50_000), (2, "the mit license or " * 50_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.n_assign for r in secret_report(scan_secrets(frame)).collect()} == {1: 50_000, 2: 0}
+    assert {r.doc_id: r.n_base for r in license_report(scan_licenses(frame)).collect()} == {1: 0, 2: 50_000}
+    assert {r.text for r in redact_secrets(frame).collect()} == {"[REDACTED] x " * 50_000, rows[1][1]}
+
+
 def test_redaction_replaces_exactly_the_spans(docs):
     spans = {r.doc_id: r.spans for r in secret_report(scan_secrets(docs)).collect()}
     rows = redact_secrets(docs).collect()
