@@ -3,12 +3,12 @@
 Ids below 2**16 are cut into blocks.  Every block starts from an empty model
 and has its own checksum, so it can be read alone.  For each id the model mixes
 three predictions: the id that last followed the same two ids, the id that last
-followed the same one, and the frequencies so far.  The first two get as much
-of the probability range as they have lately deserved; the rest is divided by
-the frequencies of the id's upper byte.
+followed the same one, and the frequencies of all ids so far.  The first two get as much
+of the probability range as they have lately deserved.  Frequencies are kept for an id's
+upper byte and, given that, for its lower one.
 
-Many blocks are coded side by side: one step codes the next id of all of them
-with array operations, which is what makes an adaptive coder usable here.
+The blocks of a stretch are coded side by side: one step codes the next id of all
+of them with array operations, which is what makes an adaptive coder usable here.
 """
 
 from __future__ import annotations
@@ -17,15 +17,39 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
-SIDE_BY_SIDE = 2048
-"""Blocks coded at a time."""
+SIDE_BY_SIDE = 256
+"""Most blocks of a stretch."""
+LEAST_BLOCK = 1 << 14
+"""Ids that a block has at least, if the stretch has as many; a longer block is predicted better."""
 
 _TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
-_MIX_BITS, _ORDER0_BITS = 12, 20
+_MIX_BITS, _BYTE_BITS = 12, 14
 _MOST = (1 << _MIX_BITS) - 64
-_CONTEXTS = 1 << 10
+_CONTEXTS = 1 << 16
 _REFRESH = 128
+_SEEN = 32
+"""What an occurrence adds to a frequency; a byte not yet seen counts 1."""
+
+
+class _Bytes:
+    """The parts of the probability range that stand for a byte, for some blocks; every byte keeps a share."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        self.sums = np.cumsum(counts, axis=1, dtype=np.int32).ravel()
+        self.first = np.arange(0, len(self.sums), 256)
+        self.total = self.sums[self.first + 255].astype(np.int64)
+
+    def begin(self, byte: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Where the part of a byte begins; that of 256 is the end of the range."""
+        before = self.sums[self.first[rows] + np.maximum(byte, 1) - 1] * (byte > 0)
+        return before * np.int64((1 << _BYTE_BITS) - 256) // self.total[rows] + byte
+
+    def find(self, value: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The byte whose part holds a place in the range."""
+        byte = np.zeros(len(value), np.int64)
+        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
+            byte += bit * (self.begin(byte + bit, rows) <= value)
+        return byte
 
 
 class _Model:
@@ -36,20 +60,17 @@ class _Model:
         self.last1, self.last2 = np.zeros((2, n), np.int64)
         self.after1, self.after2 = np.zeros((2, n * _CONTEXTS), np.uint16)
         self.weight1, self.weight2 = np.full((2, n), 1 << (_MIX_BITS - 3), np.int64)
-        self.counts = np.zeros((n, 256), np.int32)
-        self.flat_counts = self.counts.ravel()
-        self.context_at, self.counts_at, self.bounds_at = self.rows * _CONTEXTS, self.rows * 256, self.rows * 257
+        self.upper, self.lower = np.ones((n, 256), np.int32), np.ones((n * 256, 256), np.int32)
+        self.context_at = self.rows * _CONTEXTS
         self.steps = 0
         self._refresh()
 
     def _refresh(self) -> None:
-        """Bounds of the upper bytes in 12 bits; each keeps a share, seen or not."""
-        sums = np.cumsum(self.counts, axis=1)
-        room = (1 << (_ORDER0_BITS - 8)) - 256
-        self.bounds = np.zeros((len(self.rows), 257), np.int64)
-        self.bounds[:, 1:] = sums * room // np.maximum(sums[:, -1:], 1) + np.arange(1, 257)
-        self.bounds[:, 256] = 1 << (_ORDER0_BITS - 8)
-        self.flat_bounds = self.bounds.ravel()
+        self.uppers = _Bytes(self.upper)
+
+    def lowers(self, rows: np.ndarray, upper: np.ndarray) -> _Bytes:
+        """Parts of the lower byte in some blocks, given the upper one."""
+        return _Bytes(self.lower[rows * 256 + upper])
 
     def predict(self) -> None:
         self.at1 = self.context_at + (self.last1 & (_CONTEXTS - 1))
@@ -62,7 +83,8 @@ class _Model:
         self.weight2 += ((hit2 * (_MOST - 16) + 16 - self.weight2) >> 4) * (self.share2 > 0)
         self.weight1 += ((hit1 * (_MOST - 16) + 16 - self.weight1) >> 4) * (self.share1 > 0)
         self.after1[self.at1] = self.after2[self.at2] = ids
-        self.flat_counts[self.counts_at + (ids >> 8)] += 1
+        self.upper[self.rows, ids >> 8] += _SEEN
+        self.lower[self.rows * 256 + (ids >> 8), ids & 255] += _SEEN
         self.last2, self.last1 = self.last1, ids
         self.steps += 1
         if self.steps % _REFRESH == 0 or self.steps in (8, 16, 32, 64):
@@ -76,6 +98,18 @@ def _part(model: _Model, hit1: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray
     return start.astype(np.uint64), size.astype(np.uint64)
 
 
+def _narrow(low: np.ndarray, width: np.ndarray, some: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
+    """Cut the ranges of some blocks down to the part of a byte."""
+    part = width[some] >> np.uint64(_BYTE_BITS)
+    low[some] += begin.astype(np.uint64) * part
+    width[some] = (end - begin).astype(np.uint64) * part
+
+
+def _value(code: np.ndarray, low: np.ndarray, width: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Where the codes of some blocks lie within their ranges; the rounded-off end belongs to no byte."""
+    return ((code[some] - low[some]) // (width[some] >> np.uint64(_BYTE_BITS))).astype(np.int64)
+
+
 def _shift_out(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     """Blocks whose leading word is settled, or whose range got too narrow and is cut to settle it."""
     settled = (low ^ (low + width)) < _TOP
@@ -102,12 +136,11 @@ def _encode(ids: np.ndarray) -> list[bytes]:
         low += start * width
         width *= size
         some = np.flatnonzero(rest)
-        at = model.bounds_at[some] + (own[some] >> 8)
-        begin = model.flat_bounds[at]
-        each = model.flat_bounds[at + 1] - begin
-        part = width[some] >> np.uint64(_ORDER0_BITS)
-        low[some] += ((begin << 8) + (own[some] & 255) * each).astype(np.uint64) * part
-        width[some] = each.astype(np.uint64) * part
+        if len(some):
+            upper, lower = own[some] >> 8, own[some] & 255
+            _narrow(low, width, some, model.uppers.begin(upper, some), model.uppers.begin(upper + 1, some))
+            lowers = model.lowers(some, upper)
+            _narrow(low, width, some, lowers.begin(lower), lowers.begin(lower + 1))
         while len(moved := _shift_out(low, width)):
             out[moved, used[moved]] = low[moved] >> np.uint64(48)
             used[moved] += 1
@@ -142,17 +175,13 @@ def _decode(coded: list[bytes], steps: int) -> np.ndarray:
         low += start * width
         width *= size
         some = np.flatnonzero(rest)
-        part = width[some] >> np.uint64(_ORDER0_BITS)
-        value = ((code[some] - low[some]) // part).astype(np.int64)
-        row, high = model.bounds_at[some], np.zeros(len(some), np.int64)
-        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-            high += bit * (model.flat_bounds[row + high + bit] <= value >> 8)
-        begin = model.flat_bounds[row + high]
-        each = model.flat_bounds[row + high + 1] - begin
-        below = (value - (begin << 8)) // each
-        own[some] = (high << 8) + below
-        low[some] += ((begin << 8) + below * each).astype(np.uint64) * part
-        width[some] = each.astype(np.uint64) * part
+        if len(some):
+            upper = model.uppers.find(_value(code, low, width, some), some)
+            _narrow(low, width, some, model.uppers.begin(upper, some), model.uppers.begin(upper + 1, some))
+            lowers = model.lowers(some, upper)
+            lower = lowers.find(_value(code, low, width, some))
+            _narrow(low, width, some, lowers.begin(lower), lowers.begin(lower + 1))
+            own[some] = (upper << 8) + lower
         while len(moved := _shift_out(low, width)):
             code[moved] = (code[moved] << _WORD) | words[moved, used[moved]]
             used[moved] += 1
@@ -163,15 +192,18 @@ def _decode(coded: list[bytes], steps: int) -> np.ndarray:
     return ids.T
 
 
+def _block_size(count: int) -> int:
+    return max(1, -(-count // min(SIDE_BY_SIDE, max(1, count // LEAST_BLOCK))))
+
+
 def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """Coded blocks of :data:`BLOCK` ids, the last one shorter, and the crc32 of each."""
-    blocks: list[bytes] = []
-    ids = np.ascontiguousarray(ids, "<u4")
-    full = len(ids) // BLOCK
-    for at in range(0, full, SIDE_BY_SIDE):
-        blocks += _encode(ids[at * BLOCK:min(full, at + SIDE_BY_SIDE) * BLOCK].reshape(-1, BLOCK).astype(np.int64))
-    if len(ids) % BLOCK:
-        blocks += _encode(ids[full * BLOCK:].reshape(1, -1).astype(np.int64))
+    """The coded blocks of a stretch of ids, all of one length, and the crc32 of each.  Zeros fill up the last block."""
+    if not len(ids):
+        return [], []
+    size = _block_size(len(ids))
+    padded = np.zeros(-(-len(ids) // size) * size, np.int64)
+    padded[:len(ids)] = ids
+    blocks = _encode(padded.reshape(-1, size))
     return blocks, [zlib.crc32(block) for block in blocks]
 
 
@@ -180,9 +212,4 @@ def decode_ids(blocks: list[bytes], sums: list[int], count: int) -> np.ndarray:
     for i, (block, expected) in enumerate(zip(blocks, sums, strict=True)):
         if zlib.crc32(block) != expected:
             raise ValueError(f"block {i} of the token file is damaged")
-    full, parts = count // BLOCK, []
-    for at in range(0, full, SIDE_BY_SIDE):
-        parts.append(_decode(blocks[at:min(full, at + SIDE_BY_SIDE)], BLOCK).ravel())
-    if count % BLOCK:
-        parts.append(_decode(blocks[full:], count % BLOCK).ravel())
-    return np.concatenate(parts).astype("<u4") if parts else np.empty(0, "<u4")
+    return _decode(blocks, _block_size(count)).ravel()[:count].astype("<u4") if count else np.empty(0, "<u4")

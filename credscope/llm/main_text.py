@@ -37,10 +37,8 @@ SKIPPED_NAMES = frozenset(
     "share sharing social related recommended footer pagination pager login signup search toolbar masthead".split())
 COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 """Words of a class, id or role that mark an element as not part of the article; comments may outgrow the article."""
-PLAIN_NAMES = frozenset(
-    "site main page post posts article entry global top bottom left right upper lower header primary secondary wrapper "
-    "wrap container box block area section list item items links buttons bar widget inner outer form text title".split())
-"""Words that may stand beside those in one name; any other word, as in ``has-sidebar``, gives the name another sense."""
+NEGATING_NAMES = frozenset("no not has have with without non hide hidden show off after before".split())
+"""Words that give a name beside them another sense, as in ``has-sidebar``."""
 MOST = 2 / 3
 """Share of a page's text from which an element is the page itself, whatever it is called."""
 ARTICLE = frozenset(("article", "main"))
@@ -84,7 +82,7 @@ def _named(value: str) -> int:
     for name in value.lower().split():
         words = {w for w in _NAME.split(name) if w and not w.isdigit()}
         unwanted = words & (SKIPPED_NAMES | COMMENT_NAMES)
-        if unwanted and words - unwanted <= PLAIN_NAMES:
+        if unwanted and words.isdisjoint(NEGATING_NAMES):
             return MARKED if unwanted.isdisjoint(COMMENT_NAMES) else COMMENTS
     return SHOWN
 
@@ -206,6 +204,19 @@ def _is_link(path: tuple[str, ...], _: tuple[int, ...], text: str, linked: int)
     return ARTICLE.isdisjoint(path) or len(text) < LINKED_PROSE or len(_PUNCTUATION.findall(text)) < 2
 
 
+def _without_links(blocks: list[tuple]) -> list[tuple]:
+    """The blocks without menus and link lists.  A link alone between two paragraphs of an article is part of it."""
+    links = [_is_link(*b) for b in blocks]
+
+    def alone(i: int) -> bool:
+        path, ids, _, _ = blocks[i]
+        beside = [j for j in (i - 1, i + 1) if 0 <= j < len(blocks)]
+        return path[-1:] == ("p",) and not ARTICLE.isdisjoint(path) and len(beside) == 2 \
+            and all(not links[j] and blocks[j][0] == path and blocks[j][1][:-1] == ids[:-1] for j in beside)
+
+    return [b for i, b in enumerate(blocks) if not links[i] or alone(i)]
+
+
 def _boxes(blocks: list[tuple]) -> list[tuple[int, ...]]:
     """For each block the ids down to the element that it stands in, beyond those that only mark up text.
 
@@ -250,7 +261,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.shown() if not _is_link(*b)]
+    blocks = _without_links(parser.shown())
     if not blocks:
         return ""
     total: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])

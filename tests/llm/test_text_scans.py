@@ -170,6 +170,18 @@ def test_linked_paragraphs_of_an_article_stay():
     assert main_text(f"<article><a href='/'><h2>T</h2><p>{LONG}</p></a></article>") == f"T\n{LONG.strip()}"
 
 
+def test_single_link_between_paragraphs_stays():
+    link = "<p><a href='/t'>See the full results table</a></p>"
+    assert main_text(f"<article><p>{LONG}</p>{link}<p>{LONG}</p>{link}{link}</article>").split("\n") \
+        == [LONG.strip(), "See the full results table", LONG.strip()]
+
+
+@pytest.mark.parametrize("name", ["google-ads", "ad-300x250", "advertisement-zone", "cookie-law-info", "top-banner"])
+def test_compound_names_of_adverts_and_notices_count(name):
+    page = f"<article><p>{LONG}</p><div class='{name}'><p>{LONG[:90]}</p></div><p>{LONG}</p></article>"
+    assert main_text(page) == "\n".join([LONG.strip()] * 2)
+
+
 def test_unwanted_elements_end_without_end_tags():
     page = f"<body><p class='notice'>Note<p>{LONG}<ul><li class='ad'>Buy<li>{LONG}</ul><p>{LONG}"
     assert main_text(f"<head><title>T</title>{page}") == main_text(f"{page}</body>") == "\n".join([LONG.strip()] * 3)
