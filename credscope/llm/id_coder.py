@@ -19,7 +19,7 @@ import numpy as np
 
 SIDE_BY_SIDE = 256
 """Most blocks of a stretch."""
-LEAST_BLOCK = 1 << 14
+LEAST_BLOCK = 1 << 13
 """Ids that a block has at least, if the stretch has as many; a longer block is predicted better."""
 
 _TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
@@ -27,7 +27,7 @@ _MIX_BITS, _BYTE_BITS = 12, 14
 _MOST = (1 << _MIX_BITS) - 64
 _CONTEXTS = 1 << 16
 _REFRESH = 128
-_SEEN = 32
+_SEEN = 96
 """What an occurrence adds to a frequency; a byte not yet seen counts 1."""
 
 
