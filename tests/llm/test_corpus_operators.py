@@ -63,13 +63,14 @@ def test_coder_round_trip(ids):
 
 
 def test_coder_learns_frequencies_and_followers():
+    """Single draws take little more than their entropy, and repeated phrases less than that of their ids."""
     draws = np.random.default_rng(5)
     alone = np.minimum(draws.zipf(1.3, 40_000), 40_000) * 7919 % 50_000
-    counts = np.unique(alone, return_counts=True)[1]
-    entropy = -(counts / len(alone) * np.log2(counts / len(alone))).sum()
-    assert 8 * sum(map(len, encode_ids(alone)[0])) / len(alone) < 1.35 * entropy
-    phrases = np.concatenate([alone[i:i + 20] for i in draws.integers(0, 300, 2000) * 20])
-    assert 8 * sum(map(len, encode_ids(phrases)[0])) / len(phrases) < 0.9 * entropy
+    phrases = np.concatenate([alone[i:i + 20] for i in draws.integers(0, 60, 2000) * 20])
+    for ids, most in ((alone, 1.35), (phrases, 0.8)):
+        counts = np.unique(ids, return_counts=True)[1]
+        entropy = -(counts / len(ids) * np.log2(counts / len(ids))).sum()
+        assert 8 * sum(map(len, encode_ids(ids)[0])) / len(ids) < most * entropy
 
 
 def test_coder_notices_damage():
