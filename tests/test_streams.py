@@ -164,6 +164,7 @@ def test_stream_after_a_batch_run_and_with_a_new_checkpoint_loses_nothing(spark,
 
 
 def _drop_slice(spark, folder, files, landed=dt.datetime(2025, 1, 1)):
+    """Capture files made up for the test, as one slice of a drop."""
     rows = [(name, landed, len(content), content) for name, content in files.items()]
     spark.createDataFrame(rows, RECORD_FILES).coalesce(1).write.parquet(folder)
 

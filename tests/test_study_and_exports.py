@@ -1,4 +1,7 @@
-"""Jobs over whole studies: reports from saved facts, text exports, and what a drop changes or leaves behind."""
+"""Jobs over whole studies: reports from saved facts, text exports, and what a drop changes or leaves behind.
+
+Capture files built here, with their passwords and names, are made up for the test.
+"""
 
 from __future__ import annotations
 
