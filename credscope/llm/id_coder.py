@@ -1,14 +1,14 @@
-"""Range coder for token ids with an adaptive mix of order-0 to order-2 predictions.
+"""Range coder for token ids that mixes order-0 to order-2 predictions.
 
 Ids below 2**16 are cut into blocks.  Every block starts from an empty model
-and has its own checksum, so it can be read alone.  For each id the model mixes
-three predictions: the id that last followed the same two ids, the id that last
-followed the same one, and the frequencies of all ids so far.  The first two get as much
-of the probability range as they have lately deserved.  Frequencies are kept for an id's
-upper byte and, given that, for its lower one.
-
-The blocks of a stretch are coded side by side: one step codes the next id of all
-of them with array operations, which is what makes an adaptive coder usable here.
+and has its own checksum, so it can be read alone.  An id is coded as 16 binary
+choices, upper bit first.  Each choice has three predictions: from how often
+all ids took it, and from what was seen after the last id and after the last two.
+They are added as log odds, with weights that learn from the errors.
+
+A block is coded in lanes, which are consecutive stretches of it.  One step codes the next
+id of all lanes with array operations, and all lanes teach the same model.
+Everything is computed in integers, so that any machine reads what another wrote.
 """
 
 from __future__ import annotations
@@ -17,199 +17,199 @@ import zlib
 
 import numpy as np
 
-SIDE_BY_SIDE = 256
-"""Most blocks of a stretch."""
-LEAST_BLOCK = 1 << 13
-"""Ids that a block has at least, if the stretch has as many; a longer block is predicted better."""
+BLOCK_IDS = 1 << 20
+"""Ids of a block; only the last one of a stretch is shorter."""
+LANES = 2048
+LANE_IDS = 256
+"""Ids that a lane has at least, if the block has as many; the model learns once a step."""
 
-_TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
-_MIX_BITS, _BYTE_BITS = 12, 14
-_MOST = (1 << _MIX_BITS) - 64
-_CONTEXTS = 1 << 16
-_REFRESH = 128
-_SEEN = 96
-"""What an occurrence adds to a frequency; a byte not yet seen counts 1."""
+_BITS = 16
+_ODDS = 256
+"""Log odds are stored in these parts of one."""
+_LIMIT = 11 * _ODDS
+_SLOTS = 22
+_ONE = 1 << 16
+"""A weight of one, and a probability of one."""
+_SEEN_BITS = 3
+_PACE = np.array([1.5, 2.5, 3.5, 5, 7, 10, 14, 20])
+"""The share of an error that corrects a probability is one over this, by how often it was corrected before."""
+_LEARNING = 5
+_REFRESH = 8
 
 
-class _Bytes:
-    """The parts of the probability range that stand for a byte, for some blocks; every byte keeps a share."""
+def _log_odds(p: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(np.log(p / (1 - p)) * _ODDS), -_LIMIT, _LIMIT).astype(np.int32)
 
-    def __init__(self, counts: np.ndarray) -> None:
-        self.sums = np.cumsum(counts, axis=1, dtype=np.int32).ravel()
-        self.first = np.arange(0, len(self.sums), 256)
-        self.total = self.sums[self.first + 255].astype(np.int64)
 
-    def begin(self, byte: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Where the part of a byte begins; that of 256 is the end of the range."""
-        before = self.sums[self.first[rows] + np.maximum(byte, 1) - 1] * (byte > 0)
-        return before * np.int64((1 << _BYTE_BITS) - 256) // self.total[rows] + byte
+def _next_states() -> np.ndarray:
+    """The state that follows each state after a 0 and after a 1: a probability of 13 bits and a count of 3 bits."""
+    state = np.arange(_ONE)
+    p, seen = (state >> _SEEN_BITS) + 0.5, state & 7
+    after = [p + (goal - p) / _PACE[seen] for goal in (0, 1 << 13)]
+    return np.stack([(np.clip(a.astype(np.int64), 0, (1 << 13) - 1) << _SEEN_BITS) + np.minimum(seen + 1, 7)
+                     for a in after]).astype(np.uint16).ravel()
 
-    def find(self, value: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The byte whose part holds a place in the range."""
-        byte = np.zeros(len(value), np.int64)
-        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-            byte += bit * (self.begin(byte + bit, rows) <= value)
-        return byte
+
+_NEXT = _next_states()
+_STATE_ODDS = _log_odds(((np.arange(_ONE) >> _SEEN_BITS) + 0.5) / (1 << 13))
+_ODDS_OF = _log_odds((np.arange(_ONE) + 0.5) / _ONE)
+_CHANCE = np.clip(np.rint(_ONE / (1 + np.exp(-np.arange(-_LIMIT, _LIMIT + 1) / _ODDS))), 1, _ONE - 1).astype(np.int64)
+_LEVEL = np.arange(_BITS)[:, None]
 
 
 class _Model:
-    """The mixing model of ``n`` blocks; coder and decoder take the same steps."""
-
-    def __init__(self, n: int) -> None:
-        self.rows = np.arange(n)
-        self.last1, self.last2 = np.zeros((2, n), np.int64)
-        self.after1, self.after2 = np.zeros((2, n * _CONTEXTS), np.uint16)
-        self.weight1, self.weight2 = np.full((2, n), 1 << (_MIX_BITS - 3), np.int64)
-        self.upper, self.lower = np.ones((n, 256), np.int32), np.ones((n * 256, 256), np.int32)
-        self.context_at = self.rows * _CONTEXTS
+    """The mixing model of a block; coder and decoder take the same steps.
+
+    A node is a place in the binary tree of ids: 1 is the root, and the children of n are 2n and 2n + 1.
+    """
+
+    def __init__(self, lanes: int) -> None:
+        self.states = np.full(2 << _SLOTS, 1 << 15, np.uint16)
+        self.counts = np.zeros(_ONE, np.int64)
+        self.weights = np.full((3, _BITS * 64), _ONE * 2 // 5, np.int64)
+        self.last = np.zeros((2, lanes), np.int64)
+        self.slots = np.empty((2, _BITS, lanes), np.int64)
+        self.odds = np.empty((3, _BITS, lanes), np.int64)
+        self.kinds, self.chances = np.empty((2, _BITS, lanes), np.int64)
         self.steps = 0
         self._refresh()
+        self._enter()
 
     def _refresh(self) -> None:
-        self.uppers = _Bytes(self.upper)
-
-    def lowers(self, rows: np.ndarray, upper: np.ndarray) -> _Bytes:
-        """Parts of the lower byte in some blocks, given the upper one."""
-        return _Bytes(self.lower[rows * 256 + upper])
-
-    def predict(self) -> None:
-        self.at1 = self.context_at + (self.last1 & (_CONTEXTS - 1))
-        self.at2 = self.context_at + ((self.last1 * 40503 + self.last2 * 2531) >> 3 & (_CONTEXTS - 1))
-        self.guess1, self.guess2 = self.after1.take(self.at1), self.after2.take(self.at2)
-        self.share2 = self.weight2 * (self.guess2 > 0)
-        self.share1 = np.minimum(self.weight1 * ((self.guess1 > 0) & (self.guess1 != self.guess2)), _MOST - self.share2)
-
-    def update(self, ids: np.ndarray, hit1: np.ndarray, hit2: np.ndarray) -> None:
-        self.weight2 += ((hit2 * (_MOST - 16) + 16 - self.weight2) >> 4) * (self.share2 > 0)
-        self.weight1 += ((hit1 * (_MOST - 16) + 16 - self.weight1) >> 4) * (self.share1 > 0)
-        self.after1[self.at1] = self.after2[self.at2] = ids
-        self.upper[self.rows, ids >> 8] += _SEEN
-        self.lower[self.rows * 256 + (ids >> 8), ids & 255] += _SEEN
-        self.last2, self.last1 = self.last1, ids
+        """Log odds of a 1 at every node by the frequencies of all ids so far."""
+        below = np.empty(2 * _ONE, np.int64)
+        below[_ONE:] = self.counts
+        for level in reversed(range(_BITS)):
+            n = 1 << level
+            below[n:2 * n] = below[2 * n:4 * n:2] + below[2 * n + 1:4 * n:2]
+        below[0] = below[1]
+        self.common = _ODDS_OF[(below[1::2] * 4 + 1) * (_ONE - 1) // (below[:_ONE] * 4 + 2)]
+
+    def _enter(self) -> None:
+        one, two = self.last
+        self.context = np.stack([one * 0x9E3779B1, one * 0x85EBCA6B + two * 0xC2B2AE35 + 1])
+
+    def predict(self, level: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Chance of a 1, in parts of 2**16, at nodes of one level or, given a column of levels, of all."""
+        within = level & 3
+        spot = (self.context if node.ndim == 1 else self.context[:, None]) + (node >> within) * 0x27D4EB2F
+        spot = ((spot ^ (spot >> 15)) * 0x2C1B3C6D >> 12 & ((1 << (_SLOTS - 4)) - 1)) << 4
+        spot += (1 << within) + (node & ((1 << within) - 1))
+        spot[1] += 1 << _SLOTS
+        at = slice(None) if node.ndim == 2 else level
+        state = self.states.take(spot)
+        seen = state & 7
+        kind = level * 64 + seen[0] * 8 + seen[1]
+        odds = self.odds[:, at]
+        odds[0] = self.common.take(node)
+        odds[1:] = _STATE_ODDS.take(state)
+        mixed = sum(weight.take(kind) * o for weight, o in zip(self.weights, odds)) >> 16
+        chance = _CHANCE.take(mixed + _LIMIT, mode="clip")
+        self.slots[:, at], self.kinds[at], self.chances[at] = spot, kind, chance
+        return chance
+
+    def update(self, ids: np.ndarray) -> None:
+        """Learn the ids of a step after all their levels were predicted."""
+        bits = ids >> (_BITS - 1 - _LEVEL) & 1
+        self.states[self.slots] = _NEXT.take(self.states.take(self.slots) + bits * _ONE)
+        error, kind = (bits * _ONE - self.chances).ravel(), self.kinds.ravel()
+        size = self.weights.shape[1]
+        times = np.bincount(kind, minlength=size) + 8
+        for weight, odds in zip(self.weights, self.odds):
+            total = np.bincount(kind, odds.ravel() * error, size).astype(np.int64)
+            weight += total * _LEARNING // (times * _ODDS * 16)
+        self.counts += np.bincount(ids, minlength=_ONE)
+        self.last = np.stack([ids, self.last[0]])
+        self._enter()
         self.steps += 1
-        if self.steps % _REFRESH == 0 or self.steps in (8, 16, 32, 64):
+        if self.steps % _REFRESH == 0 or self.steps < 16:
             self._refresh()
 
 
-def _part(model: _Model, hit1: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of the part of the range that stands for the prediction that was right, or for neither."""
-    size = np.where(rest, (1 << _MIX_BITS) - model.share2 - model.share1, np.where(hit1, model.share1, model.share2))
-    start = np.where(rest, (1 << _MIX_BITS) - size, model.share2 * hit1)
-    return start.astype(np.uint64), size.astype(np.uint64)
-
-
-def _narrow(low: np.ndarray, width: np.ndarray, some: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
-    """Cut the ranges of some blocks down to the part of a byte."""
-    part = width[some] >> np.uint64(_BYTE_BITS)
-    low[some] += begin.astype(np.uint64) * part
-    width[some] = (end - begin).astype(np.uint64) * part
-
-
-def _value(code: np.ndarray, low: np.ndarray, width: np.ndarray, some: np.ndarray) -> np.ndarray:
-    """Where the codes of some blocks lie within their ranges; the rounded-off end belongs to no byte."""
-    return ((code[some] - low[some]) // (width[some] >> np.uint64(_BYTE_BITS))).astype(np.int64)
-
-
-def _shift_out(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose leading word is settled, or whose range got too narrow and is cut to settle it."""
-    settled = (low ^ (low + width)) < _TOP
-    narrow = np.flatnonzero(~settled & (width < _BOTTOM))
-    if len(narrow):
-        width[narrow] = -low[narrow] & (_BOTTOM - np.uint64(1))
-        settled[narrow] = True
-    return np.flatnonzero(settled)
-
-
-def _encode(ids: np.ndarray) -> list[bytes]:
-    """Code the rows of a matrix of ids, each from an empty model."""
-    n, steps = ids.shape
-    model, low, width = _Model(n), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
-    out, used = np.zeros((n, 3 * steps + 8), ">u2"), np.zeros(n, np.int64)
-    for step in range(steps):
-        own = ids[:, step]
-        model.predict()
-        hit2 = (own == model.guess2) & (model.share2 > 0)
-        hit1 = (own == model.guess1) & (model.share1 > 0) & ~hit2
-        rest = ~(hit1 | hit2)
-        start, size = _part(model, hit1, rest)
-        width >>= np.uint64(_MIX_BITS)
-        low += start * width
-        width *= size
-        some = np.flatnonzero(rest)
-        if len(some):
-            upper, lower = own[some] >> 8, own[some] & 255
-            _narrow(low, width, some, model.uppers.begin(upper, some), model.uppers.begin(upper + 1, some))
-            lowers = model.lowers(some, upper)
-            _narrow(low, width, some, lowers.begin(lower), lowers.begin(lower + 1))
-        while len(moved := _shift_out(low, width)):
-            out[moved, used[moved]] = low[moved] >> np.uint64(48)
-            used[moved] += 1
-            low[moved] <<= _WORD
-            width[moved] <<= _WORD
-        model.update(own, hit1, hit2)
-    for _ in range(4):
-        out[model.rows, used] = low >> np.uint64(48)
-        used += 1
-        low <<= _WORD
-    return [out[i, :used[i]].tobytes() for i in range(n)]
-
-
-def _decode(coded: list[bytes], steps: int) -> np.ndarray:
-    """The ids of blocks that all hold ``steps`` of them."""
-    n = len(coded)
-    words = np.zeros((n, max(map(len, coded)) // 2 + 4), np.uint64)
-    for i, c in enumerate(coded):
-        words[i, :len(c) // 2] = np.frombuffer(c, ">u2")
-    model, low, width = _Model(n), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
-    code = (words[:, 0] << np.uint64(48)) | (words[:, 1] << np.uint64(32)) | (words[:, 2] << _WORD) | words[:, 3]
-    used, ids = np.full(n, 4), np.empty((steps, n), np.int64)
+def _encode(ids: np.ndarray) -> bytes:
+    """Code a block, given as a matrix with a column for each lane."""
+    steps, lanes = ids.shape
+    model = _Model(lanes)
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48)
+    out, used = np.zeros((steps + 32, lanes), np.int32), np.zeros(lanes, np.int64)
+
+    def shift_out(some: np.ndarray) -> None:
+        out[used[some], some] = low[some] >> 32
+        used[some] += 1
+        low[some] = (low[some] & 0xFFFFFFFF) << 16
+        width[some] <<= 16
+
+    for own in ids:
+        chances = model.predict(_LEVEL, (_ONE | own) >> (_BITS - _LEVEL))
+        if used.max() + 2 * _BITS > len(out):
+            out = np.concatenate([out, np.zeros_like(out)])
+        for level, chance in enumerate(chances):
+            part = (width >> 16) * chance
+            one = (own >> (_BITS - 1 - level) & 1).astype(bool)
+            low += np.where(one, 0, part)
+            np.copyto(width, np.where(one, part, width - part))
+            narrow = np.flatnonzero(width < 1 << 32)
+            if len(narrow):
+                shift_out(narrow)
+        model.update(own)
+    for _ in range(3):
+        shift_out(np.arange(lanes))
+    for row in range(int(used.max()) - 1, 0, -1):
+        out[row - 1] += out[row] >> 16
+    words = out.T[np.arange(len(out)) < used[:, None]]
+    return used.astype("<u4").tobytes() + (words & 0xFFFF).astype("<u2").tobytes()
+
+
+def _decode(coded: bytes, steps: int, lanes: int) -> np.ndarray:
+    """The matrix of ids of a block."""
+    sizes = np.frombuffer(coded, "<u4", lanes).astype(np.int64)
+    words = np.zeros((lanes, int(sizes.max()) + 1), np.int64)
+    words[np.arange(words.shape[1]) < sizes[:, None]] = np.frombuffer(coded, "<u2", offset=4 * lanes)
+    model, width = _Model(lanes), np.full(lanes, 1 << 48)
+    value = (words[:, 0] << 32) + (words[:, 1] << 16) + words[:, 2]
+    used, ids = np.full(lanes, 3), np.empty((steps, lanes), np.int64)
     for step in range(steps):
-        model.predict()
-        width >>= np.uint64(_MIX_BITS)
-        value = ((code - low) // width).astype(np.int64)
-        both = model.share2 + model.share1
-        hit2, rest = value < model.share2, value >= both
-        hit1 = ~(hit2 | rest)
-        own = np.where(hit2, model.guess2, model.guess1).astype(np.int64)
-        start, size = _part(model, hit1, rest)
-        low += start * width
-        width *= size
-        some = np.flatnonzero(rest)
-        if len(some):
-            upper = model.uppers.find(_value(code, low, width, some), some)
-            _narrow(low, width, some, model.uppers.begin(upper, some), model.uppers.begin(upper + 1, some))
-            lowers = model.lowers(some, upper)
-            lower = lowers.find(_value(code, low, width, some))
-            _narrow(low, width, some, lowers.begin(lower), lowers.begin(lower + 1))
-            own[some] = (upper << 8) + lower
-        while len(moved := _shift_out(low, width)):
-            code[moved] = (code[moved] << _WORD) | words[moved, used[moved]]
-            used[moved] += 1
-            low[moved] <<= _WORD
-            width[moved] <<= _WORD
-        ids[step] = own
-        model.update(own, hit1, hit2)
-    return ids.T
-
-
-def _block_size(count: int) -> int:
-    return max(1, -(-count // min(SIDE_BY_SIDE, max(1, count // LEAST_BLOCK))))
+        node = np.ones(lanes, np.int64)
+        for level in range(_BITS):
+            part = (width >> 16) * model.predict(level, node)
+            one = value < part
+            value -= np.where(one, 0, part)
+            width = np.where(one, part, width - part)
+            narrow = np.flatnonzero(width < 1 << 32)
+            if len(narrow):
+                value[narrow] = (value[narrow] << 16) + words[narrow, used[narrow]]
+                used[narrow] += 1
+                width[narrow] <<= 16
+            node = 2 * node + one
+        ids[step] = node - _ONE
+        model.update(ids[step])
+    return ids
+
+
+def _shape(count: int) -> tuple[int, int]:
+    """Steps and lanes of a block of ``count`` ids."""
+    lanes = min(LANES, max(1, count // LANE_IDS))
+    return -(-count // lanes), lanes
 
 
 def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """The coded blocks of a stretch of ids, all of one length, and the crc32 of each.  Zeros fill up the last block."""
-    if not len(ids):
-        return [], []
-    size = _block_size(len(ids))
-    padded = np.zeros(-(-len(ids) // size) * size, np.int64)
-    padded[:len(ids)] = ids
-    blocks = _encode(padded.reshape(-1, size))
+    """The coded blocks of a stretch of ids and the crc32 of each.  Zeros fill up the last lane of a block."""
+    blocks = []
+    for start in range(0, len(ids), BLOCK_IDS):
+        own = ids[start:start + BLOCK_IDS]
+        steps, lanes = _shape(len(own))
+        padded = np.zeros(steps * lanes, np.int64)
+        padded[:len(own)] = own
+        blocks.append(_encode(np.ascontiguousarray(padded.reshape(lanes, steps).T)))
     return blocks, [zlib.crc32(block) for block in blocks]
 
 
 def decode_ids(blocks: list[bytes], sums: list[int], count: int) -> np.ndarray:
     """The ``count`` ids of coded blocks.  Raises ValueError where a block does not match its checksum."""
+    out = np.empty(count, "<u4")
     for i, (block, expected) in enumerate(zip(blocks, sums, strict=True)):
         if zlib.crc32(block) != expected:
             raise ValueError(f"block {i} of the token file is damaged")
-    return _decode(blocks, _block_size(count)).ravel()[:count].astype("<u4") if count else np.empty(0, "<u4")
+        own = out[i * BLOCK_IDS:(i + 1) * BLOCK_IDS]
+        own[:] = _decode(block, *_shape(len(own))).T.ravel()[:len(own)]
+    return out
