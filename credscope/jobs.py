@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscope.operators import clean, cooccurrence, facts, field_profile, files, frequency, graph, profiles, reports, sketches
+from credscope.operators import (
+    clean, comparisons, cooccurrence, facts, field_profile, files, frequency, graph, lookalikes, profiles, publishable,
+    reports, sketches,
+)
 from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing
 from credscope.plans import exports, exposure_change, ingest, maintenance, study
 from credscope.plans.store import Store
@@ -123,6 +126,26 @@ def service_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.top_cooccurring_domains(read_table(spark, data_dir, "services"))
 
 
+def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed domains one character away from a far more common one: phishing, typing errors, damaged values."""
+    return lookalikes.lookalike_domains(read_table(spark, data_dir, "domain_names"))
+
+
+def weak_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weak passwords and devices at every possible threshold, to judge how far the study depends on its own."""
+    return comparisons.weak_threshold_curve(_tables(spark, data_dir))
+
+
+def country_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The United States and India by devices, passwords, weak share and most exposed domains."""
+    return comparisons.country_comparison(_tables(spark, data_dir))
+
+
+def publishable_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device counts by country, year and keyboard, merged where fewer than ten devices would show."""
+    return publishable.publishable_group_counts(_tables(spark, data_dir))
+
+
 def username_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.username_frequency(read_table(spark, data_dir, "usernames"))
 

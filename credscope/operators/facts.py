@@ -65,7 +65,8 @@ def weak_device_ids(passwords: DataFrame, weak: DataFrame) -> DataFrame:
 
 
 def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: DataFrame | None = None,
-                 kinds: tuple[str, ...] = CHILD_KINDS, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+                 kinds: tuple[str, ...] = CHILD_KINDS, counts: dict[str, DataFrame] | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: raw scalars, five child counts and, with ``weak``, the weak flag.
 
     ``records`` may be a filtered subset of ``tables.records`` (a cohort); the
@@ -74,6 +75,7 @@ def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: Dat
     or the password count never scans the other tables.  ``counts`` may give,
     per kind, an already computed (record_id, <kind>_count) table (such as a
     stored ``agg_*`` table), used instead of scanning that child table.
+    ``extra`` names further columns of the records to keep.
     """
     records = tables.records if records is None else records
     count_columns = tuple(COUNT_COLUMN[k] for k in kinds)
@@ -96,15 +98,16 @@ def device_facts(tables: BaseTables, weak: DataFrame | None = None, records: Dat
     if weak is not None:
         parts.append(part(weak_device_ids(tables.passwords, weak), None))
 
-    cols = ["record_id", "country", "timestamp", "device_ip_addr", *count_columns]
+    own = ("record_id", "country", "timestamp", "device_ip_addr", *extra)
+    cols = [*own, *count_columns]
     cols += ["has_weak_password"] if weak is not None else []
-    base = records.select(F.col("id").alias("record_id"), "country", "timestamp", "device_ip_addr")
+    base = records.select(F.col("id").alias("record_id"), "country", "timestamp", "device_ip_addr", *extra)
     if not parts:
         return base.select(*cols)
     per_device = functools.reduce(DataFrame.union, parts).groupBy("record_id").agg(
         *[F.sum(c).alias(c) for c in count_columns], F.max("is_weak").alias("is_weak"))
     joined = base.join(per_device, "record_id", "left")
-    out = [F.col(c) for c in ("record_id", "country", "timestamp", "device_ip_addr")]
+    out = [F.col(c) for c in own]
     out += [F.coalesce(F.col(c), zero).alias(c) for c in count_columns]
     if weak is not None:
         out.append(F.coalesce(F.col("is_weak") == F.lit(1), F.lit(False)).alias("has_weak_password"))
@@ -117,13 +120,15 @@ def record_aggregates(tables: BaseTables) -> DataFrame:
 
 
 def flag_weak_records(tables: BaseTables, threshold: int = DEFAULT_WEAK_THRESHOLD,
-                      records: DataFrame | None = None, kinds: tuple[str, ...] = CHILD_KINDS) -> DataFrame:
+                      records: DataFrame | None = None, kinds: tuple[str, ...] = CHILD_KINDS,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
     """The fact table plus a never-null ``has_weak_password``.
 
     The weak set is always computed over all passwords, even when ``records``
     restricts the devices reported.
     """
-    return device_facts(tables, weak=weak_tokens(tables.passwords, threshold), records=records, kinds=kinds)
+    return device_facts(tables, weak=weak_tokens(tables.passwords, threshold), records=records, kinds=kinds,
+                        extra=extra)
 
 
 def devices_without_credentials(tables: BaseTables) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from credscope import jobs
-from credscope.operators import clean, cooccurrence, facts, files, frequency, reports
+from credscope.operators import (
+    clean, comparisons, cooccurrence, facts, files, frequency, lookalikes, publishable, reports,
+)
 from credscope.plans import maintenance
 from tests.conftest import data_dir
 from tests.duckdb_compare import assert_same_rows
@@ -33,6 +35,10 @@ CASES = [
     (jobs.vw_domain_base_usage, frequency.DOMAIN_BASE_USAGE_SQL),
     (jobs.service_scheme_exposure, frequency.SERVICE_SCHEME_EXPOSURE_SQL),
     (jobs.service_cooccurrence_top, cooccurrence.TOP_COOCCURRING_DOMAINS_SQL),
+    (jobs.lookalike_domains, lookalikes.LOOKALIKE_DOMAINS_SQL),
+    (jobs.weak_threshold_curve, comparisons.WEAK_THRESHOLD_CURVE_SQL),
+    (jobs.country_comparison, comparisons.COUNTRY_COMPARISON_SQL),
+    (jobs.publishable_group_counts, publishable.PUBLISHABLE_GROUP_COUNTS_SQL),
     (jobs.username_frequency, frequency.USERNAME_FREQUENCY_SQL),
     (jobs.email_frequency, frequency.EMAIL_FREQUENCY_SQL),
     (jobs.email_provider_frequency, frequency.EMAIL_PROVIDER_FREQUENCY_SQL),
