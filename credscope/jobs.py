@@ -9,6 +9,8 @@ write take a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from credscope.operators import (
     reports, sketches,
 )
 from credscope.operators.files import DEFAULT_START, contiguous_run, numbered_listing
-from credscope.plans import exports, exposure_change, ingest, maintenance, study
+from credscope.plans import exports, exposure_change, ingest, maintenance, setup, study, withdraw
 from credscope.plans.store import Store
 from credscope.schemas import BASE_TABLES, CHILD_KINDS, CHILD_VALUE_COLUMN, PROCESSED_FILES
 from credscope.session import checkpoint_root, fresh_work_dir
@@ -388,6 +390,20 @@ def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.retry_failed_files(_fresh_store(spark, data_dir, "retry"), load_record_files(spark, data_dir))
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop, then take back the files delivered from 10 to 14 July 2025; what became of each id."""
+    store, _ = _run_ingest(spark, data_dir, "withdraw")
+    utc = dt.timezone.utc
+    return withdraw.withdraw_delivery(store, load_record_files(spark, data_dir),
+                                      dt.datetime(2025, 7, 10, tzinfo=utc), dt.datetime(2025, 7, 15, tzinfo=utc))
+
+
+def set_up_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set a whole study up from the drop alone, in a new folder and a database named like it."""
+    folder = fresh_work_dir(spark, "new-study")
+    return setup.set_up_study(load_record_files(spark, data_dir), folder, folder.rsplit("/", 1)[1].replace("-", "_"))
+
+
 def drop_exposure_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaked rows and devices per service base domain before and after loading the drop."""
     record_files, ledger = _drop(spark, data_dir)

@@ -38,15 +38,19 @@ from credscope.session import stored_once
 RECORD_FIELDS = ("device_ip_addr", "timestamp", "country", "keyboard")
 
 
-def new_records(valid: DataFrame, stored_records: DataFrame) -> DataFrame:
-    """(id, 4 scalars, filename): one row per id not yet stored, from its lowest-numbered file.
+def first_records(valid: DataFrame) -> DataFrame:
+    """(id, 4 scalars, filename): one row per id, from its lowest-numbered file.
 
     ``min_by`` is a partial aggregate, so an id repeated across very many
     files costs one row per map task before the shuffle.
     """
     winner = valid.groupBy("id").agg(F.min_by(F.struct(*RECORD_FIELDS, "filename"), "file_no").alias("w"))
-    fresh = winner.join(stored_records.select("id"), "id", "left_anti")
-    return fresh.select("id", *[F.col(f"w.{f}").alias(f) for f in RECORD_FIELDS], F.col("w.filename"))
+    return winner.select("id", *[F.col(f"w.{f}").alias(f) for f in RECORD_FIELDS], F.col("w.filename"))
+
+
+def new_records(valid: DataFrame, stored_records: DataFrame) -> DataFrame:
+    """The first records of the ids that are not stored yet."""
+    return first_records(valid).join(stored_records.select("id"), "id", "left_anti")
 
 
 def child_rows(valid: DataFrame, kind: str, stored_child: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ from credscope.schemas import BASE_TABLES, CHILD_KINDS, table_schema
 from credscope.sources.tables import table_path
 
 COMMITS = "_commits"
+WITHDRAWN = "withdrawn_files"
+"""Names of loaded files whose rows no longer count; their ledger rows do."""
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType(), False),
@@ -148,6 +150,9 @@ class Store:
             if base is not None:
                 base = base.join(inc.select("filename"), "filename", "left_anti")
         elif inc is not None:
+            withdrawn = self.increments(WITHDRAWN)
+            if withdrawn is not None:
+                inc = inc.join(withdrawn.select("filename"), "filename", "left_anti")
             inc = inc.select(*cols)
         parts = [p for p in (base, inc) if p is not None]
         if not parts:

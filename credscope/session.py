@@ -63,10 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def fresh_name(label: str) -> str:
+    """A folder name that no other run uses."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared checkpoint folder, for one job run."""
     root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{fresh_name(label)}"
 
 
 def stored_once(df: DataFrame, label: str) -> DataFrame:
