@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from credscope.operators.files import contiguous_run, numbered_listing
 from credscope.plans.ingest import ingest_drop
 from credscope.plans.setup import set_up_study
 from credscope.plans.store import Store
@@ -26,9 +27,21 @@ def contents(store: Store) -> dict[str, list]:
             for name, t in tables.items()}
 
 
+def with_later_copies(files):
+    """The drop, and after its last loadable file copies of ten that will be withdrawn, changed after that time."""
+    run = contiguous_run(numbered_listing(files))
+    last = run.agg(F.max("file_no")).first()[0]
+    names = [r.filename for r in run.where(F.col("modified_at").between(SINCE, UNTIL)).orderBy("file_no").limit(10).collect()]
+    number = F.lit(last) + F.array_position(F.array(*map(F.lit, names)), F.col("filename"))
+    copies = files.where(F.col("filename").isin(names)).withColumn("filename", F.format_string("%07d.json", number)) \
+        .withColumn("modified_at", F.lit(UNTIL))
+    free = files.join(copies.select("filename"), "filename", "left_anti")
+    return free.select(*files.columns).union(copies.select(*files.columns))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_end_as_if_withdrawn_files_had_been_invalid(spark, scratch, folder):
-    files = load_record_files(spark, data_dir(folder))
+    files = with_later_copies(load_record_files(spark, data_dir(folder)))
     store = Store(spark, f"{scratch}/loaded", base_dir=data_dir(folder))
     ingest_drop(store, files)
     before, ledger = contents(store), store.table("processed_files").count()
@@ -49,6 +62,7 @@ def test_tables_end_as_if_withdrawn_files_had_been_invalid(spark, scratch, folde
     old, new = {r[0] for r in before["records"]}, {r[0] for r in after["records"]}
     assert {i for i, (outcome, _) in found.items() if outcome == "removed"} == old - new
     assert all(found[i][0] == "kept" for i in found if i in kept_ids)
+    assert {"replaced", "removed"} <= {outcome for outcome, _ in found.values()}
 
     assert withdraw_delivery(store, files, SINCE, UNTIL).count() == 0 and contents(store) == after
     assert ingest_drop(store, files).first()["records_inserted"] == 0 and contents(store) == after
