@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,16 @@ def test_packed_folder_keeps_every_byte(spark, scratch):
     got = {r.filename: (r.size_bytes, bytes(r.content)) for r in pack_drop_folder(spark, f"{scratch}/drop").collect()}
     assert got == {name: (len(c), c) for name, c in contents.items()}
     assert pack_drop_folder(spark, f"{scratch}/drop/deeper").collect() == pack_drop_folder(spark, f"{scratch}/none").collect() == []
+
+
+def test_packing_takes_time_in_proportion_to_the_files(spark, scratch):
+    """Also with a folder among them that is named like a file."""
+    os.makedirs(f"{scratch}/drop/0099999.json")
+    names = [f"{n:07d}.json" for n in range(12_000)]
+    for name in ["0099999.json/0099998.json", *names]:
+        with open(f"{scratch}/drop/{name}", "wb") as file:
+            file.write(name.encode() if name[-6] != "7" else b"")
+    began = time.monotonic()
+    packed = pack_drop_folder(spark, f"{scratch}/drop").collect()
+    assert time.monotonic() - began < 20
+    assert sorted((r.filename, bytes(r.content)) for r in packed) == [(n, n.encode() if n[-6] != "7" else b"") for n in names]
