@@ -12,10 +12,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from credscope.functions.columns import country_clean, present, utc_hour_start
 from credscope.operators.facts import DEFAULT_WEAK_THRESHOLD
@@ -61,48 +59,67 @@ def password_frequency(stream: DataFrame, out_dir: str, checkpoint: str) -> Data
         F.sum("n").cast("long").alias("occurrences"), F.count_distinct("id").alias("devices"))
 
 
-_ALERT_OUT = "password string, crossing_file string, crossed_at timestamp"
-_ALERT_STATE = "count long"
+def _blocks(epoch: int, down_to: int = 0) -> list[int]:
+    """The stored totals that together cover epochs ``down_to`` to ``epoch - 1``.
 
-
-def _crossings(threshold: int):
-    def update(key, batches, state):
-        rows = pd.concat(list(batches))
-        count = int(state.get[0]) if state.exists else int(rows["initial"].iloc[0])
-        per_file = (rows.groupby(["modified_at", "file_no", "filename"], sort=True).size()
-                    .reset_index(name="n"))
-        alerts = []
-        for n, name, ts in zip(per_file["n"], per_file["filename"], per_file["modified_at"]):
-            before = count
-            count += int(n)
-            if before <= threshold < count:
-                alerts.append((key[0], name, ts))
-        state.update((count,))
-        yield pd.DataFrame(alerts, columns=["password", "crossing_file", "crossed_at"])
-    return update
+    Epoch n stores totals of itself and of up to n earlier epochs, by the lowest set bit of n + 1, so few need to be read.
+    """
+    found = []
+    while epoch > down_to:
+        found.append(epoch - 1)
+        epoch &= epoch - 1
+    return found
 
 
 def weak_password_alerts(stream: DataFrame, initial_counts: DataFrame, out_dir: str, checkpoint: str,
                          threshold: int = DEFAULT_WEAK_THRESHOLD) -> DataFrame:
     """(password, crossing_file, crossed_at): the file after which a token first exceeds ``threshold``.
 
-    ``initial_counts`` (password, initial) holds the counts before the stream.
-    Per micro-batch the new elements are joined to the initial counts and fed
-    to a stateful operator keyed by token whose state is the running count;
-    inside it each file's additions are counted and applied in landing order,
-    then file number.  Alerts go to an exactly-once file sink.
+    ``initial_counts`` (password, initial) holds the counts before the stream; a
+    token's is taken when the token first arrives.  Each micro-batch stores its counts by token
+    and file, and adds them to the totals of earlier ones.  Only for tokens that cross
+    the threshold in it, files are put in landing order, then by file number.
     """
-    valid = _valid(_distinct_files(stream))
-    elements = (valid.select("filename", "modified_at", "file_no", F.explode("passwords").alias("password"))
-                .where(present("password")))
-    with_initial = elements.join(initial_counts, "password", "left").select(
-        "password", "filename", "modified_at", "file_no",
-        F.coalesce(F.col("initial"), F.lit(0)).cast("long").alias("initial"))
-    alerts = with_initial.groupBy("password").applyInPandasWithState(
-        _crossings(threshold), _ALERT_OUT, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = alerts.writeStream.format("parquet").option("path", f"{out_dir}/alerts").outputMode("append")
-    run_available_now(writer, checkpoint)
-    return stream.sparkSession.read.schema(_ALERT_OUT).parquet(f"{out_dir}/alerts")
+    sink = EpochSink(stream.sparkSession, out_dir)
+
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        # An invalid file has no list. A filter on validity, or one that Spark derives from explode, would be moved below
+        # the parse and repeat it for every check.
+        elements = validate_files(batch, dedupe=False, keep=("modified_at",)).select(
+            "filename", "modified_at", "file_no", F.explode_outer("passwords").alias("password"))
+        sink.write(epoch, "counts", elements.where(present("password"))
+                   .groupBy("password", "modified_at", "file_no", "filename").agg(F.count(F.lit(1)).alias("n")))
+        counts = sink.read("counts", [epoch]).drop("epoch")
+        new = counts.groupBy("password").agg(F.sum("n").alias("added"))
+        blocks = _blocks(epoch)
+        if blocks:
+            earlier = sink.read("totals", blocks).groupBy("password").agg(F.sum("n").alias("earlier"))
+            new = new.join(earlier, "password", "left")
+        else:
+            new = new.withColumn("earlier", F.lit(None).cast("long"))
+        first = F.when(F.col("earlier").isNull(), F.coalesce("initial", F.lit(0))).otherwise(0)
+        new = stored_once(new.join(initial_counts, "password", "left").select(
+            "password", (F.col("added") + first).alias("n"), (F.coalesce("earlier", F.lit(0)) + first).alias("before"),
+            (F.coalesce("earlier", F.lit(0)) + first + F.col("added")).alias("after")), "token-totals")
+
+        in_order = Window.partitionBy("password").orderBy("modified_at", "file_no", "filename")
+        crossing = new.where((F.col("before") <= threshold) & (F.col("after") > threshold)).select("password", "before")
+        reached = counts.join(crossing, "password").withColumn("reached", F.col("before") + F.sum("n").over(in_order))
+        sink.write(epoch, "alerts", reached.where((F.col("reached") > threshold) & (F.col("reached") - F.col("n") <= threshold))
+                   .select("password", F.col("filename").alias("crossing_file"), F.col("modified_at").alias("crossed_at")))
+
+        totals = new.select("password", "n")
+        merged = _blocks(epoch, down_to=epoch & (epoch + 1))
+        if merged:
+            totals = totals.unionByName(sink.read("totals", merged).select("password", "n")) \
+                .groupBy("password").agg(F.sum("n").alias("n"))
+        sink.write(epoch, "totals", totals)
+
+    run_available_now(_distinct_files(stream).writeStream.foreachBatch(per_batch), checkpoint)
+    alerts = sink.read("alerts")
+    if alerts is None:
+        return stream.sparkSession.createDataFrame([], "password string, crossing_file string, crossed_at timestamp")
+    return alerts.select("password", "crossing_file", "crossed_at")
 
 
 def country_arrivals_hourly(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:

@@ -30,11 +30,10 @@ class EpochSink:
         return sorted(int(e.split("=", 1)[1]) for e in _list_names(self.spark, f"{self.root}/{name}")
                       if e.startswith("epoch="))
 
-    def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        """All epochs of one output (or those before ``before``), with an ``epoch`` column."""
-        eps = [e for e in self.epochs(name) if before is None or e < before]
+    def read(self, name: str, epochs: list[int] | None = None) -> DataFrame | None:
+        """All epochs of one output (or those in ``epochs``), with an ``epoch`` column."""
         paths = []
-        for e in eps:
+        for e in self.epochs(name) if epochs is None else epochs:
             folder = f"{self.root}/{name}/epoch={e}"
             done = sorted(a for a in _list_names(self.spark, folder)
                           if a.startswith("attempt=") and _path_exists(self.spark, f"{folder}/{a}/_SUCCESS"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -205,3 +207,26 @@ def test_daily_counts_are_of_devices_and_leave_out_late_days(spark, scratch):
         _drop_slice(spark, f"{scratch}/landing/slice={i}", files)
         got = drop_streams.capture_daily_watermarked(listing_stream(spark, f"{scratch}/landing/*"), f"{scratch}/out", f"{scratch}/ckpt")
     assert {str(r.capture_date): r.devices for r in got.collect()} == {"2020-05-01": 2, "2020-08-01": 1, "2020-07-20": 1}
+
+
+def test_weak_alerts_of_many_tokens_continue_after_a_restart(spark, scratch):
+    """Nine micro-batches, the last four after a restart, with many tokens that never alert.  All passwords are made up."""
+    threshold, began = 7, time.monotonic()
+    counts, want = Counter({"old": 8, "near": 7}), {}
+    initial = spark.createDataFrame(list(counts.items()), "password string, initial long")
+    for e in range(9):
+        words = ["old", "near", *["slow"] * (e % 3), *["fast"] * 5, *[f"t{n}" for n in range(e, 240_000, 4)]]
+        at = dt.datetime(2024, 1, 1 + e)
+        content = json.dumps({"id": e, "passwords": words}).encode()
+        spark.createDataFrame([(f"{e:07d}.json", at, len(content), content)], RECORD_FILES).coalesce(1) \
+            .write.parquet(f"{scratch}/landing/slice={e}")
+        for word in words:
+            counts[word] += 1
+            if counts[word] == threshold + 1:
+                want[word] = (f"{e:07d}.json", at)
+        if e in (4, 8):
+            got = drop_streams.weak_password_alerts(listing_stream(spark, f"{scratch}/landing/*"), initial, f"{scratch}/out",
+                                                    f"{scratch}/ckpt", threshold=threshold).collect()
+            assert sorted((r.password, r.crossing_file, r.crossed_at) for r in got) == sorted((k, *v) for k, v in want.items())
+    assert set(want) == {"near", "slow", "fast"}
+    assert time.monotonic() - began < 120
