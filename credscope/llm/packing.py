@@ -29,6 +29,7 @@ TIERS = (1024, 512, 256)
 STEP_TOKENS = 16 * 1024
 _WAITING_WINDOWS = 32
 _WIDTH = 4
+_GROUP = 2000
 _PART_BITS = 32
 
 
@@ -160,8 +161,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str
 
         for batch in batches:
             kind = batch.column(0).type
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, _GROUP):
+                part = batch.slice(at, _GROUP)
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     packer.add((doc_id, len(ids) // _WIDTH + 1), ids + end)
                 yield from finished()

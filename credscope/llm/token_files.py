@@ -21,7 +21,7 @@ from credscope.llm.id_coder import decode_ids, encode_ids
 from credscope.llm.tokens import tokenizer_at
 
 SEGMENT_IDS = 1 << 22
-_GROUP = 500
+_GROUP = 2000
 
 
 def _segments(id_type: T.DataType) -> T.StructType:
