@@ -1,14 +1,17 @@
-"""Range coder for token ids that mixes order-0 to order-2 predictions.
+"""Range coder for token ids that predicts an id from the two before it, from the last one, and from how common it is.
 
 Ids below 2**16 are cut into blocks.  Every block starts from an empty model
-and has its own checksum, so it can be read alone.  An id is coded as 16 binary
-choices, upper bit first.  Each choice has three predictions: from how often
-all ids took it, and from what was seen after the last id and after the last two.
-They are added as log odds, with weights that learn from the errors.
-
-A block is coded in lanes, which are consecutive stretches of it.  One step codes the next
-id of all lanes with array operations, and all lanes teach the same model.
-Everything is computed in integers, so that any machine reads what another wrote.
+and has its own checksum, so it can be read alone.  An id is looked up among
+those that followed the last two ids.  If it is new there, an escape is coded
+and it is looked up after the last id, then among all ids seen, then among all
+there are.  The block teaches how likely an escape is, by how many ids followed and
+how many of them differed.  A shorter context is only asked for what is new in
+the longer ones, so it counts in how many of those an id came, not how often.
+
+A block is coded in rounds, and the model learns the ids of a round at its end.
+Within a round, lanes code consecutive stretches, and one step codes the next
+choice of every lane with array operations.  Everything is computed in integers,
+so that any machine reads what another wrote.
 """
 
 from __future__ import annotations
@@ -17,190 +20,285 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 1 << 20
-"""Ids of a block; only the last one of a stretch is shorter."""
+BLOCK_IDS = 2_000_000
+"""Ids of a block; only the last one of a stretch is shorter.  With what fills up its lanes it stays below 2**21."""
 LANES = 2048
-LANE_IDS = 256
-"""Ids that a lane has at least, if the block has as many; the model learns once a step."""
-
-_BITS = 16
-_ODDS = 256
-"""Log odds are stored in these parts of one."""
-_LIMIT = 11 * _ODDS
-_SLOTS = 22
-_ONE = 1 << 16
-"""A weight of one, and a probability of one."""
-_SEEN_BITS = 3
-_PACE = np.array([1.5, 2.5, 3.5, 5, 7, 10, 14, 20])
-"""The share of an error that corrects a probability is one over this, by how often it was corrected before."""
-_LEARNING = 5
-_REFRESH = 8
+LANE_IDS = 1400
+"""Ids that a lane has at least, if the block has as many."""
+
+_IDS = 1 << 16
+_BITS = 21
+_LOW = (1 << _BITS) - 1
+_STEPS = 64
+"""Steps that are prepared at a time."""
+_FIRST_IDS = 8
+"""Ids that a round has for each lane at least."""
+_FEW = 1 << 16
+"""Until so many ids are known, a round adds an eighth of them; later it doubles them."""
+_UNIT = 4
+"""Weight of an id seen once; the weight of an escape is finer."""
+_CLASS = np.searchsorted([1, 2, 3, 4, 5, 7, 10, 15, 25, 50, 120], np.arange(256), "right").astype(np.int16)
+"""Classes of how many ids followed a context; two of them and the sort of context are its kind."""
+_KINDS = 5 * 144
+_PRIOR = 1 + 20_000 // (np.arange(_IDS) + 50)
+"""Weights of ids not seen yet.  Tokenizers number the pieces they learn by how common these are."""
+
+
+def _sums(values: np.ndarray, kind: type = np.int32) -> np.ndarray:
+    """The sum of the values before each, and of all."""
+    out = np.zeros(len(values) + 1, kind)
+    np.cumsum(values, dtype=kind, out=out[1:])
+    return out
 
 
-def _log_odds(p: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(np.log(p / (1 - p)) * _ODDS), -_LIMIT, _LIMIT).astype(np.int32)
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the number among them of each key."""
+    ordered = keys << _BITS
+    ordered |= np.arange(len(keys))
+    ordered.sort()
+    at = ordered & _LOW
+    ordered >>= _BITS
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(keys)]
+    numbers = np.empty(len(keys), np.int32)
+    numbers[at] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], numbers
 
 
-def _next_states() -> np.ndarray:
-    """The state that follows each state after a 0 and after a 1: a probability of 13 bits and a count of 3 bits."""
-    state = np.arange(_ONE)
-    p, seen = (state >> _SEEN_BITS) + 0.5, state & 7
-    after = [p + (goal - p) / _PACE[seen] for goal in (0, 1 << 13)]
-    return np.stack([(np.clip(a.astype(np.int64), 0, (1 << 13) - 1) << _SEEN_BITS) + np.minimum(seen + 1, 7)
-                     for a in after]).astype(np.uint16).ravel()
+class _Contexts:
+    """What followed what in a stretch of ids.
 
+    Contexts are the distinct pairs of neighbours, then the single ids, then one for all ids seen and one for all there
+    are.  An entry is an id that can follow one of them.  Entries are in the order of contexts and ids.
+    """
 
-_NEXT = _next_states()
-_STATE_ODDS = _log_odds(((np.arange(_ONE) >> _SEEN_BITS) + 0.5) / (1 << 13))
-_ODDS_OF = _log_odds((np.arange(_ONE) + 0.5) / _ONE)
-_CHANCE = np.clip(np.rint(_ONE / (1 + np.exp(-np.arange(-_LIMIT, _LIMIT + 1) / _ODDS))), 1, _ONE - 1).astype(np.int64)
-_LEVEL = np.arange(_BITS)[:, None]
+    def __init__(self, ids: np.ndarray) -> None:
+        keys = ids.astype(np.int64)
+        keys[1:] |= keys[:-1] << 16
+        pairs, self.pair = _numbered(keys)
+        triples, self.triple = _numbered((self.pair[:-1].astype(np.int64) << _BITS) + self.pair[1:])
+        self.pairs, self.triples = len(pairs), len(triples)
+        self.seen = self.pairs + _IDS
+        self.word = (pairs & (_IDS - 1)).astype(np.int32)
+        every = np.arange(_IDS, dtype=np.int32)
+        self.next = np.concatenate([(triples & _LOW).astype(np.int32), np.arange(self.pairs, dtype=np.int32),
+                                    every + self.pairs, every + self.pairs])
+        """The context after each entry."""
+        self.shorter = np.concatenate([self.word + self.pairs, np.full(_IDS, self.seen), [self.seen + 1]]).astype(np.int32)
+        sizes = np.concatenate([np.bincount(triples >> _BITS, minlength=self.pairs),
+                                np.bincount(pairs >> 16, minlength=_IDS), [_IDS, _IDS]])
+        self.edges = _sums(sizes)
+        self.levels = _sums([self.triples, self.pairs, _IDS])
+        """The first entries of pairs, of single ids, of all ids seen and of all there are."""
 
 
 class _Model:
-    """The mixing model of a block; coder and decoder take the same steps.
+    """Frequencies of what followed each context in the first ``known`` ids of a stretch.
 
-    A node is a place in the binary tree of ids: 1 is the root, and the children of n are 2n and 2n + 1.
+    An escape from context c leads to context ``escaped`` + c.  That has the entries of the next shorter one, without the
+    ids that c knows.
     """
 
+    def __init__(self, contexts: _Contexts, known: int, escapes: np.ndarray) -> None:
+        _, at, _, end = contexts.levels
+        triples = np.bincount(contexts.triple[:max(known - 1, 0)], minlength=contexts.triples)
+        pairs = np.bincount(contexts.next[:at][triples > 0], minlength=contexts.pairs)
+        words = np.bincount(contexts.word[pairs > 0], minlength=_IDS)
+        self.count = np.concatenate([triples, pairs, words, _PRIOR], dtype=np.int32, casting="same_kind")
+        self.ahead = _sums(self.count)
+        some = self.count[:end] > 0
+        self.barred = _sums(np.concatenate([pairs[contexts.next[:at]], words[contexts.word], _PRIOR]) * some, np.int64)
+        """Weight in the next shorter context of all entries before each."""
+        start, barred = self.ahead[contexts.edges], self.barred[contexts.edges[:-1]]
+        total, different = np.diff(start), np.diff(_sums(some)[contexts.edges[:-1]])
+        self.escaped = len(different)
+        different = np.append(different, _IDS)
+        self.total = np.append(total[:-1], total[contexts.shorter] - np.diff(barred)).astype(np.int32)
+        self.start = np.append(start[:-2], start[contexts.shorter])
+        different = np.append(different[:-1], different[contexts.shorter] - different[:-1])
+        self.kind = _CLASS.take(self.total, mode="clip") * 12 + _CLASS.take(different, mode="clip")
+        for first in (contexts.pairs, contexts.seen, self.escaped, self.escaped + contexts.pairs):
+            self.kind[first:] += 144
+        found, missed = escapes
+        self.escape = np.clip(self.total * (missed * _UNIT * 256 // found)[self.kind] >> 8, 1, 1 << _BITS).astype(np.int32)
+        self.escape[-1] = 0
+
+
+def _no_escapes() -> np.ndarray:
+    """How often a choice of each kind found its id, and how often it did not."""
+    return np.ones((2, _KINDS), np.int64)
+
+
+def _learn(escapes: np.ndarray, kind: np.ndarray, missed: np.ndarray) -> None:
+    escapes += np.bincount((kind + missed * np.int16(_KINDS)).ravel(), minlength=2 * _KINDS).reshape(2, _KINDS)
+
+
+class _Encoder:
     def __init__(self, lanes: int) -> None:
-        self.states = np.full(2 << _SLOTS, 1 << 15, np.uint16)
-        self.counts = np.zeros(_ONE, np.int64)
-        self.weights = np.full((3, _BITS * 64), _ONE * 2 // 5, np.int64)
-        self.last = np.zeros((2, lanes), np.int64)
-        self.slots = np.empty((2, _BITS, lanes), np.int64)
-        self.odds = np.empty((3, _BITS, lanes), np.int64)
-        self.kinds, self.chances = np.empty((2, _BITS, lanes), np.int64)
-        self.steps = 0
-        self._refresh()
-        self._enter()
-
-    def _refresh(self) -> None:
-        """Log odds of a 1 at every node by the frequencies of all ids so far."""
-        below = np.empty(2 * _ONE, np.int64)
-        below[_ONE:] = self.counts
-        for level in reversed(range(_BITS)):
-            n = 1 << level
-            below[n:2 * n] = below[2 * n:4 * n:2] + below[2 * n + 1:4 * n:2]
-        below[0] = below[1]
-        self.common = _ODDS_OF[(below[1::2] * 4 + 1) * (_ONE - 1) // (below[:_ONE] * 4 + 2)]
-
-    def _enter(self) -> None:
-        one, two = self.last
-        self.context = np.stack([one * 0x9E3779B1, one * 0x85EBCA6B + two * 0xC2B2AE35 + 1])
-
-    def predict(self, level: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Chance of a 1, in parts of 2**16, at nodes of one level or, given a column of levels, of all."""
-        within = level & 3
-        spot = (self.context if node.ndim == 1 else self.context[:, None]) + (node >> within) * 0x27D4EB2F
-        spot = ((spot ^ (spot >> 15)) * 0x2C1B3C6D >> 12 & ((1 << (_SLOTS - 4)) - 1)) << 4
-        spot += (1 << within) + (node & ((1 << within) - 1))
-        spot[1] += 1 << _SLOTS
-        at = slice(None) if node.ndim == 2 else level
-        state = self.states.take(spot)
-        seen = state & 7
-        kind = level * 64 + seen[0] * 8 + seen[1]
-        odds = self.odds[:, at]
-        odds[0] = self.common.take(node)
-        odds[1:] = _STATE_ODDS.take(state)
-        mixed = sum(weight.take(kind) * o for weight, o in zip(self.weights, odds)) >> 16
-        chance = _CHANCE.take(mixed + _LIMIT, mode="clip")
-        self.slots[:, at], self.kinds[at], self.chances[at] = spot, kind, chance
-        return chance
-
-    def update(self, ids: np.ndarray) -> None:
-        """Learn the ids of a step after all their levels were predicted."""
-        bits = ids >> (_BITS - 1 - _LEVEL) & 1
-        self.states[self.slots] = _NEXT.take(self.states.take(self.slots) + bits * _ONE)
-        error, kind = (bits * _ONE - self.chances).ravel(), self.kinds.ravel()
-        size = self.weights.shape[1]
-        times = np.bincount(kind, minlength=size) + 8
-        for weight, odds in zip(self.weights, self.odds):
-            total = np.bincount(kind, odds.ravel() * error, size).astype(np.int64)
-            weight += total * _LEARNING // (times * _ODDS * 16)
-        self.counts += np.bincount(ids, minlength=_ONE)
-        self.last = np.stack([ids, self.last[0]])
-        self._enter()
-        self.steps += 1
-        if self.steps % _REFRESH == 0 or self.steps < 16:
-            self._refresh()
-
-
-def _encode(ids: np.ndarray) -> bytes:
-    """Code a block, given as a matrix with a column for each lane."""
-    steps, lanes = ids.shape
-    model = _Model(lanes)
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48)
-    out, used = np.zeros((steps + 32, lanes), np.int32), np.zeros(lanes, np.int64)
-
-    def shift_out(some: np.ndarray) -> None:
-        out[used[some], some] = low[some] >> 32
-        used[some] += 1
-        low[some] = (low[some] & 0xFFFFFFFF) << 16
-        width[some] <<= 16
-
-    for own in ids:
-        chances = model.predict(_LEVEL, (_ONE | own) >> (_BITS - _LEVEL))
-        if used.max() + 2 * _BITS > len(out):
-            out = np.concatenate([out, np.zeros_like(out)])
-        for level, chance in enumerate(chances):
-            part = (width >> 16) * chance
-            one = (own >> (_BITS - 1 - level) & 1).astype(bool)
-            low += np.where(one, 0, part)
-            np.copyto(width, np.where(one, part, width - part))
-            narrow = np.flatnonzero(width < 1 << 32)
-            if len(narrow):
-                shift_out(narrow)
-        model.update(own)
-    for _ in range(3):
-        shift_out(np.arange(lanes))
-    for row in range(int(used.max()) - 1, 0, -1):
-        out[row - 1] += out[row] >> 16
-    words = out.T[np.arange(len(out)) < used[:, None]]
-    return used.astype("<u4").tobytes() + (words & 0xFFFF).astype("<u2").tobytes()
-
-
-def _decode(coded: bytes, steps: int, lanes: int) -> np.ndarray:
-    """The matrix of ids of a block."""
-    sizes = np.frombuffer(coded, "<u4", lanes).astype(np.int64)
-    words = np.zeros((lanes, int(sizes.max()) + 1), np.int64)
-    words[np.arange(words.shape[1]) < sizes[:, None]] = np.frombuffer(coded, "<u2", offset=4 * lanes)
-    model, width = _Model(lanes), np.full(lanes, 1 << 48)
-    value = (words[:, 0] << 32) + (words[:, 1] << 16) + words[:, 2]
-    used, ids = np.full(lanes, 3), np.empty((steps, lanes), np.int64)
-    for step in range(steps):
-        node = np.ones(lanes, np.int64)
-        for level in range(_BITS):
-            part = (width >> 16) * model.predict(level, node)
-            one = value < part
-            value -= np.where(one, 0, part)
-            width = np.where(one, part, width - part)
+        self.low, self.width = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48)
+        self.out, self.used = np.zeros((64, lanes), np.int32), np.zeros(lanes, np.int64)
+
+    def code(self, first: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
+        """Code a choice for every lane: ``size`` parts of ``total``, after the ``first`` ones."""
+        part = self.width // total
+        self.low += first * part
+        np.multiply(size, part, out=self.width)
+        narrow = np.flatnonzero(self.width < 1 << 32)
+        while len(narrow):
+            self.shift_out(narrow)
+            narrow = narrow[self.width[narrow] < 1 << 32]
+
+    def shift_out(self, some: np.ndarray) -> None:
+        used, low = self.used[some], self.low[some]
+        if used.max() >= len(self.out):
+            self.out = np.concatenate([self.out, np.zeros_like(self.out)])
+        self.out[used, some] = low >> 32
+        self.used[some] = used + 1
+        self.low[some] = (low & 0xFFFFFFFF) << 16
+        self.width[some] <<= 16
+
+    def finish(self) -> bytes:
+        """The words of every lane, after how many there are.  Zeros are to be read after the last word of a lane."""
+        self.low += 0xFFFFFFFF
+        self.shift_out(np.arange(len(self.low)))
+        for row in range(int(self.used.max()) - 1, 0, -1):
+            self.out[row - 1] += self.out[row] >> 16
+        words = self.out.T[np.arange(len(self.out)) < self.used[:, None]]
+        return self.used.astype("<u4").tobytes() + (words & 0xFFFF).astype("<u2").tobytes()
+
+
+def _lane_starts(choices: np.ndarray, depth: np.ndarray, lanes: int, steps: int) -> list[int]:
+    """Where lanes start that make ``steps`` choices each, and where the ids end that they finish.
+
+    A lane starts without a context, so its first two ids take other numbers of choices than ``choices``.
+    """
+    before = _sums(choices)
+    owner = np.repeat(np.arange(len(choices), dtype=np.int32), choices)
+    starts = [0]
+    for _ in range(lanes):
+        at = starts[-1]
+        first_two = 5 - min(depth[at], 1) - min(depth[at + 1], 2)
+        starts.append(int(owner[before[at + 2] + steps - first_two]))
+    return starts
+
+
+def _encode(ids: np.ndarray, lanes: int) -> bytes:
+    """Code a block."""
+    count, known, rounds = len(ids), 0, []
+    ids = np.resize(ids, count + 16 * lanes).astype(np.int32)  # what fills up the last steps
+    escapes, coder, span = _no_escapes(), _Encoder(lanes), 0
+    while known < count:
+        end = known + max(_FIRST_IDS * lanes, known // 8 if known < _FEW else known)
+        last = end + known // 4 >= count
+        end = count if last else end
+        own = slice(known, len(ids) if last else end)
+        if own.stop > span:
+            span = len(ids) if last else min(len(ids), 3 * end)
+            contexts = _Contexts(ids[:span])
+        model = _Model(contexts, known, escapes)
+        # by level, from 0 for all ids there are to 3 for those after the last two
+        entries = np.stack([ids[own], ids[own], contexts.pair[own], np.append(np.int32(0), contexts.triple)[own]])
+        entries += contexts.levels[::-1, None]
+        previous = np.append(np.int32(0), contexts.pair)[own]
+        owners = np.stack([np.full_like(previous, contexts.seen + 1), np.full_like(previous, contexts.seen),
+                           np.append(np.int32(0), ids)[own] + np.int32(contexts.pairs), previous])
+        depth = (model.count[entries[1:]] > 0).sum(0)
+        top = 2 + (model.count[contexts.triples + previous] > 0)
+        choices = top - np.minimum(depth, top) + 1
+        total = int(choices[:end - known].sum())
+        steps = max(8, -(-total // lanes)) if last else total // lanes - 4
+        starts = np.array(_lane_starts(choices, depth, lanes, steps))
+        # a lane also begins the id that the next lane starts with
+        at = np.sort(np.concatenate([np.arange(starts[-1] + 1), starts[1:-1]]))
+        heads = starts[:-1] + np.arange(lanes)
+        top = top[at]
+        top[heads], top[heads + 1] = 1, 2
+        depth = np.minimum(depth[at], top)
+        choices = top - depth + 1
+        before = _sums(choices)[:-1]
+        which = np.repeat(np.arange(len(at), dtype=np.int32), choices)
+        for step in range(0, steps, _STEPS):
+            choice = before[heads] + np.arange(step, min(step + _STEPS, steps))[:, None]
+            chosen = which.take(choice)
+            level = top.take(chosen) + before.take(chosen) - choice
+            missed, escaped = level > depth.take(chosen), level < top.take(chosen)
+            index = level * entries.shape[1] + at.take(chosen)
+            entry = entries.take(index)
+            index += escaped * entries.shape[1]  # in the context that did not know the id
+            context = owners.take(index)
+            barred = escaped * (model.barred.take(entries.take(index), mode="clip")
+                                - model.barred.take(contexts.edges.take(context), mode="clip"))
+            context += escaped * model.escaped
+            total, escape = model.total.take(context) * _UNIT, model.escape.take(context)
+            first = np.where(missed, total, (model.ahead.take(entry) - model.start.take(context) - barred) * _UNIT)
+            size = np.where(missed, escape, model.count.take(entry) * _UNIT)
+            for parts in zip(first, size, total + escape):
+                coder.code(*parts)
+            _learn(escapes, model.kind.take(context), missed)
+        known += int(starts[-1])
+        rounds.append(steps)
+    return np.array([len(rounds), *rounds], "<u4").tobytes() + coder.finish()
+
+
+def _decode(coded: bytes, count: int, lanes: int) -> np.ndarray:
+    """The ids of a block."""
+    rounds = np.frombuffer(coded, "<u4", int.from_bytes(coded[:4], "little"), 4).tolist()
+    at = 4 * (1 + len(rounds))
+    sizes = np.frombuffer(coded, "<u4", lanes, at).astype(np.int64)
+    used = np.cumsum(sizes + 2) - sizes - 2
+    words = np.zeros(int(sizes.sum()) + 2 * lanes, np.int64)
+    words[np.arange(len(words) - 2 * lanes) + np.repeat(2 * np.arange(lanes), sizes)] = \
+        np.frombuffer(coded, "<u2", offset=at + 4 * lanes)
+    value, width = (words[used] << 32) + (words[used + 1] << 16) + words[used + 2], np.full(lanes, 1 << 48)
+    used += 3
+    ids, escapes = np.empty(0, np.int64), _no_escapes()
+    for steps in rounds:
+        contexts = _Contexts(ids)
+        model = _Model(contexts, len(ids), escapes)
+        entries = np.repeat(np.arange(len(model.count), dtype=np.int32), model.count)
+        items = np.stack([model.ahead[:-1], model.count, contexts.next, contexts.next], 1, dtype=np.int32, casting="same_kind")
+        # where the ids that a longer context knows are left out of the next shorter one
+        escaped, start = model.escaped, model.start.astype(np.int64)
+        start[escaped:] -= model.barred[contexts.edges[:escaped]]
+        _, pairs, singles, end = contexts.levels
+        same = np.concatenate([contexts.next[:pairs] + pairs, contexts.word + singles, np.arange(end, end + _IDS)])
+        gaps = np.repeat((np.arange(escaped) << 24) - start[escaped:], np.diff(contexts.edges[:-1]))
+        gaps += model.ahead[same] - model.barred[:-1]
+        del same
+        after = np.append(np.arange(escaped), contexts.shorter) + escaped
+        nodes = np.stack([model.total, model.escape, start, after], 1)
+        visited, found = np.empty((2, steps, lanes), np.int32)
+        context = np.full(lanes, contexts.seen)
+        for step in range(steps):
+            total, escape, start, after = nodes.take(context, 0).T
+            part = width // (total * _UNIT + escape)
+            first = value // part // _UNIT
+            missed = first >= total
+            place = first + start
+            some = np.flatnonzero((context >= escaped) & ~missed)
+            place[some] += model.barred.take(np.searchsorted(gaps, (context[some] - escaped << 24) + first[some], "right"))
+            ahead, weight, following, _ = items.take(entries.take(place, mode="clip"), 0).T
+            value -= np.where(missed, total, first - place + ahead) * _UNIT * part
+            width = np.where(missed, escape, weight * _UNIT) * part
             narrow = np.flatnonzero(width < 1 << 32)
-            if len(narrow):
-                value[narrow] = (value[narrow] << 16) + words[narrow, used[narrow]]
+            while len(narrow):
+                value[narrow] = (value[narrow] << 16) + words[used[narrow]]
                 used[narrow] += 1
                 width[narrow] <<= 16
-            node = 2 * node + one
-        ids[step] = node - _ONE
-        model.update(ids[step])
-    return ids
-
-
-def _shape(count: int) -> tuple[int, int]:
-    """Steps and lanes of a block of ``count`` ids."""
-    lanes = min(LANES, max(1, count // LANE_IDS))
-    return -(-count // lanes), lanes
+                narrow = narrow[width[narrow] < 1 << 32]
+            visited[step], found[step] = context, np.where(missed, -1, following)
+            context = np.where(missed, after, following)
+        missed = found < 0
+        _learn(escapes, model.kind[visited], missed)
+        ids = np.append(ids, np.append(contexts.word, np.arange(_IDS))[found.T[~missed.T]])
+    return ids[:count]
 
 
 def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """The coded blocks of a stretch of ids and the crc32 of each.  Zeros fill up the last lane of a block."""
+    """The coded blocks of a stretch of ids and the crc32 of each."""
     blocks = []
     for start in range(0, len(ids), BLOCK_IDS):
         own = ids[start:start + BLOCK_IDS]
-        steps, lanes = _shape(len(own))
-        padded = np.zeros(steps * lanes, np.int64)
-        padded[:len(own)] = own
-        blocks.append(_encode(np.ascontiguousarray(padded.reshape(lanes, steps).T)))
+        blocks.append(_encode(own, min(LANES, 1 + len(own) // LANE_IDS)))
     return blocks, [zlib.crc32(block) for block in blocks]
 
 
@@ -211,5 +309,5 @@ def decode_ids(blocks: list[bytes], sums: list[int], count: int) -> np.ndarray:
         if zlib.crc32(block) != expected:
             raise ValueError(f"block {i} of the token file is damaged")
         own = out[i * BLOCK_IDS:(i + 1) * BLOCK_IDS]
-        own[:] = _decode(block, *_shape(len(own))).T.ravel()[:len(own)]
+        own[:] = _decode(block, len(own), min(LANES, 1 + len(own) // LANE_IDS))
     return out

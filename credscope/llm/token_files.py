@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credscope.llm.id_coder import decode_ids, encode_ids
+from credscope.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
 from credscope.llm.tokens import tokenizer_at
 
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 2 * BLOCK_IDS
 _GROUP = 2000
 
 

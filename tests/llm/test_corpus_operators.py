@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
+from credscope.llm import id_coder
 from credscope.llm.compression_quality import fit_quality_model, keep_good, score_quality
 from credscope.llm.id_coder import decode_ids, encode_ids
 from credscope.llm.mixture import mix_sources, mixture_totals, repeat_to_mixture, share_out
@@ -73,6 +74,23 @@ def test_coder_learns_frequencies_and_followers():
         assert 8 * sum(map(len, encode_ids(ids)[0])) / len(ids) < most * entropy
 
 
+def test_coder_round_trip_of_many_contexts():
+    """Two ids that follow 60,000 others, random ids, and a passage that comes again after them."""
+    many = np.stack([np.arange(60_000), np.full(60_000, 5), np.full(60_000, 6)], 1).ravel()
+    ids = np.concatenate([many, np.random.default_rng(5).integers(0, 1 << 16, 50_000), many[:90_000]]).astype("<u4")
+    blocks, sums = encode_ids(ids)
+    assert (decode_ids(blocks, sums, len(ids)) == ids).all()
+
+
+def test_coder_takes_few_steps_an_id(monkeypatch):
+    """Whole ids are coded, not their bits: most take one or two choices, and never more than four."""
+    steps = []
+    code = id_coder._Encoder.code
+    monkeypatch.setattr(id_coder._Encoder, "code", lambda self, *parts: (steps.append(len(parts[0])), code(self, *parts)))
+    encode_ids(np.minimum(np.random.default_rng(5).zipf(1.3, 40_000), 40_000))
+    assert sum(steps) < 3 * 40_000
+
+
 def test_coder_notices_damage():
     blocks, sums = encode_ids(np.arange(3000))
     with pytest.raises(ValueError):
